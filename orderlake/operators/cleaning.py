@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.contracts import (ALL_CONTRACTS, BY_TABLE, BY_TOPIC, CUSTOMERS, ORDER_ITEMS,
                                  ORDER_PAYMENTS, ORDERS, PRODUCTS, SELLERS, TopicContract)
 from orderlake.functions.casts import lenient_double, lenient_int, lenient_timestamp
+from orderlake.operators.payloads import topic_rows
 
 
 def decode_payload(messages: DataFrame) -> DataFrame:
@@ -67,10 +68,14 @@ def clean_rows(raw: DataFrame, contract: TopicContract) -> DataFrame:
                           contract)
 
 
-def clean_messages(messages: DataFrame, contract: TopicContract) -> DataFrame:
-    """Messages of one topic to typed silver rows (decode, parse, require, cast)."""
-    topic_rows = messages.where(F.col("topic") == contract.topic)
-    rows = parse_payload(decode_payload(topic_rows), contract)
+def clean_messages(messages: DataFrame, contract: TopicContract,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages of one topic to typed silver rows (decode, parse, require, cast).
+
+    ``keep`` names envelope columns (partition, offset, timestamp) to carry
+    along, for jobs that need the message order.
+    """
+    rows = topic_rows(messages, contract, keep)
     return with_watermark(cast_columns(require_keys(rows, contract.required), contract),
                           contract)
 
