@@ -125,3 +125,26 @@ def sql_int_mean_half_up(x: str, places: int) -> str:
 
 def sql_percent_half_up(part: str, whole: str, places: int = 2) -> str:
     return sql_ratio_half_up(f"({part}) * 100", whole, places, 0)
+
+
+def unscaled(c: Column, scale: int = VALUE_SCALE) -> Column:
+    """An exact decimal with ``scale`` fraction digits as an integer decimal."""
+    return (c * F.lit(10 ** scale)).cast("decimal(38,0)")
+
+
+def decimal_ratio_half_up(numerator: Column, denominator: Column, places: int,
+                          factor: int = 1) -> Column:
+    """Half-up rounding of factor * numerator / denominator for two exact decimals
+    of the same scale; NULL when the denominator is 0 or NULL."""
+    a = unscaled(numerator) * F.lit(factor)
+    b = unscaled(denominator)
+    b_abs = F.when(b != 0, F.abs(b))
+    q = F.call_function("div", F.abs(a) * F.lit(2 * 10 ** places) + b_abs, b_abs * F.lit(2))
+    negative = (a < 0) != (b < 0)
+    signed = F.when(negative & (a != 0), -q).otherwise(q)
+    return signed.cast("double") / F.lit(float(10 ** places))
+
+
+def special_rank_key(c: Column | str) -> Column:
+    """Aggregate: 1 when a group's values include NaN (ranks above all numbers)."""
+    return F.coalesce(any_special(c), F.lit(0))
