@@ -13,11 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.contracts import BY_TOPIC, EVENT_CONTRACTS, REFERENCE_CONTRACTS
+from pyspark.sql.types import StructType
+
+from orderlake.contracts import (BY_TOPIC, CUSTOMERS, EVENT_CONTRACTS, ORDER_ITEMS, ORDERS,
+                                 PRODUCTS, REFERENCE_CONTRACTS, SELLERS)
 from orderlake.operators import payloads
+from orderlake.operators.cleaning import clean_messages
+from orderlake.plans.silver import silver_table
 from orderlake.session import new_run_dir, use_utc
+from orderlake.sources import sinks
 from orderlake.sources.tables import MESSAGE_LOG, read_messages
-from orderlake.streaming import ingest
+from orderlake.streaming import incremental, ingest, stateful
 
 
 def message_source(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -116,8 +122,120 @@ def orders_behind_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_rows_of_topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """Batch view of one topic's cleaned messages (for checks against streams)."""
-    from orderlake.operators.cleaning import clean_messages
     return clean_messages(read_messages(spark, folder), BY_TOPIC[topic])
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "os")]
+# Stateful streaming jobs.
+def _run(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = new_run_dir(spark, name)
+    return run, f"{name}_{os.path.basename(run)}"
+
+
+def deduplicate_order_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order id once in silver: its first message in log order."""
+    run, name = _run(spark, "dedup_orders")
+    silver = os.path.join(run, "silver", "orders")
+    stateful.deduplicate_stream(message_source(spark, folder), ORDERS, "order_id", silver,
+                                os.path.join(run, "checkpoints", "orders"), name)
+    return stateful.Ledger(spark, silver, _orders_schema(spark)).read()
+
+
+def _orders_schema(spark: SparkSession) -> StructType:
+    schema = stateful.positioned_schema(spark, ORDERS)
+    return StructType([schema[c] for c in ORDERS.columns])
+
+
+def _upsert(spark: SparkSession, folder: str, contract, key: str,
+            base: DataFrame | None) -> DataFrame:
+    run, name = _run(spark, f"upsert_{contract.topic}")
+    table = stateful.upsert_stream(message_source(spark, folder), contract, key,
+                                   os.path.join(run, "table"),
+                                   os.path.join(run, "checkpoints", contract.topic), name, base)
+    return table.read().select(*contract.columns)
+
+
+def upsert_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return _upsert(spark, folder, CUSTOMERS, "customer_id", None)
+
+
+def upsert_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    base = silver_table(spark, folder, "products").dropDuplicates()
+    return _upsert(spark, folder, PRODUCTS, "product_id", base)
+
+
+def upsert_seller_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return _upsert(spark, folder, SELLERS, "seller_id", silver_table(spark, folder, "sellers"))
+
+
+def hourly_order_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+    run, name = _run(spark, "hourly_orders")
+    table = stateful.hourly_order_volume(message_source(spark, folder), ORDERS,
+                                         os.path.join(run, "state"),
+                                         os.path.join(run, "windows"),
+                                         os.path.join(run, "checkpoints", "orders"), name)
+    return table.read()
+
+
+def watermarked_order_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly order counts emitted once final under the 1-hour watermark."""
+    run, name = _run(spark, "watermarked_windows")
+    orders = clean_messages(message_source(spark, folder), ORDERS)
+    out = os.path.join(run, "windows")
+    query = (stateful.watermarked_hourly_windows(orders).writeStream.format("parquet")
+             .outputMode("append").option("checkpointLocation",
+                                          os.path.join(run, "checkpoints", "windows"))
+             .queryName(name).trigger(availableNow=True).start(out))
+    query.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def _split_topics(batch: DataFrame) -> dict[str, DataFrame]:
+    return {c.topic: clean_messages(batch, c) for c in (ORDERS, ORDER_ITEMS, CUSTOMERS)}
+
+
+def stream_delivery_sla_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery KPI kept current over the live order and customer messages."""
+    run, name = _run(spark, "stream_delivery_kpi")
+    state = incremental.DeliveryKpiState(spark, os.path.join(run, "state"))
+    gold = os.path.join(run, "gold", "kpi_delivery_sla_by_state")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        topics = _split_topics(batch)
+        state.fold(topics["orders"], topics["customers"], batch_id)
+        sinks.write_parquet(state.kpi(), gold)
+
+    stateful.run_batches(message_source(spark, folder), handle,
+                         os.path.join(run, "checkpoints", "kpi"), name)
+    return spark.read.parquet(gold)
+
+
+def stream_revenue_by_state_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue KPI kept current over the live feed, with the product catalog."""
+    run, name = _run(spark, "stream_revenue_kpi")
+    state = incremental.RevenueKpiState(spark, os.path.join(run, "state"))
+    products = silver_table(spark, folder, "products")
+    gold = os.path.join(run, "gold", "kpi_revenue_by_state_category")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        topics = _split_topics(batch)
+        state.fold(topics["order_items"], topics["orders"], topics["customers"], batch_id)
+        sinks.write_parquet(state.kpi(products), gold)
+
+    stateful.run_batches(message_source(spark, folder), handle,
+                         os.path.join(run, "checkpoints", "kpi"), name)
+    return spark.read.parquet(gold)
+
+
+HEAVY_COUNTERS = 2000
+HEAVY_SHARE = 0.01
+
+
+def heavy_sellers_in_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers holding at least 1% of streamed lines, from a bounded summary."""
+    run, name = _run(spark, "heavy_sellers")
+    summary, lines = stateful.heavy_hitters(message_source(spark, folder), ORDER_ITEMS,
+                                            "seller_id", os.path.join(run, "state"),
+                                            os.path.join(run, "checkpoints", "lines"), name,
+                                            HEAVY_COUNTERS)
+    return stateful.report_heavy_hitters(summary.read(), lines.read(), HEAVY_SHARE,
+                                         HEAVY_COUNTERS)
