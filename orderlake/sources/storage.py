@@ -28,3 +28,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all data files under a folder (hidden and log files excluded)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    total = 0
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        name = str(status.getPath().getName())
+        if not name.startswith(("_", ".")):
+            total += int(status.getLen())
+    return total
