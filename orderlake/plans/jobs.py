@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import catalog, customers, delivery, enrich, kpis, quality, sales
+from orderlake.operators import (catalog, customers, delivery, enrich, kpis, models, quality,
+                                 sales)
 from orderlake.plans.silver import silver_table, silver_tables
 from orderlake.sources.tables import read_raw_tables
 
@@ -194,3 +195,40 @@ def stratified_order_sample(spark: SparkSession, folder: str) -> DataFrame:
 def copurchased_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_tables(spark, folder, ("order_items", "orders"))
     return catalog.copurchased_product_pairs(s["order_items"], s["orders"])
+
+
+# Model-based and graph jobs.
+def _model_inputs(spark: SparkSession, folder: str):
+    s = silver_tables(spark, folder, ("orders", "order_items", "customers", "products",
+                                      "sellers"))
+    labelled = models.labelled_orders(s["orders"])
+    features = models.order_features(s["orders"], s["order_items"], s["customers"],
+                                     s["products"], s["sellers"])
+    return labelled, features
+
+
+def delivery_days_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return models.delivery_days_regression(*_model_inputs(spark, folder))
+
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.late_delivery_classifier(*_model_inputs(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_segments(customer_rfm_summary(spark, folder))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.category_demand_forecast(_lines(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_recommendations(_lines(spark, folder),
+                                          silver_table(spark, folder, "customers"))
+
+
+def buyer_seller_components(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ("order_items", "orders", "customers"))
+    return models.connected_components(
+        models.buying_edges(s["order_items"], s["orders"], s["customers"]))
