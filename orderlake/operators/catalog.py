@@ -93,3 +93,25 @@ def copurchased_product_pairs(items: DataFrame, orders: DataFrame,
     return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
+
+
+# Reference SQL (DuckDB) over the cleaned tables.
+def _reference_sql():
+    from orderlake.functions.exact import sql_percent_half_up, sql_sum_half_up
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    funnel = f"""{CLEAN_TABLES_SQL}
+SELECT order_status, count(*) AS rows, count(DISTINCT order_id) AS orders,
+       count(order_approved_at) AS approved, count(order_delivered_carrier_date) AS handed_to_carrier,
+       count(order_delivered_customer_date) AS delivered_to_customer
+FROM clean_orders GROUP BY 1"""
+    mix = f"""{CLEAN_TABLES_SQL},
+m AS (SELECT payment_type, payment_installments, count(*) AS payments,
+             {sql_sum_half_up('payment_value', 2)} AS total_value
+      FROM clean_order_payments GROUP BY 1, 2)
+SELECT payment_type, payment_installments, payments, total_value,
+       {sql_percent_half_up('payments', 'sum(payments) OVER (PARTITION BY payment_type)')} AS share_percentage
+FROM m"""
+    return funnel, mix
+
+
+ORDER_STATUS_FUNNEL_SQL, INSTALLMENT_MIX_SQL = _reference_sql()

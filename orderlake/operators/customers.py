@@ -146,3 +146,30 @@ def fulfilment_lead_times_by_state(orders: DataFrame, customers: DataFrame) -> D
                  .alias("approval_hours"),
                  ratio_half_up(F.sum(carrier), F.count(carrier) * 86400, 2)
                  .alias("carrier_days")))
+
+
+# Reference SQL (DuckDB) over the cleaned tables.
+def _reference_sql():
+    from orderlake.functions.exact import sql_percent_half_up, sql_ratio_half_up
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    repeat = f"""{CLEAN_TABLES_SQL},
+p AS (SELECT c.customer_state, c.customer_unique_id, count(DISTINCT o.order_id) AS n
+      FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
+      WHERE o.order_status <> 'canceled' AND c.customer_unique_id IS NOT NULL
+      GROUP BY 1, 2)
+SELECT customer_state, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       {sql_percent_half_up('count(*) FILTER (WHERE n >= 2)', 'count(*)')} AS repeat_rate_percentage
+FROM p GROUP BY 1"""
+    lead = f"""{CLEAN_TABLES_SQL},
+p AS (SELECT c.customer_state,
+             epoch(o.order_approved_at) - epoch(o.order_purchase_timestamp) AS a,
+             epoch(o.order_delivered_carrier_date) - epoch(o.order_approved_at) AS b
+      FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id)
+SELECT customer_state, count(*) AS orders,
+       {sql_ratio_half_up('sum(a)', 'count(a) * 3600', 2)} AS approval_hours,
+       {sql_ratio_half_up('sum(b)', 'count(b) * 86400', 2)} AS carrier_days
+FROM p GROUP BY 1"""
+    return repeat, lead
+
+
+REPEAT_BUYER_RATE_SQL, FULFILMENT_LEAD_TIMES_SQL = _reference_sql()

@@ -54,3 +54,41 @@ def delivery_days_quantiles(pairs: DataFrame, accuracy: int = 10000) -> DataFram
             .select("customer_state", "deliveries",
                     F.col("_q")[0].cast("int").alias("median_days"),
                     F.col("_q")[1].cast("int").alias("p90_days")))
+
+
+# Reference SQL (DuckDB) over the cleaned tables.
+def _reference_sql():
+    from orderlake.functions.exact import sql_int_mean_half_up, sql_percent_half_up
+    from orderlake.operators.enrich import DELIVERED_ORDER_DURATIONS_SQL
+    base = DELIVERED_ORDER_DURATIONS_SQL
+    histogram = f"""WITH d AS ({base})
+SELECT c.customer_state, d.delay_days, count(*) AS orders
+FROM d JOIN clean_customers c ON d.customer_id = c.customer_id GROUP BY 1, 2"""
+    histogram = _inline(histogram)
+    monthly = f"""{_clean()},
+d AS (SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month,
+             date_diff('day', order_purchase_timestamp::DATE, order_delivered_customer_date::DATE) AS a,
+             date_diff('day', order_estimated_delivery_date::DATE, order_delivered_customer_date::DATE) AS dl
+      FROM clean_orders
+      WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+        AND order_estimated_delivery_date IS NOT NULL AND order_purchase_timestamp IS NOT NULL)
+SELECT purchase_month, count(*) AS delivered, count(*) FILTER (WHERE dl > 0) AS late,
+       {sql_percent_half_up('count(*) FILTER (WHERE dl > 0)', 'count(*)')} AS late_percentage,
+       {sql_int_mean_half_up('a', 1)} AS avg_actual_delivery_days
+FROM d GROUP BY 1"""
+    return histogram, monthly
+
+
+def _clean():
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    return CLEAN_TABLES_SQL
+
+
+def _inline(sql: str) -> str:
+    """Lift the cleaning CTEs of an embedded query to the top level."""
+    clean = _clean()
+    inner = sql.replace(clean + "\n", "")
+    return clean + ",\n" + inner[len("WITH "):]
+
+
+DELAY_DAYS_HISTOGRAM_SQL, MONTHLY_LATE_DELIVERY_RATE_SQL = _reference_sql()

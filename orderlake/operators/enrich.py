@@ -99,3 +99,35 @@ def delivery_pairs(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders with durations, paired with every customer row."""
     cust = customers.select("customer_id", "customer_state")
     return delivery_durations(orders).join(cust, "customer_id", "inner")
+
+
+# Reference SQL (DuckDB) for the per-row facts, over the cleaned tables.
+def _reference_sql():
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    durations = f"""{CLEAN_TABLES_SQL}
+SELECT order_id, customer_id,
+       date_diff('day', order_purchase_timestamp::DATE, order_delivered_customer_date::DATE)::INTEGER AS actual_delivery_days,
+       date_diff('day', order_purchase_timestamp::DATE, order_estimated_delivery_date::DATE)::INTEGER AS estimated_delivery_days,
+       date_diff('day', order_estimated_delivery_date::DATE, order_delivered_customer_date::DATE)::INTEGER AS delay_days,
+       CASE WHEN date_diff('day', order_estimated_delivery_date::DATE, order_delivered_customer_date::DATE) > 0 THEN 1 ELSE 0 END AS is_delayed
+FROM clean_orders
+WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+  AND order_estimated_delivery_date IS NOT NULL"""
+    payments = f"""{CLEAN_TABLES_SQL}
+SELECT p.order_id, p.payment_sequential, p.payment_type, p.payment_installments, p.payment_value,
+       o.customer_id, o.order_status, c.customer_state
+FROM clean_order_payments p
+JOIN clean_orders o ON p.order_id = o.order_id
+JOIN clean_customers c ON o.customer_id = c.customer_id"""
+    lines = f"""{CLEAN_TABLES_SQL}
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value,
+       o.customer_id, o.order_status, o.order_purchase_timestamp, c.customer_state,
+       coalesce(p.product_category_name, 'unspecified') AS category
+FROM clean_order_items i
+JOIN clean_orders o ON i.order_id = o.order_id AND o.order_status <> 'canceled'
+JOIN clean_customers c ON o.customer_id = c.customer_id
+LEFT JOIN clean_products p ON i.product_id = p.product_id"""
+    return durations, payments, lines
+
+
+DELIVERED_ORDER_DURATIONS_SQL, PAYMENT_FACTS_SQL, ORDER_LINES_SQL = _reference_sql()

@@ -181,3 +181,18 @@ def orders_behind_watermark(messages: DataFrame, delay_seconds: int = 3600) -> D
             .where(F.col("lateness_seconds") > delay_seconds)
             .select("partition", "offset", "order_id", "purchase_time", "max_seen_before",
                     "lateness_seconds"))
+
+
+# Reference SQL (DuckDB) over the message log.
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset,
+       max("offset") AS max_offset, min("timestamp") AS first_time, max("timestamp") AS last_time,
+       count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+       count(*) FILTER (WHERE "value" IS NULL OR octet_length("value") = 0) AS empty_values,
+       coalesce(sum(octet_length("value")), 0)::BIGINT AS bytes
+FROM topic_messages GROUP BY 1, 2"""
+
+REPUBLISHED_MESSAGE_REPORT_SQL = """
+SELECT topic, decode("key") AS key_text, decode("value") AS value_text, count(*) AS copies,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM topic_messages GROUP BY topic, "key", "value" HAVING count(*) > 1"""

@@ -159,3 +159,43 @@ def order_value_quantiles_by_state(lines: DataFrame, accuracy: int = 10000) -> D
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
             .select("customer_state", "orders", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+
+
+# Reference SQL (DuckDB) over the order-line fact.
+def _reference_sql():
+    from orderlake.functions.exact import sql_decimal, sql_mean_half_up, sql_sum_half_up
+    from orderlake.operators.enrich import ORDER_LINES_SQL
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    body = ORDER_LINES_SQL[len(CLEAN_TABLES_SQL):]
+    lines_cte = f"{CLEAN_TABLES_SQL},\nlines AS ({body})"
+    seller = f"""{lines_cte}
+SELECT l.seller_id, s.seller_state, count(*) AS lines, count(DISTINCT l.order_id) AS orders,
+       {sql_sum_half_up('l.price', 2)} AS item_revenue,
+       {sql_sum_half_up('l.freight_value', 2)} AS freight,
+       {sql_mean_half_up('l.price', 2)} AS avg_price
+FROM lines l LEFT JOIN clean_sellers s ON l.seller_id = s.seller_id
+GROUP BY 1, 2"""
+    top = f"""{lines_cte},
+agg AS (SELECT category, product_id, count(*) AS lines,
+               max(CASE WHEN isnan(price) OR isinf(price) THEN 1 ELSE 0 END) AS nan_flag,
+               sum({sql_decimal('price')}) AS exact,
+               {sql_sum_half_up('price', 2)} AS revenue
+        FROM lines GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category
+                     ORDER BY coalesce(nan_flag, 0) DESC, exact DESC NULLS LAST, product_id) AS rank
+           FROM agg)
+SELECT category, rank::INTEGER AS rank, product_id, revenue, lines FROM ranked WHERE rank <= 10"""
+    daily = f"""{lines_cte},
+o AS (SELECT order_purchase_timestamp::DATE AS purchase_date, count(DISTINCT order_id) AS orders
+      FROM clean_orders WHERE order_status <> 'canceled' AND order_purchase_timestamp IS NOT NULL
+      GROUP BY 1),
+l AS (SELECT order_purchase_timestamp::DATE AS purchase_date, count(*) AS lines,
+             {sql_sum_half_up('price', 2)} AS item_revenue
+      FROM lines WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1)
+SELECT o.purchase_date, o.orders, coalesce(l.lines, 0) AS lines, l.item_revenue
+FROM o LEFT JOIN l ON o.purchase_date = l.purchase_date"""
+    return seller, top, daily
+
+
+SELLER_SALES_SUMMARY_SQL, TOP_PRODUCTS_PER_CATEGORY_SQL, DAILY_ORDERS_AND_REVENUE_SQL = \
+    _reference_sql()
