@@ -148,3 +148,15 @@ def decimal_ratio_half_up(numerator: Column, denominator: Column, places: int,
 def special_rank_key(c: Column | str) -> Column:
     """Aggregate: 1 when a group's values include NaN (ranks above all numbers)."""
     return F.coalesce(any_special(c), F.lit(0))
+
+
+def sql_nan_flag(x: str) -> str:
+    return f"max(CASE WHEN isnan({x}) OR isinf({x}) THEN 1 ELSE 0 END)"
+
+
+def sql_decimal_ratio_half_up(num: str, den: str, places: int, factor: int = 1) -> str:
+    """Reference SQL: factor * num / den for two exact decimals of scale VALUE_SCALE."""
+    a = f"(({num}) * {factor} * {10 ** VALUE_SCALE})::HUGEINT"
+    b = f"(NULLIF(({den}) * {10 ** VALUE_SCALE}, 0))::HUGEINT"
+    return (f"(sign({a}) * sign({b}) * ((2 * abs({a}) * {10 ** places} + abs({b})) "
+            f"// (2 * abs({b})))::DOUBLE / {10 ** places})")

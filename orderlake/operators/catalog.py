@@ -115,3 +115,25 @@ FROM m"""
 
 
 ORDER_STATUS_FUNNEL_SQL, INSTALLMENT_MIX_SQL = _reference_sql()
+
+
+def _size_sql():
+    from orderlake.functions.exact import sql_ratio_half_up
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    w = "product_weight_g"
+    dims = ("product_length_cm", "product_height_cm", "product_width_cm")
+    ok = " AND ".join(f"{d} IS NOT NULL AND NOT isnan({d})" for d in dims)
+    vol = f"(CASE WHEN {ok} THEN ({' * '.join(dims)})::DECIMAL(38,6) END)"
+    weight = f"(CASE WHEN NOT isnan({w}) THEN {w}::DECIMAL(28,8) END)"
+    return f"""{CLEAN_TABLES_SQL},
+p AS (SELECT DISTINCT * FROM clean_products)
+SELECT coalesce(product_category_name, 'unspecified') AS category,
+       count(DISTINCT product_id) AS products,
+       {sql_ratio_half_up(f'sum({weight})', f'count({weight})', 1, 8)} AS avg_weight_g,
+       {sql_ratio_half_up(f'sum({vol})', f'count({vol})', 1, 6)} AS avg_volume_cm3,
+       count(DISTINCT CASE WHEN product_photos_qty IS NULL THEN product_id END)
+         AS incomplete_listings
+FROM p GROUP BY 1"""
+
+
+PRODUCT_SIZE_BY_CATEGORY_SQL = _size_sql()

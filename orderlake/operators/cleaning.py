@@ -120,25 +120,25 @@ def clean_all(raw_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 # Reference SQL (DuckDB) for the cleaning rules, used by tests to check the
 # DataFrame code.  Each raw table is a view under its own name; the CTEs below
 # give the cleaned tables under the names clean_<topic>.
-def _sql_text(c: str) -> str:
+def sql_text(c: str) -> str:
     return f"trim({c}, ' ')"
 
 
-def _sql_int(c: str) -> str:
-    t = _sql_text(c)
+def sql_int(c: str) -> str:
+    t = sql_text(c)
     return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
             f"coalesce(nullif(regexp_extract({t}, '^[+-]?([0-9]*)', 1), ''), '0') AS INTEGER) END")
 
 
-def _sql_double(c: str) -> str:
-    t = _sql_text(c)
+def sql_double(c: str) -> str:
+    t = sql_text(c)
     return (f"CASE WHEN {t} = 'NaN' THEN 'NaN'::DOUBLE "
             f"WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN TRY_CAST({t} AS DOUBLE) END")
 
 
-def _sql_timestamp(c: str) -> str:
+def sql_timestamp(c: str) -> str:
     gate = ("regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
             "([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([+-][0-9]{{2}}:[0-9]{{2}}|Z)?)?')").format(c=c)
     spaced = f"replace({c}, 'T', ' ')"
@@ -149,22 +149,22 @@ def _sql_timestamp(c: str) -> str:
             f"'%Y-%m-%d %H:%M:%S%z')) END END")
 
 
-def _sql_clean(contract: TopicContract) -> str:
+def sql_clean(contract: TopicContract) -> str:
     cols = []
     for c in contract.columns:
         if c in contract.timestamps:
-            cols.append(f"{_sql_timestamp(c)} AS {c}")
+            cols.append(f"{sql_timestamp(c)} AS {c}")
         elif c in contract.ints:
-            cols.append(f"{_sql_int(c)} AS {c}")
+            cols.append(f"{sql_int(c)} AS {c}")
         elif c in contract.doubles:
-            cols.append(f"{_sql_double(c)} AS {c}")
+            cols.append(f"{sql_double(c)} AS {c}")
         else:
             cols.append(c)
     where = " AND ".join(f"{c} IS NOT NULL" for c in contract.required)
     return f"clean_{contract.topic} AS (SELECT {', '.join(cols)} FROM {contract.table} WHERE {where})"
 
 
-CLEAN_TABLES_SQL = "WITH " + ",\n".join(_sql_clean(c) for c in ALL_CONTRACTS)
+CLEAN_TABLES_SQL = "WITH " + ",\n".join(sql_clean(c) for c in ALL_CONTRACTS)
 
 
 def clean_table_sql(topic: str) -> str:

@@ -6,9 +6,11 @@ A person is a ``customer_unique_id``; each order carries its own
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -99,11 +101,16 @@ def fold_city(text: str | None) -> str | None:
     return " ".join(stripped.lower().split())
 
 
-@pandas_udf(StringType())
-def fold_city_udf(cities: pd.Series) -> pd.Series:
+def _fold_cities(cities: pd.Series) -> pd.Series:
     return cities.map(fold_city)
 
 
+# Python workers receive the folding code by value, so executors need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+fold_city_udf = pandas_udf(_fold_cities, StringType())
+
+
 def customers_by_normalized_city(customers: DataFrame) -> DataFrame:
     """Customers per (state, city) after folding case, accents and spacing.
 
@@ -173,3 +180,40 @@ FROM p GROUP BY 1"""
 
 
 REPEAT_BUYER_RATE_SQL, FULFILMENT_LEAD_TIMES_SQL = _reference_sql()
+
+
+def _rfm_cohort_sql():
+    from orderlake.functions.exact import sql_decimal, sql_nan_flag, sql_percent_half_up
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    pairs = """pairs AS (SELECT c.customer_unique_id, o.order_id, o.order_purchase_timestamp
+      FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id
+      WHERE o.order_status <> 'canceled' AND o.order_purchase_timestamp IS NOT NULL)"""
+    rfm = f"""{CLEAN_TABLES_SQL},
+{pairs},
+po AS (SELECT customer_unique_id, order_id, max(order_purchase_timestamp) AS last
+       FROM pairs GROUP BY 1, 2),
+pay AS (SELECT order_id, sum({sql_decimal('payment_value')}) AS paid,
+               {sql_nan_flag('payment_value')} AS nan
+        FROM clean_order_payments GROUP BY 1)
+SELECT customer_unique_id, max(last) AS last_purchase,
+       date_diff('day', max(last)::DATE, DATE '{RECENCY_REFERENCE_DATE}')::INTEGER AS recency_days,
+       count(*) AS frequency,
+       CASE WHEN max(nan) = 1 THEN 'NaN'::DOUBLE ELSE round(coalesce(sum(paid), 0), 2)::DOUBLE END
+         AS monetary
+FROM po LEFT JOIN pay USING (order_id) GROUP BY 1"""
+    cohort = f"""{CLEAN_TABLES_SQL},
+{pairs},
+m AS (SELECT DISTINCT customer_unique_id AS u, date_trunc('month', order_purchase_timestamp) AS month
+      FROM pairs WHERE customer_unique_id IS NOT NULL),
+co AS (SELECT u, min(month) AS cohort FROM m GROUP BY 1),
+sz AS (SELECT cohort, count(*) AS n FROM co GROUP BY 1)
+SELECT strftime(co.cohort, '%Y-%m') AS cohort_month,
+       date_diff('month', co.cohort, m.month)::INTEGER AS month_offset,
+       count(*) AS active_customers, sz.n AS cohort_customers,
+       {sql_percent_half_up('count(*)', 'sz.n')} AS retention_percentage
+FROM m JOIN co USING (u) JOIN sz USING (cohort)
+GROUP BY co.cohort, month_offset, sz.n"""
+    return rfm, cohort
+
+
+CUSTOMER_RFM_SUMMARY_SQL, MONTHLY_COHORT_RETENTION_SQL = _rfm_cohort_sql()

@@ -92,3 +92,23 @@ def _inline(sql: str) -> str:
 
 
 DELAY_DAYS_HISTOGRAM_SQL, MONTHLY_LATE_DELIVERY_RATE_SQL = _reference_sql()
+
+
+def _route_sql():
+    from orderlake.functions.exact import sql_int_mean_half_up, sql_percent_half_up
+    from orderlake.operators.enrich import DELIVERED_ORDER_DURATIONS_SQL
+    clean = _clean()
+    body = DELIVERED_ORDER_DURATIONS_SQL[len(clean):]
+    return f"""{clean},
+d AS (SELECT DISTINCT * FROM ({body})),
+r AS (SELECT DISTINCT order_id, seller_id FROM clean_order_items),
+cs AS (SELECT DISTINCT customer_id, customer_state FROM clean_customers)
+SELECT s.seller_state, cs.customer_state, count(*) AS shipments,
+       {sql_int_mean_half_up('delay_days', 1)} AS avg_delay_days,
+       {sql_percent_half_up('count(*) FILTER (WHERE is_delayed = 1)', 'count(*)')} AS late_percentage
+FROM d JOIN r USING (order_id) LEFT JOIN clean_sellers s USING (seller_id)
+JOIN cs USING (customer_id)
+GROUP BY 1, 2"""
+
+
+DELIVERY_SLA_BY_ROUTE_SQL = _route_sql()

@@ -201,7 +201,8 @@ def category_demand_forecast(lines: DataFrame, horizon: int = 8) -> DataFrame:
 
 
 def product_recommendations(lines: DataFrame, customers: DataFrame, k: int = 10,
-                            rank: int = 16, seed: int = 5) -> DataFrame:
+                            rank: int = 16, seed: int = 5,
+                            light_buyer_products: int = 50) -> DataFrame:
     """Ten products per person that the person has not bought, by implicit ALS."""
     persons = customers.select("customer_id", "customer_unique_id").dropDuplicates()
     bought = (lines.join(persons, "customer_id")
@@ -215,8 +216,17 @@ def product_recommendations(lines: DataFrame, customers: DataFrame, k: int = 10,
     als = ALS(userCol="u", itemCol="p", ratingCol="purchases", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(ratings)
-    most_bought = ratings.groupBy("u").count().agg(F.max("count")).first()[0] or 0
-    recs = (model.recommendForAllUsers(k + int(most_bought))
+    # Enough candidates per person to leave k unbought ones: light buyers share
+    # one request size; the few heavy buyers get a size covering the heaviest.
+    per_user = ratings.groupBy("u").agg(F.count(F.lit(1)).alias("bought"))
+    light = per_user.where(F.col("bought") <= light_buyer_products)
+    heavy = per_user.where(F.col("bought") > light_buyer_products)
+    most_bought = heavy.agg(F.max("bought")).first()[0]
+    candidates = model.recommendForUserSubset(light, k + light_buyer_products)
+    if most_bought is not None:
+        candidates = candidates.unionByName(
+            model.recommendForUserSubset(heavy, k + int(most_bought)))
+    recs = (candidates
             .select("u", F.explode("recommendations").alias("r"))
             .select("u", F.col("r.p").alias("p"), F.col("r.rating").alias("score"))
             .join(ratings.select("u", "p"), ["u", "p"], "left_anti"))

@@ -106,3 +106,68 @@ def payment_order_reconciliation(orders: DataFrame, items: DataFrame,
                     .otherwise(round_half_up(F.col("_pt") - F.col("_it"), 2)).alias("difference"),
                     F.col("line_count").cast("long"), F.col("payment_count").cast("long")))
 
+
+
+# Reference SQL (DuckDB).
+def _reference_sql():
+    from orderlake.functions.exact import sql_decimal, sql_nan_flag
+    from orderlake.operators import cleaning
+    clean = cleaning.CLEAN_TABLES_SQL
+    parts = []
+    for contract in CAST_REPORT_CONTRACTS:
+        where = " AND ".join(f"{c} IS NOT NULL" for c in contract.required)
+        for c in contract.cast_columns:
+            if c in contract.timestamps:
+                cleaned = cleaning.sql_timestamp(c)
+            elif c in contract.ints:
+                cleaned = cleaning.sql_int(c)
+            else:
+                cleaned = cleaning.sql_double(c)
+            blank = f"({c} IS NULL OR trim({c}, ' ') = '')"
+            parts.append(f"SELECT '{contract.table}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE NOT {blank} AND ({cleaned}) IS NULL) AS failed_rows, "
+                         f"count(*) FILTER (WHERE {blank}) AS blank_rows "
+                         f"FROM {contract.table} WHERE {where}")
+    casts = "\nUNION ALL\n".join(parts)
+    refs = [("order_items.order_id", "clean_order_items", "order_id", "clean_orders", "order_id"),
+            ("order_items.product_id", "clean_order_items", "product_id", "clean_products",
+             "product_id"),
+            ("order_items.seller_id", "clean_order_items", "seller_id", "clean_sellers",
+             "seller_id"),
+            ("order_payments.order_id", "clean_order_payments", "order_id", "clean_orders",
+             "order_id"),
+            ("shop_orders.customer_id", "clean_orders", "customer_id", "clean_customers",
+             "customer_id")]
+    union = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS reference, t.{col} AS v, "
+        f"EXISTS (SELECT 1 FROM {target} x WHERE x.{key} = t.{col}) AS hit FROM {table} t"
+        for name, table, col, target, key in refs)
+    orphans = f"""{clean},
+refs AS ({union})
+SELECT reference, count(*) FILTER (WHERE NOT hit) AS orphan_rows,
+       count(DISTINCT v) FILTER (WHERE NOT hit) AS orphan_keys, count(*) AS total_rows
+FROM refs GROUP BY 1"""
+    amount = "(coalesce(price, 0.0) + coalesce(freight_value, 0.0))"
+    reconcile = f"""{clean},
+ids AS (SELECT DISTINCT order_id FROM clean_orders),
+l AS (SELECT order_id, count(*) AS line_count, sum({sql_decimal(amount)}) AS items,
+             {sql_nan_flag(amount)} AS inan FROM clean_order_items GROUP BY 1),
+p AS (SELECT order_id, count(*) AS payment_count, sum({sql_decimal('payment_value')}) AS paid,
+             {sql_nan_flag('payment_value')} AS pnan FROM clean_order_payments GROUP BY 1),
+j AS (SELECT ids.order_id, coalesce(line_count, 0) AS line_count,
+             coalesce(payment_count, 0) AS payment_count, coalesce(items, 0) AS items,
+             coalesce(paid, 0) AS paid, coalesce(inan, 0) AS inan, coalesce(pnan, 0) AS pnan
+      FROM ids LEFT JOIN l USING (order_id) LEFT JOIN p USING (order_id))
+SELECT order_id,
+       CASE WHEN inan = 1 THEN 'NaN'::DOUBLE ELSE round(items, 2)::DOUBLE END AS items_total,
+       CASE WHEN pnan = 1 THEN 'NaN'::DOUBLE ELSE round(paid, 2)::DOUBLE END AS paid_total,
+       CASE WHEN inan = 1 OR pnan = 1 THEN 'NaN'::DOUBLE ELSE round(paid - items, 2)::DOUBLE END
+         AS difference,
+       line_count::BIGINT AS line_count, payment_count::BIGINT AS payment_count
+FROM j
+WHERE inan = 1 OR pnan = 1 OR abs(paid - items) > 0.01 OR line_count = 0 OR payment_count = 0"""
+    return casts, orphans, reconcile
+
+
+CAST_FAILURE_REPORT_SQL, ORPHAN_REFERENCE_REPORT_SQL, PAYMENT_ORDER_RECONCILIATION_SQL = \
+    _reference_sql()

@@ -199,3 +199,69 @@ FROM o LEFT JOIN l ON o.purchase_date = l.purchase_date"""
 
 SELLER_SALES_SUMMARY_SQL, TOP_PRODUCTS_PER_CATEGORY_SQL, DAILY_ORDERS_AND_REVENUE_SQL = \
     _reference_sql()
+
+
+def _more_reference_sql():
+    from orderlake.functions.exact import (sql_decimal, sql_decimal_ratio_half_up, sql_nan_flag,
+                                           sql_sum_half_up)
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    from orderlake.operators.enrich import ORDER_LINES_SQL
+    lines_cte = f"{CLEAN_TABLES_SQL},\nlines AS ({ORDER_LINES_SQL[len(CLEAN_TABLES_SQL):]})"
+    gross = "(price + freight_value)"
+    freight = f"""{lines_cte},
+a AS (SELECT category, count(*) AS lines,
+             {sql_sum_half_up('freight_value', 2)} AS freight_total,
+             {sql_sum_half_up(gross, 2)} AS gross_total,
+             sum({sql_decimal('freight_value')}) AS f, sum({sql_decimal(gross)}) AS g,
+             {sql_nan_flag(gross)} AS nan
+      FROM lines WHERE price IS NOT NULL AND freight_value IS NOT NULL GROUP BY 1)
+SELECT category, lines, freight_total, gross_total,
+       CASE WHEN nan = 1 THEN 'NaN'::DOUBLE ELSE {sql_decimal_ratio_half_up('f', 'g', 2, 100)} END
+         AS freight_share_percentage
+FROM a"""
+    quarter_cols = ",\n       ".join(
+        f"{sql_sum_half_up(f'CASE WHEN q = {chr(39)}{q}{chr(39)} THEN price END', 2)} AS {q}"
+        for q in QUARTERS)
+    quarter = f"""{lines_cte},
+d AS (SELECT *, 'q' || year(order_purchase_timestamp) || '_' || quarter(order_purchase_timestamp) AS q
+      FROM lines WHERE order_purchase_timestamp IS NOT NULL)
+SELECT category,
+       {quarter_cols},
+       {sql_sum_half_up('price', 2)} AS total
+FROM d GROUP BY 1"""
+    share = f"""{lines_cte},
+s AS (SELECT customer_state, sum({sql_decimal(gross)}) AS g, {sql_nan_flag(gross)} AS nan,
+             {sql_sum_half_up(gross, 2)} AS gross
+      FROM lines GROUP BY 1),
+t AS (SELECT *, sum(g) OVER () AS total, max(nan) OVER () AS any_nan FROM s)
+SELECT customer_state, gross,
+       CASE WHEN any_nan = 1 THEN 'NaN'::DOUBLE
+            ELSE {sql_decimal_ratio_half_up('g', 'total', 2, 100)} END AS share_percentage,
+       (rank() OVER (ORDER BY nan DESC, g DESC NULLS LAST))::INTEGER AS rank
+FROM t"""
+    sellers = f"""{lines_cte},
+agg AS (SELECT customer_state, seller_id, count(DISTINCT order_id) AS orders,
+               {sql_nan_flag('price')} AS nan_flag, sum({sql_decimal('price')}) AS exact,
+               {sql_sum_half_up('price', 2)} AS revenue
+        FROM lines GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_state
+                     ORDER BY coalesce(nan_flag, 0) DESC, exact DESC NULLS LAST, seller_id) AS rank
+           FROM agg)
+SELECT customer_state, rank::INTEGER AS rank, seller_id, revenue, orders FROM ranked
+WHERE rank <= 5"""
+    rolling = f"""{lines_cte},
+d AS (SELECT customer_state, order_purchase_timestamp::DATE AS date,
+             sum({sql_decimal('price')}) AS s, coalesce({sql_nan_flag('price')}, 0) AS nan
+      FROM lines WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT *, sum(s) OVER win AS s7, max(nan) OVER win AS nan7 FROM d
+      WINDOW win AS (PARTITION BY customer_state ORDER BY date
+                     RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))
+SELECT customer_state, date,
+       CASE WHEN nan = 1 THEN 'NaN'::DOUBLE ELSE round(s, 2)::DOUBLE END AS day_revenue,
+       CASE WHEN nan7 = 1 THEN 'NaN'::DOUBLE ELSE round(s7, 2)::DOUBLE END AS revenue_7d
+FROM w"""
+    return freight, quarter, share, sellers, rolling
+
+
+(FREIGHT_SHARE_BY_CATEGORY_SQL, CATEGORY_REVENUE_BY_QUARTER_SQL, STATE_REVENUE_SHARE_SQL,
+ TOP_SELLERS_PER_STATE_SQL, ROLLING_7DAY_REVENUE_SQL) = _more_reference_sql()
