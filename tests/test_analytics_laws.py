@@ -139,3 +139,38 @@ def test_gold_stores_agree_after_two_runs(spark, sf001):
     assert parquet.count() == jobs.kpi_delivery_sla_by_state(spark, sf001).count()
     assert parquet.exceptAll(database).count() == 0
     assert database.exceptAll(parquet).count() == 0
+
+
+def test_city_folding_matches_brute_force(spark, sf01):
+    from orderlake.operators.customers import fold_city
+    got = {(r.state_key, r.city_key): (r.customers, r.persons, r.spellings)
+           for r in jobs.customers_by_normalized_city(spark, sf01).collect()}
+    groups = defaultdict(lambda: (set(), set(), set()))
+    for r in jobs.clean_customers(spark, sf01).collect():
+        if r.customer_city is None:
+            continue
+        state = r.customer_state.strip(" ").upper() if r.customer_state is not None else None
+        ids, persons, spellings = groups[(state, fold_city(r.customer_city))]
+        ids.add(r.customer_id)
+        if r.customer_unique_id is not None:
+            persons.add(r.customer_unique_id)
+        spellings.add(r.customer_city)
+    assert got == {k: (len(a), len(b), len(c)) for k, (a, b, c) in groups.items()}
+    assert fold_city("  SÃO  Paulo ") == fold_city("sao paulo") == "sao paulo"
+
+
+def test_published_orders_rise_in_purchase_time_per_partition(spark, sf001):
+    import os
+    from orderlake.functions.casts import lenient_timestamp
+    from orderlake.session import new_run_dir
+    root = os.path.join(new_run_dir(spark, "publish-order"), "topics")
+    publishing.publish_tables(jobs.read_raw_tables(spark, sf001), root)
+    env = publishing.read_envelopes(spark, root).where("topic = 'orders'").select(
+        "partition", "offset",
+        lenient_timestamp(F.get_json_object(F.col("value").cast("string"),
+                                            "$.order_purchase_timestamp")).alias("t"))
+    rows = sorted(env.where(F.col("t").isNotNull()).collect(),
+                  key=lambda r: (r.partition, r.offset))
+    for a, b in zip(rows, rows[1:]):
+        if a.partition == b.partition:
+            assert a.t <= b.t

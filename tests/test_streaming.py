@@ -108,3 +108,65 @@ def test_heavy_sellers_within_bounds(spark, sf01):
             assert seller not in got
     for seller, e in got.items():
         assert abs(e - exact[seller]) <= 0.001 * n
+
+
+def _latest_by(rows, key):
+    latest = {}
+    for r in sorted(rows, key=lambda r: (r.timestamp, r.partition, r.offset)):
+        latest[getattr(r, key)] = r
+    return latest
+
+
+def test_customer_dimension_keeps_latest_version(spark, sf01):
+    from orderlake.contracts import CUSTOMERS
+    got = {r.customer_id: tuple(r) for r in stream_jobs.upsert_customer_dimension(spark, sf01)
+           .collect()}
+    log = read_messages(spark, sf01)
+    rows = stream_jobs.clean_messages(log, CUSTOMERS, keep=("timestamp", "partition",
+                                                             "offset")).collect()
+    want = {k: tuple(getattr(r, c) for c in CUSTOMERS.columns)
+            for k, r in _latest_by(rows, "customer_id").items()}
+    assert got == want
+
+
+def test_seller_registry_merges_base_and_updates(spark, sf01):
+    from orderlake.contracts import SELLERS
+    got = {r.seller_id: tuple(r) for r in stream_jobs.upsert_seller_registry(spark, sf01)
+           .collect()}
+    log = read_messages(spark, sf01)
+    rows = stream_jobs.clean_messages(log, SELLERS, keep=("timestamp", "partition",
+                                                           "offset")).collect()
+    want = {r.seller_id: tuple(r) for r in jobs.clean_sellers(spark, sf01).collect()}
+    for k, r in _latest_by(rows, "seller_id").items():
+        want[k] = tuple(getattr(r, c) for c in SELLERS.columns)
+    assert got == want
+
+
+def test_watermarked_windows_never_exceed_full_counts(spark, sf01):
+    got = stream_jobs.watermarked_order_windows(spark, sf01).collect()
+    rows = stream_jobs.message_rows_of_topic(spark, sf01, "orders").where(
+        F.col("order_purchase_timestamp").isNotNull())
+    full = {r.w: r.n for r in rows.groupBy(F.date_trunc("hour", "order_purchase_timestamp")
+                                           .alias("w")).agg(F.count(F.lit(1)).alias("n"))
+            .collect()}
+    assert got
+    for r in got:
+        assert r.window_end > r.window_start
+        assert 0 < r.order_messages <= full[r.window_start]
+
+
+def test_quarantine_reasons_on_made_up_messages(spark):
+    from orderlake.operators import payloads
+    from orderlake.streaming.ingest import MESSAGE_SCHEMA
+    # made-up messages for the test
+    rows = [(None, None, "orders", 0, 0, None),
+            (None, b"", "orders", 0, 1, None),
+            (None, b"[1, 2]", "orders", 0, 2, None),
+            (None, b'{"order_id": "a"', "orders", 0, 3, None),
+            (None, b'{"Order_Id": "a", "customer_id": "c"}', "orders", 0, 4, None),
+            (None, b'{"order_id": "a", "customer_id": "c"}', "orders", 0, 5, None),
+            (None, b'{"x": 1}', "coupons", 0, 6, None)]
+    log = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = {r.offset: r.reason for r in payloads.quarantine(log).collect()}
+    assert got == {0: "null_value", 1: "null_value", 2: "unparseable", 3: "unparseable",
+                   4: "missing_required", 6: "unknown_topic"}
