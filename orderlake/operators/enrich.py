@@ -41,15 +41,21 @@ def orders_with_state(orders: DataFrame, customers: DataFrame,
     return orders.select(*order_columns).join(cust, "customer_id", "inner")
 
 
-def order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame,
-                products: DataFrame) -> DataFrame:
-    """The sales fact: lines of non-canceled orders with state and category.
+ORDER_STATE_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                       "order_delivered_customer_date", "order_estimated_delivery_date")
 
-    One row per (line, order row, customer row, product row or none).
-    """
-    kept = orders_with_state(exclude_canceled(orders), customers,
-                             ("order_id", "customer_id", "order_status",
-                              "order_purchase_timestamp"))
+
+def order_states(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every order row with every matching customer's state: the narrow join
+    all three KPIs start from, so it can be computed once and shared."""
+    return orders_with_state(orders, customers, ORDER_STATE_COLUMNS)
+
+
+def lines_from_states(items: DataFrame, states: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales fact from order states: lines of non-canceled orders with
+    state and category (products left-joined, so unknown products stay)."""
+    kept = exclude_canceled(states).select("order_id", "customer_id", "order_status",
+                                           "order_purchase_timestamp", "customer_state")
     prod = products.select("product_id", "product_category_name")
     lines = items.select("order_id", "order_item_id", "product_id", "seller_id",
                          "price", "freight_value")
@@ -61,17 +67,34 @@ def order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame,
                     default_category().alias("category")))
 
 
-def payment_facts(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each payment with every order row of its order_id (any status) and customer."""
-    states = orders_with_state(orders, customers)
+def order_lines(items: DataFrame, orders: DataFrame, customers: DataFrame,
+                products: DataFrame) -> DataFrame:
+    """The sales fact: lines of non-canceled orders with state and category.
+
+    One row per (line, order row, customer row, product row or none).
+    """
+    kept = orders_with_state(exclude_canceled(orders), customers,
+                             ("order_id", "customer_id", "order_status",
+                              "order_purchase_timestamp"))
+    return lines_from_states(items, kept, products)
+
+
+def payments_from_states(payments: DataFrame, states: DataFrame) -> DataFrame:
+    """Each payment with every order-state row of its order_id (any status)."""
     return (payments.select("order_id", "payment_sequential", "payment_type",
                             "payment_installments", "payment_value")
-            .join(states, "order_id", "inner")
+            .join(states.select("order_id", "customer_id", "order_status", "customer_state"),
+                  "order_id", "inner")
             .select("order_id", "payment_sequential", "payment_type",
                     "payment_installments", "payment_value", "customer_id",
                     "order_status", "customer_state"))
 
 
+def payment_facts(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each payment with every order row of its order_id (any status) and customer."""
+    return payments_from_states(payments, orders_with_state(orders, customers))
+
+
 def delivery_durations(orders: DataFrame) -> DataFrame:
     """Calendar-day durations of delivered orders (UTC dates, time of day ignored).
 

@@ -190,6 +190,7 @@ def watermarked_order_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split_topics(batch: DataFrame) -> dict[str, DataFrame]:
+    """Cleaned orders, lines and customers of one micro-batch (persisted by the caller)."""
     return {c.topic: clean_messages(batch, c) for c in (ORDERS, ORDER_ITEMS, CUSTOMERS)}
 
 
@@ -200,9 +201,11 @@ def stream_delivery_sla_by_state(spark: SparkSession, folder: str) -> DataFrame:
     gold = os.path.join(run, "gold", "kpi_delivery_sla_by_state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         topics = _split_topics(batch)
         state.fold(topics["orders"], topics["customers"], batch_id)
         sinks.write_parquet(state.kpi(), gold)
+        batch.unpersist()
 
     stateful.run_batches(message_source(spark, folder), handle,
                          os.path.join(run, "checkpoints", "kpi"), name)
@@ -217,9 +220,11 @@ def stream_revenue_by_state_category(spark: SparkSession, folder: str) -> DataFr
     gold = os.path.join(run, "gold", "kpi_revenue_by_state_category")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         topics = _split_topics(batch)
         state.fold(topics["order_items"], topics["orders"], topics["customers"], batch_id)
         sinks.write_parquet(state.kpi(products), gold)
+        batch.unpersist()
 
     stateful.run_batches(message_source(spark, folder), handle,
                          os.path.join(run, "checkpoints", "kpi"), name)
