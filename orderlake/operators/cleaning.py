@@ -9,34 +9,14 @@ and returns a DataFrame and works on batch and streaming input alike.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from orderlake.contracts import (ALL_CONTRACTS, BY_TABLE, BY_TOPIC, CUSTOMERS, ORDER_ITEMS,
-                                 ORDER_PAYMENTS, ORDERS, PRODUCTS, SELLERS, TopicContract)
+from orderlake.contracts import (ALL_CONTRACTS, CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDERS,
+                                 PRODUCTS, SELLERS, TopicContract)
+from orderlake.functions import sql_rules
 from orderlake.functions.casts import lenient_double, lenient_int, lenient_timestamp
 from orderlake.operators.payloads import topic_rows
 
 
-def decode_payload(messages: DataFrame) -> DataFrame:
-    """Message value as UTF-8 text; key, offset and broker time are dropped."""
-    return messages.select(F.col("value").cast("string").alias("payload"))
-
-
-def parse_payload(payloads: DataFrame, contract: TopicContract,
-                  payload_col: str = "payload", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse JSON text against the topic's all-text schema into columns.
-
-    Permissive: unknown members are ignored, missing ones are NULL, field names
-    match case-sensitively, and unparseable text gives an all-NULL row.  The
-    parse sits in a generator so Catalyst evaluates it once per row instead of
-    once per referenced field.
-    """
-    parsed = F.from_json(F.col(payload_col), contract.wire_schema)
-    return (payloads
-            .select(*keep, F.inline(F.array(parsed)))
-            .select(*keep, *contract.columns))
-
-
 def require_keys(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Drop a row when any required column is NULL; a blank "" stays."""
     return rows.dropna(how="any", subset=list(columns))
@@ -80,14 +60,6 @@ def clean_messages(messages: DataFrame, contract: TopicContract,
                           contract)
 
 
-def clean_table(raw: DataFrame, table: str) -> DataFrame:
-    return clean_rows(raw, BY_TABLE[table])
-
-
-def clean_topic(messages: DataFrame, topic: str) -> DataFrame:
-    return clean_messages(messages, BY_TOPIC[topic])
-
-
 def clean_orders(raw: DataFrame) -> DataFrame:
     return clean_rows(raw, ORDERS)
 
@@ -112,59 +84,11 @@ def clean_sellers(raw: DataFrame) -> DataFrame:
     return clean_rows(raw, SELLERS)
 
 
-def clean_all(raw_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Silver tables keyed by topic name, from raw tables keyed by table name."""
-    return {c.topic: clean_rows(raw_tables[c.table], c) for c in ALL_CONTRACTS}
-
-
 # Reference SQL (DuckDB) for the cleaning rules, used by tests to check the
-# DataFrame code.  Each raw table is a view under its own name; the CTEs below
-# give the cleaned tables under the names clean_<topic>.
-def sql_text(c: str) -> str:
-    return f"trim({c}, ' ')"
-
-
-def sql_int(c: str) -> str:
-    t = sql_text(c)
-    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
-            f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
-            f"coalesce(nullif(regexp_extract({t}, '^[+-]?([0-9]*)', 1), ''), '0') AS INTEGER) END")
-
-
-def sql_double(c: str) -> str:
-    t = sql_text(c)
-    return (f"CASE WHEN {t} = 'NaN' THEN 'NaN'::DOUBLE "
-            f"WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-            f"THEN TRY_CAST({t} AS DOUBLE) END")
-
-
-def sql_timestamp(c: str) -> str:
-    gate = ("regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
-            "([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([+-][0-9]{{2}}:[0-9]{{2}}|Z)?)?')").format(c=c)
-    spaced = f"replace({c}, 'T', ' ')"
-    return (f"CASE WHEN {gate} THEN CASE "
-            f"WHEN length({c}) = 10 THEN TRY_STRPTIME({c}, '%Y-%m-%d') "
-            f"WHEN length({c}) = 19 THEN TRY_STRPTIME({spaced}, '%Y-%m-%d %H:%M:%S') "
-            f"ELSE timezone('UTC', TRY_STRPTIME(replace({spaced}, 'Z', '+00:00'), "
-            f"'%Y-%m-%d %H:%M:%S%z')) END END")
-
-
-def sql_clean(contract: TopicContract) -> str:
-    cols = []
-    for c in contract.columns:
-        if c in contract.timestamps:
-            cols.append(f"{sql_timestamp(c)} AS {c}")
-        elif c in contract.ints:
-            cols.append(f"{sql_int(c)} AS {c}")
-        elif c in contract.doubles:
-            cols.append(f"{sql_double(c)} AS {c}")
-        else:
-            cols.append(c)
-    where = " AND ".join(f"{c} IS NOT NULL" for c in contract.required)
-    return f"clean_{contract.topic} AS (SELECT {', '.join(cols)} FROM {contract.table} WHERE {where})"
-
-
-CLEAN_TABLES_SQL = "WITH " + ",\n".join(sql_clean(c) for c in ALL_CONTRACTS)
+# DataFrame code: each raw table is a view under its own name and the CTEs give
+# the cleaned tables as clean_<topic>.
+CLEAN_TABLES_SQL = sql_rules.CLEAN_TABLES_SQL
+sql_clean = sql_rules.sql_clean
 
 
 def clean_table_sql(topic: str) -> str:

@@ -196,3 +196,142 @@ REPUBLISHED_MESSAGE_REPORT_SQL = """
 SELECT topic, decode("key") AS key_text, decode("value") AS value_text, count(*) AS copies,
        min("offset") AS first_offset, max("offset") AS last_offset
 FROM topic_messages GROUP BY topic, "key", "value" HAVING count(*) > 1"""
+
+
+# Reference SQL (DuckDB) for parsing and cleaning the message log.  msg_<topic>
+# holds each message of a topic with its schema fields as text; clean_<topic> the
+# cleaned rows (so the cleaned-table SQL of the KPIs applies to the log too).
+def sql_member_text(field: str) -> str:
+    kind = f"json_type(v, '$.{field}')"
+    literal = f"regexp_extract(v, '\"{field}\"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)"
+    return (f"CASE WHEN is_obj THEN CASE "
+            f"WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {literal} "
+            f"WHEN {kind} IN ('OBJECT', 'ARRAY') THEN json_extract(v, '$.{field}')::VARCHAR "
+            f"ELSE json_extract_string(v, '$.{field}') END END")
+
+
+MESSAGES_SQL = ("msg AS (SELECT topic, \"partition\", \"offset\", \"timestamp\", \"key\", \"value\", "
+                "decode(\"value\") AS v, coalesce(CASE WHEN json_valid(decode(\"value\")) "
+                "THEN json_type(decode(\"value\")) = 'OBJECT' END, false) AS is_obj "
+                "FROM topic_messages)")
+
+
+def _message_ctes(products_from_table: bool = False) -> str:
+    from orderlake.functions import sql_rules
+    ctes = [MESSAGES_SQL]
+    for contract in ALL_CONTRACTS:
+        fields = ", ".join(f"{sql_member_text(c)} AS {c}" for c in contract.columns)
+        ctes.append(f"msg_{contract.topic} AS (SELECT \"partition\", \"offset\", \"timestamp\", "
+                    f"{fields} FROM msg WHERE topic = '{contract.topic}')")
+    for contract in ALL_CONTRACTS:
+        if products_from_table and contract.topic == "products":
+            ctes.append(sql_rules.sql_clean(contract))
+            continue
+        clean = sql_rules.sql_clean(contract)
+        clean = clean.replace(f"FROM {contract.table} WHERE",
+                              f"FROM msg_{contract.topic} WHERE", 1)
+        clean = clean.replace("AS (SELECT ", "AS (SELECT \"partition\", \"offset\", \"timestamp\", ", 1)
+        ctes.append(clean)
+    return "WITH " + ",\n".join(ctes)
+
+
+MESSAGE_TABLES_SQL = _message_ctes()
+FEED_TABLES_SQL = _message_ctes(products_from_table=True)
+
+
+def _message_sql():
+    contracts = {c.topic: c for c in ALL_CONTRACTS}
+
+    def cleaned(topic: str) -> str:
+        cols = ", ".join(contracts[topic].columns)
+        return f"{MESSAGE_TABLES_SQL}\nSELECT {cols} FROM clean_{topic}"
+
+    clean = {t: cleaned(t) for t in contracts}
+    parse = "\nUNION ALL\n".join(
+        f"SELECT topic, \"partition\", \"offset\", '{f}' AS field, {sql_member_text(f)} AS text "
+        f"FROM msg WHERE topic = '{c.topic}'" for c in ALL_CONTRACTS for f in c.columns)
+    parse = f"WITH {MESSAGES_SQL}\n{parse}"
+    missing = " ".join(
+        f"WHEN topic = '{c.topic}' THEN "
+        + " OR ".join(f"({sql_member_text(r)}) IS NULL" for r in c.required)
+        for c in ALL_CONTRACTS)
+    topics = ", ".join(f"'{c.topic}'" for c in ALL_CONTRACTS)
+    quarantine = f"""WITH {MESSAGES_SQL},
+r AS (SELECT topic, "partition", "offset", v AS payload,
+             CASE WHEN topic NOT IN ({topics}) THEN 'unknown_topic'
+                  WHEN "value" IS NULL OR octet_length("value") = 0 THEN 'null_value'
+                  WHEN NOT is_obj THEN 'unparseable'
+                  WHEN (CASE {missing} ELSE false END) THEN 'missing_required' END AS reason
+      FROM msg)
+SELECT topic, "partition", "offset", reason, payload FROM r WHERE reason IS NOT NULL"""
+    known = " ".join(f"WHEN topic = '{c.topic}' THEN [{', '.join(repr(f) for f in c.columns)}]"
+                     for c in ALL_CONTRACTS)
+    drift = f"""WITH {MESSAGES_SQL},
+k AS (SELECT topic, "offset", unnest(list_distinct(json_keys(v))) AS field,
+             CASE {known} END AS known
+      FROM msg WHERE is_obj)
+SELECT topic, field, count(*) AS messages, min("offset") AS first_offset
+FROM k WHERE NOT list_contains(coalesce(known, []), field) GROUP BY 1, 2"""
+    written = lambda names: f"""{MESSAGE_TABLES_SQL}
+""" + "\nUNION ALL\n".join(f"SELECT '{t}' AS topic, count(*) AS rows_written FROM clean_{t}"
+                           for t in names)
+    order_cols = ", ".join(ORDERS.columns)
+    dedup = f"""{MESSAGE_TABLES_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id
+                                   ORDER BY "timestamp", "partition", "offset") AS n
+      FROM clean_orders)
+SELECT {order_cols} FROM r WHERE n = 1"""
+
+    def latest(topic: str, key: str) -> str:
+        return (f"latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+                f"ORDER BY \"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) AS n "
+                f"FROM clean_{topic}) WHERE n = 1)")
+
+    cust_cols = ", ".join(contracts["customers"].columns)
+    customers = f"""{MESSAGE_TABLES_SQL},
+{latest('customers', 'customer_id')}
+SELECT {cust_cols} FROM latest"""
+    seller_cols = ", ".join(contracts["sellers"].columns)
+    sellers = f"""{FEED_TABLES_SQL.replace('clean_sellers AS (SELECT "partition", "offset", "timestamp", ', 'clean_seller_msgs AS (SELECT "partition", "offset", "timestamp", ')},
+base AS ({_raw_clean_sql('sellers')}),
+{latest('seller_msgs', 'seller_id')}
+SELECT {seller_cols} FROM latest
+UNION ALL
+SELECT {seller_cols} FROM base WHERE seller_id NOT IN (SELECT seller_id FROM latest)"""
+    product_cols = ", ".join(contracts["products"].columns)
+    products = f"""{MESSAGE_TABLES_SQL.replace('clean_products AS (SELECT "partition", "offset", "timestamp", ', 'clean_product_msgs AS (SELECT "partition", "offset", "timestamp", ')},
+base AS ({_raw_clean_sql('products')}),
+{latest('product_msgs', 'product_id')}
+SELECT {product_cols} FROM latest
+UNION ALL
+SELECT DISTINCT {product_cols} FROM base WHERE product_id NOT IN (SELECT product_id FROM latest)"""
+    hourly = f"""{MESSAGE_TABLES_SQL}
+SELECT date_trunc('hour', order_purchase_timestamp) AS window_start,
+       date_trunc('hour', order_purchase_timestamp) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS order_messages, count(DISTINCT order_id) AS distinct_orders,
+       count(*) FILTER (WHERE order_status = 'canceled') AS canceled_orders
+FROM clean_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1"""
+    behind = f"""{MESSAGE_TABLES_SQL},
+c AS (SELECT "partition", "offset", order_id, order_purchase_timestamp AS purchase_time,
+             max(order_purchase_timestamp) OVER (ORDER BY "timestamp", "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen_before
+      FROM clean_orders WHERE order_purchase_timestamp IS NOT NULL)
+SELECT "partition", "offset", order_id, purchase_time, max_seen_before,
+       (epoch(max_seen_before) - epoch(purchase_time))::BIGINT AS lateness_seconds
+FROM c WHERE epoch(max_seen_before) - epoch(purchase_time) > 3600"""
+    return (clean, parse, quarantine, drift,
+            written(("orders", "order_items", "order_payments")),
+            written(("customers", "products", "sellers")),
+            dedup, customers, sellers, products, hourly, behind)
+
+
+def _raw_clean_sql(topic: str) -> str:
+    from orderlake.functions import sql_rules
+    sql = sql_rules.sql_clean(BY_TOPIC[topic])
+    return sql[sql.index("(") + 1:sql.rindex(")")]
+
+
+(CLEAN_MESSAGES_SQL, PARSE_TOPIC_PAYLOADS_SQL, QUARANTINE_SQL, PAYLOAD_SCHEMA_DRIFT_SQL,
+ INGEST_ORDER_TOPICS_SQL, INGEST_REFERENCE_TOPICS_SQL, DEDUPLICATE_ORDERS_SQL,
+ CUSTOMER_DIMENSION_SQL, SELLER_REGISTRY_SQL, PRODUCT_CATALOG_SQL, HOURLY_ORDER_VOLUME_SQL,
+ ORDERS_BEHIND_WATERMARK_SQL) = _message_sql()

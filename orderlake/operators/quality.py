@@ -111,18 +111,18 @@ def payment_order_reconciliation(orders: DataFrame, items: DataFrame,
 # Reference SQL (DuckDB).
 def _reference_sql():
     from orderlake.functions.exact import sql_decimal, sql_nan_flag
-    from orderlake.operators import cleaning
-    clean = cleaning.CLEAN_TABLES_SQL
+    from orderlake.functions import sql_rules
+    clean = sql_rules.CLEAN_TABLES_SQL
     parts = []
     for contract in CAST_REPORT_CONTRACTS:
         where = " AND ".join(f"{c} IS NOT NULL" for c in contract.required)
         for c in contract.cast_columns:
             if c in contract.timestamps:
-                cleaned = cleaning.sql_timestamp(c)
+                cleaned = sql_rules.sql_timestamp(c)
             elif c in contract.ints:
-                cleaned = cleaning.sql_int(c)
+                cleaned = sql_rules.sql_int(c)
             else:
-                cleaned = cleaning.sql_double(c)
+                cleaned = sql_rules.sql_double(c)
             blank = f"({c} IS NULL OR trim({c}, ' ') = '')"
             parts.append(f"SELECT '{contract.table}' AS table_name, '{c}' AS column_name, "
                          f"count(*) FILTER (WHERE NOT {blank} AND ({cleaned}) IS NULL) AS failed_rows, "

@@ -52,7 +52,7 @@ def _measure(m: str) -> Column:
     return F.col(m)
 
 
-def partial_aggregates(pairs: DataFrame, keys: list[str]) -> list[Column]:
+def partial_aggregates() -> list[Column]:
     """Additive partials of the revenue measures: exact sum, count of NaN or
     infinite values, double sum and count of non-NULL values."""
     aggs = [F.count(F.lit(1)).alias("items")]
@@ -110,7 +110,7 @@ class RevenueKpiState:
         new_pairs = (d_lines.join(all_order_states, "order_id")
                      .unionByName(old_lines.join(new_order_states, "order_id")))
         partial = (new_pairs.groupBy("customer_state", "product_id", "order_id")
-                   .agg(*partial_aggregates(new_pairs, [])))
+                   .agg(*partial_aggregates()))
         self.partials.write(partial, batch_id)
         self.lines.write(d_lines, batch_id)
         self.orders.write(d_orders, batch_id)
