@@ -137,3 +137,16 @@ FROM p GROUP BY 1"""
 
 
 PRODUCT_SIZE_BY_CATEGORY_SQL = _size_sql()
+
+
+def _pairs_sql():
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    return f"""{CLEAN_TABLES_SQL},
+b AS (SELECT DISTINCT i.order_id, i.product_id FROM clean_order_items i
+      WHERE i.order_id IN (SELECT order_id FROM clean_orders WHERE order_status <> 'canceled'))
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+COPURCHASED_PRODUCT_PAIRS_SQL = _pairs_sql()

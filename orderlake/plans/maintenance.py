@@ -61,3 +61,20 @@ def compaction_report(spark: SparkSession, tables: dict[str, tuple[str, str]]) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _reference_sql():
+    from orderlake.functions.sql_rules import CLEAN_TABLES_SQL
+    from orderlake.contracts import ALL_CONTRACTS
+    months = f"""{CLEAN_TABLES_SQL}
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, count(*) AS rows
+FROM clean_orders GROUP BY 1"""
+    compacted = f"{CLEAN_TABLES_SQL}\n" + "\nUNION ALL\n".join(
+        f"SELECT '{c.table}' AS table_name, count(*) AS rows_before, count(*) AS rows_after "
+        f"FROM clean_{c.topic}" for c in ALL_CONTRACTS)
+    return months, compacted
+
+
+# Reference SQL (DuckDB): rows per purchase-month partition, and the row counts a
+# compaction must keep.
+ORDERS_BY_PURCHASE_MONTH_SQL, COMPACTION_COUNTS_SQL = _reference_sql()
