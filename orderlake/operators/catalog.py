@@ -150,3 +150,36 @@ GROUP BY 1, 2 HAVING count(*) >= 2"""
 
 
 COPURCHASED_PRODUCT_PAIRS_SQL = _pairs_sql()
+
+
+def monthly_payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per purchase month and payment type: payments, value paid and mean installments.
+
+    Each payment pairs with every order row of its order_id (any status);
+    orders without a purchase time are left out.  Sums and means are exact,
+    rounded half up.
+    """
+    from orderlake.functions.exact import int_mean_half_up
+    dated = (orders.where(F.col("order_purchase_timestamp").isNotNull())
+             .select("order_id", F.date_format("order_purchase_timestamp", "yyyy-MM")
+                     .alias("purchase_month")))
+    return (payments.join(dated, "order_id")
+            .groupBy("purchase_month", "payment_type")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 sum_half_up("payment_value", 2).alias("total_value"),
+                 int_mean_half_up("payment_installments", 1).alias("avg_installments")))
+
+
+def _payment_mix_sql():
+    from orderlake.functions.exact import sql_int_mean_half_up, sql_sum_half_up
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    return f"""{CLEAN_TABLES_SQL}
+SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS purchase_month, p.payment_type,
+       count(*) AS payments, {sql_sum_half_up('p.payment_value', 2)} AS total_value,
+       {sql_int_mean_half_up('p.payment_installments', 1)} AS avg_installments
+FROM clean_order_payments p JOIN clean_orders o ON p.order_id = o.order_id
+WHERE o.order_purchase_timestamp IS NOT NULL
+GROUP BY 1, 2"""
+
+
+MONTHLY_PAYMENT_MIX_SQL = _payment_mix_sql()

@@ -112,3 +112,47 @@ GROUP BY 1, 2"""
 
 
 DELIVERY_SLA_BY_ROUTE_SQL = _route_sql()
+
+
+def seller_delivery_performance(orders: DataFrame, items: DataFrame,
+                                sellers: DataFrame) -> DataFrame:
+    """Per seller: delivered shipments, mean delay against the estimate and late
+    share, to rank sellers by delivery reliability.
+
+    A shipment is a distinct (delivered order, seller) pair; the seller's state
+    comes from the seller registry (NULL when the seller is unknown).
+    """
+    deliveries = (delivered_order_durations(orders).dropDuplicates()
+                  .select("order_id", "delay_days", "is_delayed"))
+    routes = items.select("order_id", "seller_id").dropDuplicates()
+    total = F.count(F.lit(1))
+    late = F.count_if(F.col("is_delayed") == 1)
+    per_seller = (deliveries.join(routes, "order_id")
+                  .groupBy("seller_id")
+                  .agg(total.alias("shipments"),
+                       int_mean_half_up("delay_days", 1).alias("avg_delay_days"),
+                       percent_half_up(late, total).alias("late_percentage")))
+    states = sellers.select("seller_id", "seller_state").dropDuplicates(["seller_id"])
+    return (per_seller.join(states, "seller_id", "left")
+            .select("seller_id", "seller_state", "shipments", "avg_delay_days",
+                    "late_percentage"))
+
+
+def _seller_delivery_sql():
+    from orderlake.functions.exact import sql_int_mean_half_up, sql_percent_half_up
+    from orderlake.operators.enrich import DELIVERED_ORDER_DURATIONS_SQL
+    clean = _clean()
+    body = DELIVERED_ORDER_DURATIONS_SQL[len(clean):]
+    return f"""{clean},
+d AS (SELECT DISTINCT * FROM ({body})),
+r AS (SELECT DISTINCT order_id, seller_id FROM clean_order_items),
+p AS (SELECT r.seller_id, count(*) AS shipments,
+             {sql_int_mean_half_up('delay_days', 1)} AS avg_delay_days,
+             {sql_percent_half_up('count(*) FILTER (WHERE is_delayed = 1)', 'count(*)')}
+               AS late_percentage
+      FROM d JOIN r USING (order_id) GROUP BY 1)
+SELECT p.seller_id, s.seller_state, shipments, avg_delay_days, late_percentage
+FROM p LEFT JOIN clean_sellers s USING (seller_id)"""
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = _seller_delivery_sql()

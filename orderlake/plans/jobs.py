@@ -232,3 +232,13 @@ def buyer_seller_components(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_tables(spark, folder, ("order_items", "orders", "customers"))
     return models.connected_components(
         models.buying_edges(s["order_items"], s["orders"], s["customers"]))
+
+
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ("orders", "order_items", "sellers"))
+    return delivery.seller_delivery_performance(s["orders"], s["order_items"], s["sellers"])
+
+
+def monthly_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ("order_payments", "orders"))
+    return catalog.monthly_payment_mix(s["order_payments"], s["orders"])
