@@ -84,8 +84,8 @@ def delivery_days_regression(labelled: DataFrame, features: DataFrame,
     data = _model_input(labelled, features)
     train = data.where(F.col("purchase_year") == TRAIN_YEAR)
     test = data.where(F.col("purchase_year") == TEST_YEAR)
-    gbt = GBTRegressor(labelCol="actual_delivery_days", featuresCol="features", maxIter=60,
-                       maxDepth=4, stepSize=0.1, lossType="absolute", seed=seed, maxBins=64)
+    gbt = GBTRegressor(labelCol="actual_delivery_days", featuresCol="features", maxIter=30,
+                       maxDepth=3, stepSize=0.2, lossType="absolute", seed=seed, maxBins=64)
     model = _stages("actual_delivery_days", gbt).fit(train)
     return model.transform(test).select("order_id",
                                         F.col("prediction").alias("predicted_days"))
@@ -97,8 +97,8 @@ def late_delivery_classifier(labelled: DataFrame, features: DataFrame,
     data = _model_input(labelled, features).withColumn("label", F.col("is_delayed").cast("double"))
     train = data.where(F.col("purchase_year") == TRAIN_YEAR)
     test = data.where(F.col("purchase_year") == TEST_YEAR)
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4,
-                        stepSize=0.1, seed=seed, maxBins=64)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=3,
+                        stepSize=0.2, seed=seed, maxBins=64)
     model = _stages("label", gbt).fit(train)
     return model.transform(test).select(
         "order_id", vector_to_array("probability")[1].alias("late_probability"))
