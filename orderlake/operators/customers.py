@@ -217,3 +217,18 @@ GROUP BY co.cohort, month_offset, sz.n"""
 
 
 CUSTOMER_RFM_SUMMARY_SQL, MONTHLY_COHORT_RETENTION_SQL = _rfm_cohort_sql()
+
+
+def _city_sql():
+    from orderlake.operators.cleaning import CLEAN_TABLES_SQL
+    return f"""{CLEAN_TABLES_SQL},
+k AS (SELECT upper(trim(customer_state, ' ')) AS state_key,
+             lower(trim(regexp_replace(strip_accents(customer_city), '\\s+', ' ', 'g'))) AS city_key,
+             customer_id, customer_unique_id, customer_city
+      FROM clean_customers WHERE customer_city IS NOT NULL)
+SELECT state_key, city_key, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_unique_id) AS persons, count(DISTINCT customer_city) AS spellings
+FROM k GROUP BY 1, 2"""
+
+
+CUSTOMERS_BY_NORMALIZED_CITY_SQL = _city_sql()

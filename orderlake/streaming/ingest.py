@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -90,19 +91,29 @@ def start_topic_ingest(messages: DataFrame, contract: TopicContract, silver_root
                                f"ingest_{contract.topic}{name_suffix}", available_now)
 
 
-def run_together(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait for a group of queries; when any fails, stop the others and raise."""
-    pending = list(queries)
-    while pending:
-        spark.streams.awaitAnyTermination()
-        failed = [q for q in pending if not q.isActive and q.exception() is not None]
+def run_together(spark: SparkSession, queries: list[StreamingQuery],
+                 poll_seconds: float = 0.5) -> None:
+    """Wait for a group of queries; when any fails, stop the others and raise.
+
+    Only the group's own queries are watched, so other streams running in the
+    same session neither end the wait nor count as failures.
+    """
+    while True:
+        failed = [q for q in queries if not q.isActive and q.exception() is not None]
         if failed:
-            for q in pending:
+            for q in queries:
                 if q.isActive:
                     q.stop()
-            raise RuntimeError(f"streaming query {failed[0].name} failed: {failed[0].exception()}")
-        pending = [q for q in pending if q.isActive]
-        spark.streams.resetTerminated()
+            raise RuntimeError(f"streaming query {failed[0].name} failed; "
+                               f"the other queries were stopped: {failed[0].exception()}")
+        active = [q for q in queries if q.isActive]
+        if not active:
+            return
+        for q in active:
+            try:
+                q.awaitTermination(poll_seconds)
+            except StreamingQueryException:
+                break
 
 
 def ingest_topics(spark: SparkSession, messages: DataFrame, contracts: Iterable[TopicContract],

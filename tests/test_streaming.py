@@ -170,3 +170,22 @@ def test_quarantine_reasons_on_made_up_messages(spark):
     got = {r.offset: r.reason for r in payloads.quarantine(log).collect()}
     assert got == {0: "null_value", 1: "null_value", 2: "unparseable", 3: "unparseable",
                    4: "missing_required", 6: "unknown_topic"}
+
+
+def test_one_failing_query_stops_the_group(spark):
+    run = tempfile.mkdtemp(prefix="group-", dir="/tmp")
+
+    def fail(batch, batch_id):
+        if batch_id >= 1:
+            raise ValueError("made-up failure for the test")
+
+    rate = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+    failing = (rate.writeStream.foreachBatch(fail)
+               .option("checkpointLocation", os.path.join(run, "a")).queryName("failing_a")
+               .trigger(processingTime="200 milliseconds").start())
+    steady = (rate.writeStream.format("noop")
+              .option("checkpointLocation", os.path.join(run, "b")).queryName("steady_b")
+              .trigger(processingTime="200 milliseconds").start())
+    with pytest.raises(RuntimeError):
+        ingest.run_together(spark, [failing, steady])
+    assert not steady.isActive and not failing.isActive
