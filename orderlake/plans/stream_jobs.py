@@ -187,45 +187,52 @@ def watermarked_order_windows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _split_topics(batch: DataFrame) -> dict[str, DataFrame]:
-    """Cleaned orders, lines and customers of one micro-batch (persisted by the caller)."""
-    return {c.topic: clean_messages(batch, c) for c in (ORDERS, ORDER_ITEMS, CUSTOMERS)}
-
-
 def stream_delivery_sla_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery KPI kept current over the live order and customer messages."""
+    """The delivery KPI kept current over the live order and customer messages.
+
+    Orders and customers are joined stream to stream (state kept in the
+    checkpoint), each micro-batch's new pairs are folded into per-state
+    partials, and the gold table is rewritten from the partials.
+    """
     run, name = _run(spark, "stream_delivery_kpi")
-    state = incremental.DeliveryKpiState(spark, os.path.join(run, "state"))
+    partials = stateful.Ledger(spark, os.path.join(run, "state", "partials"),
+                               incremental.SLA_PARTIAL_SCHEMA)
     gold = os.path.join(run, "gold", "kpi_delivery_sla_by_state")
+    pairs = incremental.delivery_pair_stream(
+        clean_messages(message_source(spark, folder), ORDERS),
+        clean_messages(message_source(spark, folder), CUSTOMERS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        topics = _split_topics(batch)
-        state.fold(topics["orders"], topics["customers"], batch_id)
-        sinks.write_parquet(state.kpi(), gold)
-        batch.unpersist()
-
-    stateful.run_batches(message_source(spark, folder), handle,
-                         os.path.join(run, "checkpoints", "kpi"), name)
+        partials.write(incremental.delivery_partials(batch), batch_id)
+        sinks.write_parquet(incremental.delivery_kpi_from_partials(partials.read()), gold)
+
+    stateful.run_batches(pairs, handle, os.path.join(run, "checkpoints", "kpi"), name)
     return spark.read.parquet(gold)
 
 
 def stream_revenue_by_state_category(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue KPI kept current over the live feed, with the product catalog."""
+    """The revenue KPI kept current over the live feed, with the product catalog.
+
+    Lines, orders and customers are joined stream to stream, so a line whose
+    order or customer arrives in a later micro-batch pairs when it arrives; the
+    new pairs are folded into order-grain partials and the gold table is
+    rewritten from them.
+    """
     run, name = _run(spark, "stream_revenue_kpi")
-    state = incremental.RevenueKpiState(spark, os.path.join(run, "state"))
-    products = silver_table(spark, folder, "products")
+    partials = stateful.Ledger(spark, os.path.join(run, "state", "partials"),
+                               incremental.CATEGORY_PARTIAL_SCHEMA)
     gold = os.path.join(run, "gold", "kpi_revenue_by_state_category")
+    pairs = incremental.revenue_pair_stream(
+        clean_messages(message_source(spark, folder), ORDER_ITEMS),
+        clean_messages(message_source(spark, folder), ORDERS),
+        clean_messages(message_source(spark, folder), CUSTOMERS),
+        silver_table(spark, folder, "products"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        topics = _split_topics(batch)
-        state.fold(topics["order_items"], topics["orders"], topics["customers"], batch_id)
-        sinks.write_parquet(state.kpi(products), gold)
-        batch.unpersist()
-
-    stateful.run_batches(message_source(spark, folder), handle,
-                         os.path.join(run, "checkpoints", "kpi"), name)
+        partials.write(incremental.revenue_partials(batch), batch_id)
+        sinks.write_parquet(incremental.revenue_kpi_from_partials(partials.read()), gold)
+
+    stateful.run_batches(pairs, handle, os.path.join(run, "checkpoints", "kpi"), name)
     return spark.read.parquet(gold)
 
 

@@ -1,6 +1,8 @@
 """Incremental maintenance of the revenue and delivery KPIs.
 
-New silver rows are folded in with delta joins: when lines, orders and
+Streams use Structured Streaming's stream-stream joins (see the functions at
+the end of this module).  Batches of new silver rows, which arrive as tables
+rather than as a stream, are folded in with delta joins: when lines, orders and
 customers gain rows (dL, dO, dC), the new line pairs are
 
     dL x (O + dO) x (C + dC)  +  L x [dO x (C + dC) + O x dC]
@@ -195,3 +197,84 @@ class DeliveryKpiState:
             percent_half_up(total - delayed, total).alias("on_time_sla_percentage"))
             .orderBy(F.col("total_delivered_orders").desc(),
                      F.col("customer_state").asc_nulls_last()))
+
+
+# Streamed KPIs: Structured Streaming's stream-stream inner joins keep each side
+# in the checkpointed state store, keyed by the join column, and emit exactly the
+# new pairs of each micro-batch; foreachBatch folds those pairs into partials.
+def delivery_pair_stream(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """New (delivered order, customer) pairs of each micro-batch."""
+    deliveries = delivery_durations(orders.where(F.col("order_status") == F.lit(DELIVERED))) \
+        .select(*DELIVERY_SCHEMA.fieldNames())
+    states = customers.select(F.col("customer_id").alias("_customer_id"), "customer_state")
+    return (deliveries.join(states, deliveries["customer_id"] == states["_customer_id"])
+            .drop("_customer_id"))
+
+
+def delivery_partials(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.sum("actual_delivery_days").cast("long").alias("actual_sum"),
+        F.count("actual_delivery_days").alias("actual_n"),
+        F.sum("estimated_delivery_days").cast("long").alias("estimated_sum"),
+        F.count("estimated_delivery_days").alias("estimated_n"),
+        F.sum("delay_days").cast("long").alias("delay_sum"),
+        F.sum("is_delayed").cast("long").alias("delayed"))
+
+
+def delivery_kpi_from_partials(partials: DataFrame) -> DataFrame:
+    s = partials.groupBy("customer_state").agg(
+        *[F.sum(c).cast("long").alias(c) for c in SLA_PARTIAL_SCHEMA.fieldNames()[1:]])
+    total, delayed = F.col("total"), F.col("delayed")
+    return (s.select(
+        "customer_state", total.alias("total_delivered_orders"),
+        ratio_half_up(F.col("actual_sum"), F.col("actual_n"), 1)
+        .alias("avg_actual_delivery_days"),
+        ratio_half_up(F.col("estimated_sum"), F.col("estimated_n"), 1)
+        .alias("avg_estimated_delivery_days"),
+        ratio_half_up(F.col("delay_sum"), total, 1).alias("avg_delay_days"),
+        delayed.alias("delayed_orders_count"),
+        percent_half_up(delayed, total).alias("delay_rate_percentage"),
+        percent_half_up(total - delayed, total).alias("on_time_sla_percentage"))
+        .orderBy(F.col("total_delivered_orders").desc(),
+                 F.col("customer_state").asc_nulls_last()))
+
+
+CATEGORY_PARTIAL_SCHEMA = StructType(
+    [StructField("customer_state", StringType()), StructField("category", StringType()),
+     StructField("order_id", StringType())] + PARTIAL_SCHEMA.fields[3:])
+
+
+def revenue_pair_stream(lines: DataFrame, orders: DataFrame, customers: DataFrame,
+                        products: DataFrame) -> DataFrame:
+    """New (line, kept order, customer) pairs of each micro-batch, with the
+    category from the static product catalog (left join: unknown products stay)."""
+    kept = (orders.where(F.col("order_status") != F.lit(CANCELED))
+            .select(F.col("order_id").alias("_order_id"), "customer_id"))
+    states = customers.select(F.col("customer_id").alias("_customer_id"), "customer_state")
+    pairs = (lines.select(*LINE_SCHEMA.fieldNames())
+             .join(kept, F.col("order_id") == F.col("_order_id"))
+             .join(states, F.col("customer_id") == F.col("_customer_id")))
+    catalog = products.select("product_id", "product_category_name")
+    return (pairs.join(catalog, "product_id", "left")
+            .select("customer_state", default_category().alias("category"), "order_id",
+                    "price", "freight_value"))
+
+
+def revenue_partials(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("customer_state", "category", "order_id").agg(*partial_aggregates())
+
+
+def revenue_kpi_from_partials(partials: DataFrame) -> DataFrame:
+    per_order = (partials.groupBy("customer_state", "category", "order_id")
+                 .agg(*merge_partials()))
+    per_group = (per_order.groupBy("customer_state", "category")
+                 .agg(*merge_partials(), F.count(F.lit(1)).alias("total_orders")))
+    return (per_group.select(
+        "customer_state", "category", F.col("items").alias("total_items_sold"),
+        "total_orders", finish_sum("price").alias("total_item_revenue"),
+        finish_sum("freight_value").alias("total_freight_value"),
+        finish_sum("gross").alias("total_gross_revenue"))
+        .orderBy(F.col("total_gross_revenue").desc_nulls_last(),
+                 F.col("customer_state").asc_nulls_last(),
+                 F.col("category").asc_nulls_last()))
