@@ -45,6 +45,31 @@ class Ledger:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+class DayLedger:
+    """A ledger partitioned by day, then by micro-batch (``day=<d>/batch_id=<n>``).
+
+    A batch replaces only its own (day, batch) partitions (dynamic partition
+    overwrite), and a reader asks for the days it needs, so Spark prunes every
+    other day's files instead of scanning the whole history.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, day: str = "day"):
+        self.spark, self.root, self.schema, self.day = spark, root, schema, day
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (df.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.day, BATCH).parquet(self.root))
+
+    def read(self, days: list, through: int) -> DataFrame:
+        """Rows of the given days written by batches up to ``through``."""
+        if not days or not storage.exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.parquet(self.root)
+        return (rows.where(F.col(self.day).isin(*days) & (F.col(BATCH) <= F.lit(through)))
+                .select(*self.schema.fieldNames()))
+
+
 class VersionedTable:
     """State replaced as a whole at each micro-batch, one version per batch."""
 

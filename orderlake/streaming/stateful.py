@@ -12,12 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from orderlake.contracts import CANCELED, TopicContract
 from orderlake.operators.cleaning import clean_messages
-from orderlake.streaming.ledger import Ledger, VersionedTable, position_struct
+from orderlake.streaming.ledger import DayLedger, Ledger, VersionedTable, position_struct
 
 POSITION = ("timestamp", "partition", "offset")
 
@@ -114,6 +114,7 @@ HOUR_STATE = StructType([
     StructField("order_id", StringType()),
     StructField("rows", LongType()),
     StructField("canceled", LongType()),
+    StructField("day", DateType()),
 ])
 
 
@@ -121,12 +122,13 @@ def hourly_order_volume(messages: DataFrame, contract: TopicContract, state_root
                         result_root: str, checkpoint: str, name: str) -> VersionedTable:
     """Orders per one-hour event-time window, exact however late orders arrive.
 
-    Each batch appends its per-(window, order) counts to a ledger; the window
-    table is re-derived from the ledger for the windows the batch touched and
-    merged with the previous version, so late rows correct their own window.
+    Each batch appends its per-(window, order) counts to a ledger partitioned by
+    window day; the windows the batch touched are re-derived from their days'
+    partitions only and merged into the previous version of the window table,
+    so late rows correct their own window without a scan of the whole history.
     """
     spark = messages.sparkSession
-    state = Ledger(spark, state_root, HOUR_STATE)
+    state = DayLedger(spark, state_root, HOUR_STATE)
     result_schema = StructType([
         StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
         StructField("order_messages", LongType()), StructField("distinct_orders", LongType()),
@@ -135,12 +137,14 @@ def hourly_order_volume(messages: DataFrame, contract: TopicContract, state_root
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("order_purchase_timestamp").isNotNull())
-        delta = (rows.groupBy(F.date_trunc("hour", "order_purchase_timestamp")
-                              .alias("window_start"), "order_id")
+        window = F.date_trunc("hour", "order_purchase_timestamp")
+        delta = (rows.groupBy(window.alias("window_start"), "order_id")
                  .agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_if(F.col("order_status") == F.lit(CANCELED)).alias("canceled")))
+                      F.count_if(F.col("order_status") == F.lit(CANCELED)).alias("canceled"))
+                 .withColumn("day", F.to_date("window_start")))
         state.write(delta, batch_id)
-        touched = state.read(before=batch_id + 1).join(
+        days = [r["day"] for r in delta.select("day").distinct().collect()]
+        touched = state.read(days, batch_id).join(
             delta.select("window_start").distinct(), "window_start", "left_semi")
         fresh = (touched.groupBy("window_start", "order_id")
                  .agg(F.sum("rows").alias("rows"), F.sum("canceled").alias("canceled"))

@@ -174,3 +174,34 @@ def test_published_orders_rise_in_purchase_time_per_partition(spark, sf001):
     for a, b in zip(rows, rows[1:]):
         if a.partition == b.partition:
             assert a.t <= b.t
+
+
+def test_replay_ranks_made_up_orders_like_brute_force(spark):
+    import datetime
+    import pytest
+    from orderlake.operators.publish import replay_orders_in_event_time
+    # made-up orders for the test: repeated rows, equal times, several hours and days
+    base = datetime.datetime(2017, 3, 1, 23, 59, 30)
+    rows = []
+    for i in range(40):
+        t = base + datetime.timedelta(seconds=(i * 7919) % 200000)
+        rows.append((f"o{i % 13:02d}", f"c{i}", "delivered", t.strftime("%Y-%m-%d %H:%M:%S")))
+    rows += [rows[3], rows[3], ("o99", "c0", None, rows[5][3])]
+    cols = "order_id string, customer_id string, order_status string, order_purchase_timestamp string"
+    df = spark.createDataFrame(rows, cols)
+    got = [(r.position, r.order_id, r.purchase_time, r.gap_seconds, r.replay_offset_seconds)
+           for r in replay_orders_in_event_time(df).orderBy("position").collect()]
+    parsed = [(datetime.datetime.strptime(r[3], "%Y-%m-%d %H:%M:%S"), r[0],
+               tuple("" if v is None else v for v in (r[1], r[2]))) for r in rows]
+    parsed.sort()
+    first = parsed[0][0]
+    want = []
+    for i, (t, oid, _) in enumerate(parsed):
+        gap = None if i == 0 else (t - parsed[i - 1][0]).total_seconds()
+        want.append((i + 1, oid, t, gap, (t - first).total_seconds() / 864000))
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert [g[3] for g in got] == [w[3] for w in want]
+    assert all(abs(g[4] - w[4]) < 1e-12 for g, w in zip(got, want))
+    bad = spark.createDataFrame(rows + [("x", "c", "delivered", "2017-01-29")], cols)
+    with pytest.raises(ValueError):
+        replay_orders_in_event_time(bad)
