@@ -61,3 +61,51 @@ def test_percent_half_up(spark):
     df = spark.createDataFrame([(1, 8), (1, 3)], "a long, b long")
     got = [r[0] for r in df.select(percent_half_up(F.col("a"), F.col("b"))).collect()]
     assert got == [12.5, 33.33]
+
+
+def _python_int(text):
+    import re
+    if text is None:
+        return None
+    t = text.strip(" ")
+    m = re.fullmatch(r"([+-]?)([0-9]*)(\.[0-9]*)?", t)
+    if not m or not (m.group(2) or (m.group(3) and len(m.group(3)) > 1)):
+        return None
+    value = int(m.group(1) + (m.group(2) or "0"))
+    return value if -2 ** 31 <= value < 2 ** 31 else None
+
+
+def _python_double(text):
+    import re
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if t == "NaN":
+        return "NaN"
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    return None
+
+
+def test_lenient_casts_match_their_rules_on_generated_text(spark):
+    from hypothesis import given, settings, strategies as st
+    alphabet = st.sampled_from(list("0123456789 .+-eE,aN") + ["NaN", "1e400"])
+    texts = st.lists(alphabet, min_size=0, max_size=8).map("".join)
+    collected = []
+
+    @settings(max_examples=300, deadline=None, derandomize=True)
+    @given(texts)
+    def gather(text):
+        collected.append(text)
+
+    gather()
+    samples = sorted(set(collected)) + ["2147483647", "2147483648", "-2147483648", " 7.9 "]
+    df = spark.createDataFrame([(t,) for t in samples], "v string")
+    rows = df.select("v", lenient_int("v").alias("i"), lenient_double("v").alias("d")).collect()
+    for r in rows:
+        assert r.i == _python_int(r.v), r.v
+        want = _python_double(r.v)
+        if want == "NaN":
+            assert r.d != r.d, r.v
+        else:
+            assert r.d == want, r.v
