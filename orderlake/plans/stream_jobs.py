@@ -19,20 +19,23 @@ from orderlake.operators import payloads
 from orderlake.operators.cleaning import clean_messages
 from orderlake.plans.silver import silver_table
 from orderlake.session import new_run_dir, use_utc
-from orderlake.sources import sinks
-from orderlake.sources.tables import MESSAGE_LOG, read_messages
+from orderlake.sources import sinks, storage
+from orderlake.sources.tables import MESSAGE_LOG, read_messages, table_path
 from orderlake.streaming import incremental, ingest, stateful
 
 
 def message_source(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The folder's message log as a stream of envelopes."""
+    """The folder's message log as a stream of envelopes.
+
+    The log is either one Parquet file (streamed through its folder with a
+    file-name filter, since a file stream reads folders) or a folder of them.
+    """
     use_utc(spark)
-    single = os.path.join(folder, f"{MESSAGE_LOG}.parquet")
-    if os.path.isfile(single):
-        return ingest.message_stream(spark, folder, glob=f"{MESSAGE_LOG}.parquet", **options)
-    if os.path.isdir(single):
-        return ingest.message_stream(spark, single, **options)
-    return ingest.message_stream(spark, os.path.join(folder, MESSAGE_LOG), **options)
+    path = table_path(folder, MESSAGE_LOG)
+    if storage.is_file(spark, path):
+        parent, name = path.rsplit("/", 1)
+        return ingest.message_stream(spark, parent, glob=name, **options)
+    return ingest.message_stream(spark, path, **options)
 
 
 def _ingest(spark: SparkSession, folder: str, topics: tuple[str, ...], name: str):

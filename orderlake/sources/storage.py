@@ -43,3 +43,8 @@ def total_bytes(spark: SparkSession, path: str) -> int:
         if not name.startswith(("_", ".")):
             total += int(status.getLen())
     return total
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

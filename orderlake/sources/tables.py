@@ -19,7 +19,8 @@ MESSAGE_LOG = "topic_messages"
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of one table inside a table folder (``<folder>/<name>.parquet``)."""
+    """Path of one table inside a table folder: ``<folder>/<name>.parquet`` (a file
+    or a folder), else ``<folder>/<name>``."""
     direct = os.path.join(folder, f"{name}.parquet")
     if "://" in folder or os.path.exists(direct):
         return direct
