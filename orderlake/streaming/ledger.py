@@ -96,6 +96,51 @@ class VersionedTable:
             os.path.join(self.root, f"{VERSION}={batch_id}"))
 
 
+class BucketedTable:
+    """A keyed table stored in hash buckets of its key (``bucket=<b>``).
+
+    A merge rewrites only the buckets that hold the keys it changes: the merged
+    buckets are staged under ``_staging/batch_id=<n>`` and then swapped in with a
+    dynamic partition overwrite.  Merges that keep the latest row per key are
+    idempotent, so a batch replayed after a failure gives the same table.
+    """
+
+    BUCKET = "bucket"
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
+                 buckets: int = 256):
+        self.spark, self.root, self.schema, self.key, self.buckets = (
+            spark, root, schema, key, buckets)
+        self.table = os.path.join(root, "table")
+
+    def bucket_of(self, column: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return storage.exists(self.spark, self.table)
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.parquet(self.table)
+        if buckets is not None:
+            rows = rows.where(F.col(self.BUCKET).isin(*buckets))
+        return rows.select(*self.schema.fieldNames())
+
+    def replace_buckets(self, rows: DataFrame, buckets: list[int], batch_id: int) -> None:
+        """Make ``rows`` the whole content of ``buckets``."""
+        staged = os.path.join(self.root, "_staging", f"{BATCH}={batch_id}")
+        (rows.select(*self.schema.fieldNames()).withColumn(self.BUCKET, self.bucket_of(self.key))
+         .write.mode("overwrite").parquet(staged))
+        swap = self.spark.read.parquet(staged)
+        present = {r[0] for r in swap.select(self.BUCKET).distinct().collect()}
+        emptied = [b for b in buckets if b not in present]
+        if emptied and self.exists():
+            raise RuntimeError(f"merge would empty buckets {emptied[:5]}")
+        (swap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.BUCKET).parquet(self.table))
+
+
 def message_position() -> list[F.Column]:
     """Message order: broker timestamp, then partition, then offset."""
     return [F.col("timestamp"), F.col("partition"), F.col("offset")]

@@ -17,7 +17,8 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, Struc
 
 from orderlake.contracts import CANCELED, TopicContract
 from orderlake.operators.cleaning import clean_messages
-from orderlake.streaming.ledger import DayLedger, Ledger, VersionedTable, position_struct
+from orderlake.streaming.ledger import (BucketedTable, DayLedger, Ledger, VersionedTable,
+                                       position_struct)
 
 POSITION = ("timestamp", "partition", "offset")
 
@@ -79,31 +80,37 @@ def deduplicate_stream(messages: DataFrame, contract: TopicContract, key: str,
 
 
 def upsert_stream(messages: DataFrame, contract: TopicContract, key: str, table_root: str,
-                  checkpoint: str, name: str, base: DataFrame | None = None) -> VersionedTable:
+                  checkpoint: str, name: str, base: DataFrame | None = None,
+                  buckets: int = 256) -> BucketedTable:
     """Merge a topic into a table keyed by ``key``: the latest message wins.
 
     Rows carry their message position, so a message replayed or arriving in a
     later batch never replaces a newer one.  ``base`` rows (no position) lose
-    to any message for their key and are kept unchanged otherwise.
+    to any message for their key and are kept unchanged otherwise.  The table
+    is bucketed by key and each micro-batch rewrites only the buckets its keys
+    fall in.
     """
     spark = messages.sparkSession
     columns = list(contract.columns)
     schema = positioned_schema(spark, contract)
     table_schema = StructType([schema[c] for c in columns + list(POSITION)])
-    initial = None
-    if base is not None:
+    table = BucketedTable(spark, table_root, table_schema, key, buckets)
+    if base is not None and not table.exists():
         initial = base.select(*columns, *[F.lit(None).cast(table_schema[c].dataType).alias(c)
                                           for c in POSITION])
-    table = VersionedTable(spark, table_root, table_schema, initial)
+        table.replace_buckets(initial, list(range(buckets)), -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = last_per_key(batch, key, columns)
-        previous = table.read(before=batch_id)
+        touched = sorted(r[0] for r in latest.select(table.bucket_of(key)).distinct().collect())
+        if not touched:
+            return
+        previous = table.read(touched)
         untouched = previous.join(latest.select(key), key, "left_anti")
         contested = previous.join(latest.select(key), key, "left_semi").where(
             F.col("offset").isNotNull())
         merged = last_per_key(contested.unionByName(latest), key, columns)
-        table.write(untouched.unionByName(merged), batch_id)
+        table.replace_buckets(untouched.unionByName(merged), touched, batch_id)
 
     run_batches(positioned_rows(messages, contract), handle, checkpoint, name)
     return table
