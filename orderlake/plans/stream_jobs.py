@@ -31,7 +31,7 @@ def message_source(spark: SparkSession, folder: str, **options) -> DataFrame:
     file-name filter, since a file stream reads folders) or a folder of them.
     """
     use_utc(spark)
-    path = table_path(folder, MESSAGE_LOG)
+    path = table_path(spark, folder, MESSAGE_LOG)
     if storage.is_file(spark, path):
         parent, name = path.rsplit("/", 1)
         return ingest.message_stream(spark, parent, glob=name, **options)

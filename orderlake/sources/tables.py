@@ -7,30 +7,30 @@ A table folder holds one Parquet dataset per raw table, named after the table
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import use_utc
+from orderlake.sources import storage
 
 RAW_TABLES = ("shop_orders", "order_items", "order_payments", "customers",
               "products", "sellers")
 MESSAGE_LOG = "topic_messages"
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path of one table inside a table folder: ``<folder>/<name>.parquet`` (a file
-    or a folder), else ``<folder>/<name>``."""
-    direct = os.path.join(folder, f"{name}.parquet")
-    if "://" in folder or os.path.exists(direct):
+    or a folder), else ``<folder>/<name>``; checked on the folder's file system."""
+    base = folder.rstrip("/")
+    direct = f"{base}/{name}.parquet"
+    if storage.exists(spark, direct):
         return direct
-    return os.path.join(folder, name)
+    return f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table; the session is pinned to UTC first."""
     use_utc(spark)
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
