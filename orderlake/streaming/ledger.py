@@ -46,11 +46,12 @@ class Ledger:
 
 
 class DayLedger:
-    """A ledger partitioned by day, then by micro-batch (``day=<d>/batch_id=<n>``).
+    """A ledger partitioned by a date column, then by micro-batch
+    (``<day>=<d>/batch_id=<n>``).
 
-    A batch replaces only its own (day, batch) partitions (dynamic partition
-    overwrite), and a reader asks for the days it needs, so Spark prunes every
-    other day's files instead of scanning the whole history.
+    A batch replaces only its own (date, batch) partitions (dynamic partition
+    overwrite), and a reader asks for the dates it needs, so Spark prunes every
+    other date's files instead of scanning the whole history.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, day: str = "day"):
@@ -108,7 +109,7 @@ class BucketedTable:
     BUCKET = "bucket"
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
-                 buckets: int = 256):
+                 buckets: int = 64):
         self.spark, self.root, self.schema, self.key, self.buckets = (
             spark, root, schema, key, buckets)
         self.table = os.path.join(root, "table")

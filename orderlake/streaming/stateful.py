@@ -81,7 +81,7 @@ def deduplicate_stream(messages: DataFrame, contract: TopicContract, key: str,
 
 def upsert_stream(messages: DataFrame, contract: TopicContract, key: str, table_root: str,
                   checkpoint: str, name: str, base: DataFrame | None = None,
-                  buckets: int = 256) -> BucketedTable:
+                  buckets: int = 64) -> BucketedTable:
     """Merge a topic into a table keyed by ``key``: the latest message wins.
 
     Rows carry their message position, so a message replayed or arriving in a
@@ -121,7 +121,7 @@ HOUR_STATE = StructType([
     StructField("order_id", StringType()),
     StructField("rows", LongType()),
     StructField("canceled", LongType()),
-    StructField("day", DateType()),
+    StructField("month", DateType()),
 ])
 
 
@@ -130,12 +130,13 @@ def hourly_order_volume(messages: DataFrame, contract: TopicContract, state_root
     """Orders per one-hour event-time window, exact however late orders arrive.
 
     Each batch appends its per-(window, order) counts to a ledger partitioned by
-    window day; the windows the batch touched are re-derived from their days'
-    partitions only and merged into the previous version of the window table,
-    so late rows correct their own window without a scan of the whole history.
+    window month; the windows the batch touched are re-derived from their
+    months' partitions only and merged into the previous version of the window
+    table, so late rows correct their own window without a scan of the whole
+    history.
     """
     spark = messages.sparkSession
-    state = DayLedger(spark, state_root, HOUR_STATE)
+    state = DayLedger(spark, state_root, HOUR_STATE, day="month")
     result_schema = StructType([
         StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
         StructField("order_messages", LongType()), StructField("distinct_orders", LongType()),
@@ -148,10 +149,10 @@ def hourly_order_volume(messages: DataFrame, contract: TopicContract, state_root
         delta = (rows.groupBy(window.alias("window_start"), "order_id")
                  .agg(F.count(F.lit(1)).alias("rows"),
                       F.count_if(F.col("order_status") == F.lit(CANCELED)).alias("canceled"))
-                 .withColumn("day", F.to_date("window_start")))
+                 .withColumn("month", F.to_date(F.date_trunc("month", "window_start"))))
         state.write(delta, batch_id)
-        days = [r["day"] for r in delta.select("day").distinct().collect()]
-        touched = state.read(days, batch_id).join(
+        months = [r["month"] for r in delta.select("month").distinct().collect()]
+        touched = state.read(months, batch_id).join(
             delta.select("window_start").distinct(), "window_start", "left_semi")
         fresh = (touched.groupBy("window_start", "order_id")
                  .agg(F.sum("rows").alias("rows"), F.sum("canceled").alias("canceled"))
