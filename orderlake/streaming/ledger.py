@@ -142,11 +142,6 @@ class BucketedTable:
          .partitionBy(self.BUCKET).parquet(self.table))
 
 
-def message_position() -> list[F.Column]:
-    """Message order: broker timestamp, then partition, then offset."""
-    return [F.col("timestamp"), F.col("partition"), F.col("offset")]
-
-
 def position_struct() -> F.Column:
     return F.struct(F.col("timestamp").alias("t"), F.col("partition").alias("p"),
                     F.col("offset").alias("o"))

@@ -189,3 +189,25 @@ def test_one_failing_query_stops_the_group(spark):
     with pytest.raises(RuntimeError):
         ingest.run_together(spark, [failing, steady])
     assert not steady.isActive and not failing.isActive
+
+
+def test_incremental_states_equal_full_kpis(spark, sf01):
+    from orderlake.streaming.incremental import DeliveryKpiState, RevenueKpiState
+    silver = {t: getattr(jobs, f"clean_{t}")(spark, sf01)
+              for t in ("orders", "order_items", "customers", "products")}
+    root = tempfile.mkdtemp(prefix="increments-", dir="/tmp")
+    revenue = RevenueKpiState(spark, os.path.join(root, "revenue"))
+    delivery = DeliveryKpiState(spark, os.path.join(root, "delivery"))
+    # three increments split by a hash of each row's own id, so a line, its order
+    # and its customer often arrive in different increments
+    for i in range(3):
+        def part(df, key):
+            return df.where(F.pmod(F.xxhash64(key), F.lit(3)) == i)
+        revenue.fold(part(silver["order_items"], "product_id"), part(silver["orders"], "order_id"),
+                     part(silver["customers"], "customer_id"), i)
+        delivery.fold(part(silver["orders"], "order_id"), part(silver["customers"], "customer_id"), i)
+    _same(revenue.kpi(silver["products"]), kpis.kpi_revenue_by_state_category(
+        {"order_items": silver["order_items"], "orders": silver["orders"],
+         "customers": silver["customers"], "products": silver["products"]}))
+    _same(delivery.kpi(), kpis.kpi_delivery_sla_by_state(
+        {"orders": silver["orders"], "customers": silver["customers"]}))
