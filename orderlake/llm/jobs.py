@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.llm import decontaminate, exact_dedup, packing, url_filter
+from orderlake.llm import decontaminate, exact_dedup, packing, quality, toxicity, url_filter
 from orderlake.sources.tables import read_table
 
 URL_RULES = [
@@ -45,3 +45,26 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return hits.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _remainder(id_col: str, divisor: int):
+    """Deals documents into folds that depend on nothing but their id."""
+    return F.crc32(F.col(id_col).cast("string")) % divisor
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good text; a quarter of the labels is held out."""
+    labels = read_table(spark, folder, "labels").where(_remainder("doc_id", 4) != 2)
+    scores = quality.quality_scores(read_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic; a fifth of the labels is held out."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(_remainder("doc_id", 5) != 0)
+    scores = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, labels))
+    return scores.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         F.col("toxic").alias("toxic_for_its_language"))
