@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.llm import decontaminate, exact_dedup, packing, quality, toxicity, url_filter
+from orderlake.llm import decontaminate, exact_dedup, near_dedup, packing, passage_dedup, quality, toxicity, url_filter
 from orderlake.sources.tables import read_table
 
 URL_RULES = [
@@ -68,3 +68,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"),
                          F.col("toxic").alias("toxic_for_its_language"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near-duplicates."""
+    return near_dedup.near_copies(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document keeps once repeated passages of 20 words are gone."""
+    kept = passage_dedup.without_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
