@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.llm import decontaminate, exact_dedup, near_dedup, packing, passage_dedup, quality, toxicity, url_filter
+from orderlake.llm import decontaminate, exact_dedup, near_dedup, packing, passage_dedup, pseudonyms, quality, toxicity, url_filter
 from orderlake.sources.tables import read_table
 
 URL_RULES = [
@@ -79,3 +79,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document keeps once repeated passages of 20 words are gone."""
     kept = passage_dedup.without_repeated_passages(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal data.
+
+    The key is the session's ``spark.orderlake.pseudonymKey``; set a secret one to keep
+    pseudonyms from being traced back.
+    """
+    key = spark.conf.get("spark.orderlake.pseudonymKey", "orderlake")
+    return pseudonyms.pseudonymised(read_table(spark, folder, "documents"), key)
