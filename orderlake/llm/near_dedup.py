@@ -4,7 +4,7 @@ A document's five-word shingles are labelled with their occurrence, so a repeate
 counts as often as it stands there.  Each sketch samples the three shingles with the least
 hashes and keeps them in text order: documents agree on it when they share the shingles and
 their order.  Documents that agree on a sketch meet in a bucket; each is aligned with the
-bucket's pivot, and linked where the alignment keeps 0.8 of all shingles.
+bucket's pivots, and linked where the alignment keeps 0.8 of all shingles.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ SHINGLE_WORDS = 5
 SKETCHES, SAMPLED = 16, 3
 # Documents alike at 0.8 agree on 8 of 16 sketches on average, and on fewer than 2 once in 4,000 times.
 LEAST_AGREEING = 2
+PIVOTS = 4
+# Rounds end with the first that adds no more than this share of all links.
+SETTLED = 0.005
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -131,9 +134,10 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     """Classes of near-duplicate documents: doc_id, class_id (the class's smallest id).
 
     Documents with the same words in the same order share a class from the start; one of
-    them stands for all.  Then rounds of pivots link different texts.  A bucket's pivot is
-    first its smallest id, then another document in every round; buckets whose documents are
-    all in one class are done.  Rounds end when one finds no new link.
+    them stands for all.  Then rounds link different texts.  A bucket's pivots are its
+    smallest id and some documents that change with every round; a document is aligned with
+    those that are not yet in its class.  Rounds end when one adds at most ``SETTLED`` of all
+    links, which below 200 links means none.
 
     Texts of fewer than five words are alike only when their words are equal, and texts
     without words (null, empty) are one class.  One row per input row; rows with a null id
@@ -149,13 +153,17 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     buckets = written(rows.join(shared, "key"), "buckets")
 
     links = tested = labels = coded = None
-    turn = 0
+    turn = known = 0
     while True:
         classed = (buckets.withColumn("class_id", F.col("doc_id")) if labels is None else
                    buckets.join(labels, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")))
-        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "key", F.lit(turn))
-        pivots = classed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "class_id")).alias("pivot"))
-        pairs = (classed.join(pivots, "key").where("class_id <> pivot.class_id")
+        orders = [F.col("doc_id")] + [F.xxhash64("doc_id", F.lit(turn * PIVOTS + i)) for i in range(1, PIVOTS)]
+        least = [F.min(F.struct(order.alias("order"), "doc_id", "class_id")) for order in orders]
+        pivots = classed.groupBy("key").agg(*[F.struct(one["doc_id"].alias("doc_id"), one["class_id"].alias("class_id"))
+                                              .alias(f"pivot_{i}") for i, one in enumerate(least)])
+        pivots = pivots.select("key", F.array_distinct(F.array(*[f"pivot_{i}" for i in range(PIVOTS)])).alias("pivots"))
+        pairs = (classed.join(pivots, "key").select("doc_id", "class_id", F.explode("pivots").alias("pivot"))
+                 .where("class_id <> pivot.class_id")
                  .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b"))
                  .distinct())
         if tested is not None:
@@ -169,12 +177,15 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
             wanted = buckets.select("doc_id").distinct()
             coded = written(_coded(texts.join(wanted, "doc_id", "left_semi")), "shingle-codes")
         found = written(_verified(pairs, coded, similarity), "links")
-        if found.isEmpty():
+        new = found.count()
+        if not new:
             break
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links).withColumnRenamed("node", "doc_id")
-        turn += 1
+        turn, known = turn + 1, known + new
+        if new <= SETTLED * known:
+            break
     members = sketched.join(stands, "words").select(sketched["doc_id"], "first_id")
     if labels is None:
         return members.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("first_id")).alias("class_id"))
