@@ -28,7 +28,7 @@ def _hung_on_least(pairs: DataFrame, keep) -> DataFrame:
     least = pairs.groupBy("u").agg(F.min("v").alias("m"))
     least = least.withColumn("m", F.least("u", "m"))
     hung = pairs.join(least, "u").where(keep).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return hung.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b"))).where("a <> b").distinct()
+    return hung.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b"))).where("a <> b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .unionByName(current.select(F.col("b").alias("u"), F.col("a").alias("v"))))
         large = _hung_on_least(both, F.col("v") > F.col("u"))
         down = large.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        current = _stored(_hung_on_least(down, F.lit(True)), "stars")
+        current = _stored(_hung_on_least(down, F.lit(True)).distinct(), "stars")
     nodes = whole.select(F.col("a").alias("node")).union(whole.select("b")).distinct()
     return (nodes.join(current, nodes["node"] == current["a"], "left")
             .select("node", F.coalesce("b", "node").alias("component")))
