@@ -78,6 +78,13 @@ def _rows(part: int | None, owners: np.ndarray, places: np.ndarray, paths: np.nd
             _bytewise(places), paths.tobytes())
 
 
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the place of every suffix in such rows."""
+    ids = [np.repeat(np.frombuffer(i, np.int64), _from_bytewise(n)) for i, n in zip(rows["ids"], rows["sizes"])]
+    places = [_from_bytewise(p) for p in rows["places"]]
+    return np.concatenate([np.zeros(0, np.int64), *ids]), np.concatenate([np.zeros(0, np.uint32), *places])
+
+
 def _later_copies(paths: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Marks every suffix whose path an earlier one has; earlier by id, then by place."""
     order = np.argsort(paths, kind="stable")
@@ -97,8 +104,12 @@ def _later_copies(paths: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.
     return later
 
 
-def repeated_windows(docs: DataFrame, window: int, part_size: int) -> DataFrame:
-    """Starts of later copies of windows: doc_id, places (32-bit, bytewise); several rows a document."""
+def repeated_windows(docs: DataFrame, window: int, part_size: int) -> tuple[DataFrame, int]:
+    """Starts of later copies of windows, for documents dealt by id into groups.
+
+    Each row has a group and, for several of its documents, ids, sizes and places.  Also
+    returns the number of groups, of about ``part_size`` words each.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(_FIRST_WORDS, np.int64)
         for batch in batches:
@@ -110,6 +121,7 @@ def repeated_windows(docs: DataFrame, window: int, part_size: int) -> DataFrame:
     for row in docs.mapInPandas(count, "first long, n long").groupBy("first").agg(F.sum("n").alias("n")).collect():
         counts[row["first"]] = row["n"]
     parts = PrefixParts(counts, part_size)
+    groups = int(counts.sum()) // part_size | 1
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -130,23 +142,23 @@ def repeated_windows(docs: DataFrame, window: int, part_size: int) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["part", "ids", "sizes", "places", "paths"]).astype({"part": "Int64"})
 
     def repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = np.concatenate([np.repeat(np.frombuffer(i, np.int64), _from_bytewise(n)) for i, n in zip(rows["ids"], rows["sizes"])])
-        places = np.concatenate([_from_bytewise(p) for p in rows["places"]])
+        ids, places = _unpacked(rows)
         if rows["part"].notna().all():
             later = _later_copies(np.concatenate([np.frombuffer(p, np.uint64) for p in rows["paths"]]), ids, places)
             ids, places = ids[later], places[later]
-        order = np.argsort(ids, kind="stable")
-        ids, places = ids[order], places[order]
-        cuts = np.flatnonzero(np.diff(ids)) + 1
-        return pd.DataFrame({"doc_id": ids[np.concatenate(([0], cuts))] if len(ids) else ids,
-                             "places": [_bytewise(p) for p in np.split(places, cuts)] if len(ids) else []})
+        group = ids % groups
+        order = np.lexsort((places, ids, group))
+        cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
+        return pd.DataFrame([(int(group[mine[0]]), *_rows(None, ids[mine], places[mine], ids[:0])[1:4])
+                             for mine in (np.split(order, cuts[1:]) if len(order) else [])],
+                            columns=["group", "ids", "sizes", "places"])
 
-    dealt = written(docs.mapInPandas(deal, "part long, ids binary, sizes binary, places binary, paths binary")
-                    .withColumn("lot", F.coalesce("part", -1 - F.monotonically_increasing_id())), "suffixes")
-    return dealt.groupBy("lot").applyInPandas(lambda rows: repeats(rows), "doc_id long, places binary")
+    dealt = (docs.mapInPandas(deal, "part long, ids binary, sizes binary, places binary, paths binary")
+             .withColumn("lot", F.coalesce("part", -1 - F.monotonically_increasing_id())))
+    return dealt.groupBy("lot").applyInPandas(repeats, "group long, ids binary, sizes binary, places binary"), groups
 
 
-def without_repeated_passages(docs: DataFrame, window: int = 20, part_size: int = 3_000_000,
+def without_repeated_passages(docs: DataFrame, window: int = 20, part_size: int = 1_500_000,
                               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Removes every word inside a window of ``window`` words that also starts earlier.
 
@@ -158,26 +170,28 @@ def without_repeated_passages(docs: DataFrame, window: int = 20, part_size: int
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc_id"),
                         F.encode(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "UTF-8").alias("text"))
-    places = (written(repeated_windows(texts, window, part_size), "repeated-windows")
-              .groupBy("doc_id").agg(F.collect_list("places").alias("places")))
+    repeated, groups = repeated_windows(texts, window, part_size)
+    repeated = written(repeated, "repeated-windows")
 
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["places"]):
-                words = text.split()
-                n = len(words)
-                if found is not None and len(found):
-                    steps = np.zeros(n + 1, np.int64)
-                    starts = np.concatenate([_from_bytewise(p) for p in found])
-                    starts = starts[starts < n]
-                    np.add.at(steps, starts, 1)
-                    np.add.at(steps, np.minimum(starts + window, n), -1)
-                    stays = np.cumsum(steps[:-1]) == 0
-                    words = [w for w, s in zip(words, stays.tolist()) if s]
-                rows.append((doc_id, n, n - len(words), b" ".join(words).decode("utf-8", "replace")))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
-
-    return (texts.join(places, "doc_id", "left").select("doc_id", "text", "places")
-            .mapInPandas(remove, "doc_id long, n_words long, n_removed long, text string")
+    def remove(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        ids, places = _unpacked(found)
+        order = np.argsort(ids, kind="stable")
+        ids, places = ids[order], places[order]
+        rows = []
+        for doc_id, text in zip(texts["doc_id"], texts["text"]):
+            words = text.split()
+            n = len(words)
+            starts = places[np.searchsorted(ids, doc_id, "left"):np.searchsorted(ids, doc_id, "right")]
+            starts = starts[starts < n].astype(np.int64)
+            if len(starts):
+                steps = np.zeros(n + 1, np.int64)
+                np.add.at(steps, starts, 1)
+                np.add.at(steps, np.minimum(starts + window, n), -1)
+                words = [w for w, gone in zip(words, np.cumsum(steps[:-1]).tolist()) if not gone]
+            rows.append((doc_id, n, n - len(words), b" ".join(words).decode("utf-8", "replace")))
+        return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
+
+    grouped = texts.withColumn("group", F.pmod("doc_id", F.lit(groups))).groupBy("group")
+    return (grouped.cogroup(repeated.groupBy("group"))
+            .applyInPandas(remove, "doc_id long, n_words long, n_removed long, text string")
             .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID))))

@@ -56,7 +56,7 @@ class HashedWords:
         return mixed((self._sums[end] - self._sums[self.begin]) * self._inverse[self.begin])
 
 
-def slices(texts: list[bytes], most_bytes: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[bytes], most_bytes: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``most_bytes`` at most, or with one longer text."""
     begin = size = 0
     for at, text in enumerate(texts):
