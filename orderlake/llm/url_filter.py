@@ -1,6 +1,6 @@
 """URL rules as a bit-parallel wildcard automaton.
 
-A rule is a glob over ``.host/path``.  All globs are laid side by side in one bit string
+A rule is a glob over a dot, the host, a zero byte and the path.  All globs are laid side by side in one bit string
 of several 64-bit words, one bit per position of a glob.  A URL advances all of them with
 a shift, an AND and an OR per character (Shift-And), and numpy does so for all URLs of an
 Arrow batch at once.
@@ -39,32 +39,35 @@ class GlobSet:
     def __init__(self, rules: list[UrlRule]):
         # Longest first, so the first accepting glob is the winner.
         self.rules = sorted(rules, key=lambda r: (-len(r.text), r.text, r.verdict))
-        chars: list[bytes | None] = []     # what moves into a position; None: any byte
-        stays, starts, self.accepts = [], [], []
+        chars: list[bytes | None] = []     # what moves into a position; None: any but zero
+        stays: list[str | None] = []       # whether a position holds through the host, through anything or not
+        starts, self.accepts = [], []
         for rule in self.rules:
             starts.append(len(chars))
             chars.append(b"")              # the glob's start, which no character enters
-            stays.append(True)             # subdomains may precede the host
-            for byte in f".{rule.host}{rule.path}".encode():
+            stays.append("host")           # subdomains may precede the host
+            run = "host"
+            for byte in f".{rule.host}\0{rule.path}".encode():
                 if byte == ord("*"):
-                    stays[-1] = True
+                    stays[-1] = run
                 else:
                     chars.append(None if byte == ord("?") else bytes([byte]))
-                    stays.append(False)
-            stays[-1] = True               # anything may follow the path's start
+                    stays.append(None)
+                    run = "all" if byte == 0 else run
+            stays[-1] = "all"              # anything may follow the path's start
             self.accepts.append(len(chars) - 1)
         self.words = max(1, -(-len(chars) // 64))
         self.enter = np.zeros((256, self.words), np.uint64)
-        self.stay = np.zeros(self.words, np.uint64)
+        self.stay = np.zeros((256, self.words), np.uint64)
         self.begin = np.zeros(self.words, np.uint64)
         for i, char in enumerate(chars):
             word, bit = i // 64, np.uint64(1) << np.uint64(i % 64)
             if char is None:
-                self.enter[:, word] |= bit
+                self.enter[1:, word] |= bit
             elif char:
                 self.enter[char[0], word] |= bit
             if stays[i]:
-                self.stay[word] |= bit
+                self.stay[1 if stays[i] == "host" else 0:, word] |= bit
             if i in starts:
                 self.begin[word] |= bit
 
@@ -81,7 +84,8 @@ class GlobSet:
             old = state[:alive]
             moved = old << np.uint64(1)
             moved[:, 1:] |= old[:, :-1] >> np.uint64(63)
-            state[:alive] = (moved & self.enter[data[begins[:alive] + at]]) | (old & self.stay)
+            byte = data[begins[:alive] + at]
+            state[:alive] = (moved & self.enter[byte]) | (old & self.stay[byte])
         won = np.full(len(urls), -1, np.int64)
         for i, bit in reversed(list(enumerate(self.accepts))):
             hit = (state[:, bit // 64] >> np.uint64(bit % 64)) & np.uint64(1)
@@ -105,7 +109,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = ALLOW,
         names = np.array([r.text for r in globs.rules] + [None], dtype=object)
         verdicts = np.array([r.verdict for r in globs.rules] + [default], dtype=object)
         for batch in batches:
-            won = globs.winners([f".{h}{p}".encode() for h, p in zip(batch["host"], batch["path"])])
+            won = globs.winners([f".{h}\0{p}".encode() for h, p in zip(batch["host"], batch["path"])])
             yield batch.assign(rule=names[won], verdict=verdicts[won])
 
     url = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
