@@ -20,7 +20,7 @@ URL_RULES = [
 
 def tokenizer_file() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

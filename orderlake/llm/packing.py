@@ -10,7 +10,6 @@ every piece in the place that its rank has won.
 
 from __future__ import annotations
 
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -22,42 +21,21 @@ from pyspark.sql import DataFrame, Window, functions as F
 from orderlake.llm.working import written
 
 END_OF_TEXT = 2
-# White space around a single space: only there can a token reach across that space.
-_CACHED_UNITS = 400_000
+# How the byte-level vocabulary splits texts before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class ChunkedTokenizer(dict):
-    """Token ids of texts, as little-endian 32-bit bytes, remembered per word.
+def byte_level_tokenizer(path: str):
+    """The tokenizer of a file of ranks: a line for each token, in base 64, and its id.
 
-    The byte-level vocabulary splits a text before every space that touches a visible
-    character, so words with their leading space can be encoded apart and reused.
+    It has no special tokens: their names in a text are plain text.
     """
+    import base64
 
-    def __init__(self, path: str):
-        super().__init__()
-        import re
-
-        from tokenizers import Tokenizer
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True   # their names in a text are plain text
-        self.inseparable = re.compile(r"\s \s|\x00").search
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, text: str) -> bytes:
-        if self.inseparable(text):
-            return self.encode([text])[0]
-        units = text.replace(" ", "\0 ").split("\0")
-        if missing := list(set(units).difference(self)):
-            if len(self) > _CACHED_UNITS:
-                self.clear()
-                missing = list(set(units))
-            self.update(zip(missing, self.encode(missing)))
-        return b"".join(map(self.__getitem__, units))
+    import tiktoken
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int,
@@ -69,13 +47,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int,
     task's pieces of that length.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of, task = ChunkedTokenizer(tokenizer_path), TaskContext.get().partitionId()
+        tokenizer, task = byte_level_tokenizer(tokenizer_path), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         end_mark = END_OF_TEXT.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = ids_of(text) + end_mark
+                ids = tokenizer.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes() + end_mark
                 n = len(ids) // 4
                 begin, end = 0, (n - 1) % capacity + 1
                 for piece in range(-(-n // capacity)):
