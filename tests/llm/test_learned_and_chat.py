@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import chat_format, quality, toxicity
 
 
-def made_up_corpus(spark, n=900):
+def made_up_corpus(spark, n=3000):
     """Half plain, half shouted texts; a tenth holds an invented insult with varying endings."""
     rng, rows, labels = random.Random(1), [], []
     for i in range(n):
