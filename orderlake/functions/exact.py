@@ -5,7 +5,7 @@ summation order.  Values are summed as decimals (every input double converts to
 the decimal of its shortest text, so '12.50' sums as 12.50 exactly) and a mean or
 ratio is rounded half up by integer division on the exact fraction.  A NaN or
 infinite input makes the result follow IEEE double arithmetic instead, so NaN
-propagates as it would in a plain double sum.
+propagates as it would in a plain double sum; so does a value of 1e20 or more.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ def _col(c: Column | str) -> Column:
 
 
 def special(c: Column | str) -> Column:
-    """True for NaN or +-Infinity (values a decimal cannot hold)."""
+    """True for values a decimal cannot hold: NaN, +-Infinity and 1e20 or more."""
     x = _col(c)
-    return F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
+    return F.isnan(x) | (F.abs(x) >= F.lit(1e20))
 
 
 def as_decimal(c: Column | str) -> Column:
-    """Exact decimal of a finite double; NULL for NULL, NaN or infinity."""
+    """Exact decimal of a double; NULL for NULL and for special values."""
     x = _col(c)
     return F.when(~special(x), x.try_cast(VALUE_DECIMAL))
 
@@ -58,6 +58,11 @@ def sum_half_up(c: Column | str, places: int) -> Column:
             .otherwise(round_half_up(exact_sum(x), places)))
 
 
+def _quotient(num: Column, den: Column) -> Column:
+    """Integer quotient of two integer decimals of at most 38 digits, as a decimal."""
+    return ((num - num % den) / den).cast("decimal(38,0)")
+
+
 def ratio_half_up(numerator: Column, denominator: Column, places: int,
                   scale: int = 0) -> Column:
     """Half-up rounding of the exact fraction numerator / denominator.
@@ -70,7 +75,7 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int,
     unscaled = (numerator * F.lit(10 ** scale)).cast("decimal(38,0)")
     den = F.when(denominator > 0, denominator).cast("decimal(38,0)") * F.lit(10 ** scale)
     num = F.abs(unscaled) * F.lit(2 * 10 ** places) + den
-    quotient = F.call_function("div", num, den * F.lit(2))
+    quotient = _quotient(num, den * F.lit(2))
     signed = F.when(unscaled < 0, -quotient).otherwise(quotient)
     return signed.cast("double") / F.lit(float(10 ** places))
 
@@ -139,7 +144,7 @@ def decimal_ratio_half_up(numerator: Column, denominator: Column, places: int,
     a = unscaled(numerator) * F.lit(factor)
     b = unscaled(denominator)
     b_abs = F.when(b != 0, F.abs(b))
-    q = F.call_function("div", F.abs(a) * F.lit(2 * 10 ** places) + b_abs, b_abs * F.lit(2))
+    q = _quotient(F.abs(a) * F.lit(2 * 10 ** places) + b_abs, b_abs * F.lit(2))
     negative = (a < 0) != (b < 0)
     signed = F.when(negative & (a != 0), -q).otherwise(q)
     return signed.cast("double") / F.lit(float(10 ** places))

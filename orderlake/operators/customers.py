@@ -38,11 +38,11 @@ def buying_pairs(orders: DataFrame, customers: DataFrame,
 def repeat_buyer_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per state: persons who bought, and those with at least two distinct orders."""
     per_person = (buying_pairs(orders, customers)
-                  .where(F.col("customer_unique_id").isNotNull())
                   .groupBy("customer_state", "customer_unique_id")
                   .agg(F.count_distinct("order_id").alias("_orders")))
-    buyers = F.count(F.lit(1))
-    repeat = F.count_if(F.col("_orders") >= 2)
+    # Buyers without a person id count for no one, but keep their state in the result.
+    buyers = F.count("customer_unique_id")
+    repeat = F.count_if(F.col("customer_unique_id").isNotNull() & (F.col("_orders") >= 2))
     return (per_person.groupBy("customer_state")
             .agg(buyers.alias("buyers"), repeat.alias("repeat_buyers"),
                  percent_half_up(repeat, buyers).alias("repeat_rate_percentage")))

@@ -249,28 +249,3 @@ def buying_edges(items: DataFrame, orders: DataFrame, customers: DataFrame) -> D
             .select(F.concat(F.lit("p:"), "customer_unique_id").alias("a"),
                     F.concat(F.lit("s:"), "seller_id").alias("b"))
             .dropDuplicates())
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) with component the smallest node text in its component.
-
-    Min-label propagation over both edge directions; each round's labels are
-    checkpointed to cut the lineage, and rounds stop when no label changes.
-    """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn(
-        "component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.min("component").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("component", F.coalesce("offer", "component"))
-                           .alias("component"))).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import (catalog, customers, delivery, enrich, kpis, models, quality,
+from orderlake.operators import (catalog, components, customers, delivery, enrich, kpis, models, quality,
                                  sales)
 from orderlake.plans.silver import silver_table, silver_tables
 from orderlake.sources.tables import read_raw_tables
@@ -230,7 +230,7 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def buyer_seller_components(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_tables(spark, folder, ("order_items", "orders", "customers"))
-    return models.connected_components(
+    return components.connected_components(
         models.buying_edges(s["order_items"], s["orders"], s["customers"]))
 
 
