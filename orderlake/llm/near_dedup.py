@@ -25,8 +25,6 @@ SKETCHES, SAMPLED = 16, 3
 # Documents alike at 0.8 agree on 8 of 16 sketches on average, and on fewer than 2 once in 4,000 times.
 LEAST_AGREEING = 2
 PIVOTS = 4
-# Rounds end with the first that adds no more than this share of all links.
-SETTLED = 0.005
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -136,8 +134,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     Documents with the same words in the same order share a class from the start; one of
     them stands for all.  Then rounds link different texts.  A bucket's pivots are its
     smallest id and some documents that change with every round; a document is aligned with
-    those that are not yet in its class.  Rounds end when one adds at most ``SETTLED`` of all
-    links, which below 200 links means none.
+    those that are not yet in its class.  Rounds end with the first that adds no link.
 
     Texts of fewer than five words are alike only when their words are equal, and texts
     without words (null, empty) are one class.  One row per input row; rows with a null id
@@ -153,7 +150,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     buckets = written(rows.join(shared, "key"), "buckets")
 
     links = tested = labels = coded = None
-    turn = known = 0
+    turn = 0
     while True:
         classed = (buckets.withColumn("class_id", F.col("doc_id")) if labels is None else
                    buckets.join(labels, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")))
@@ -177,15 +174,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
             wanted = buckets.select("doc_id").distinct()
             coded = written(_coded(texts.join(wanted, "doc_id", "left_semi")), "shingle-codes")
         found = written(_verified(pairs, coded, similarity), "links")
-        new = found.count()
-        if not new:
+        if found.isEmpty():
             break
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links).withColumnRenamed("node", "doc_id")
-        turn, known = turn + 1, known + new
-        if new <= SETTLED * known:
-            break
+        turn += 1
     members = sketched.join(stands, "words").select(sketched["doc_id"], "first_id")
     if labels is None:
         return members.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("first_id")).alias("class_id"))
