@@ -150,9 +150,26 @@ def decimal_ratio_half_up(numerator: Column, denominator: Column, places: int,
     return signed.cast("double") / F.lit(float(10 ** places))
 
 
-def special_rank_key(c: Column | str) -> Column:
-    """Aggregate: 1 when a group's values include NaN (ranks above all numbers)."""
-    return F.coalesce(any_special(c), F.lit(0))
+def double_sum(c: Column | str) -> Column:
+    """Aggregate: the sum as a double, by IEEE arithmetic where a value is special."""
+    return F.when(any_special(c) == 1, F.sum(_col(c))).otherwise(exact_sum(c).cast("double"))
+
+
+def plain_exact_sum(c: Column | str) -> Column:
+    """Aggregate: the exact sum, NULL where a value is special.
+
+    Behind :func:`double_sum` it ranks sums that are equal as doubles, and leaves two
+    NaN or infinite sums equal.
+    """
+    return F.when(F.coalesce(any_special(c), F.lit(0)) == 0, exact_sum(c))
+
+
+def sql_sum_order(x: str) -> str:
+    """Reference SQL: largest sum first, NaN sums before all others and equal."""
+    flag = f"coalesce({sql_nan_flag(x)}, 0)"
+    exact = f"sum({sql_decimal(x)})"
+    return (f"(CASE WHEN {flag} = 1 THEN sum({x}) ELSE {exact}::DOUBLE END) DESC NULLS LAST, "
+            f"(CASE WHEN {flag} = 0 THEN {exact} END) DESC NULLS LAST")
 
 
 def sql_nan_flag(x: str) -> str:

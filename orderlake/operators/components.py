@@ -9,13 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from orderlake.session import new_run_dir
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = f"{new_run_dir(df.sparkSession, name)}/edges"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from orderlake.sources.storage import stored
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -39,8 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nothing changes.
     """
     first, second = edges.columns
-    whole = _stored(edges.select(F.col(first).alias("a"), F.col(second).alias("b")).dropna().distinct(), "graph")
-    current = _stored(whole.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    whole = stored(edges.select(F.col(first).alias("a"), F.col(second).alias("b")).dropna().distinct(), "graph")
+    current = stored(whole.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                       .distinct(), "stars")
     before = None
     while (now := _fingerprint(current)) != before:
@@ -49,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .unionByName(current.select(F.col("b").alias("u"), F.col("a").alias("v"))))
         large = _hung_on_least(both, F.col("v") > F.col("u"))
         down = large.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        current = _stored(_hung_on_least(down, F.lit(True)).distinct(), "stars")
+        current = stored(_hung_on_least(down, F.lit(True)).distinct(), "stars")
     nodes = whole.select(F.col("a").alias("node")).union(whole.select("b")).distinct()
     return (nodes.join(current, nodes["node"] == current["a"], "left")
             .select("node", F.coalesce("b", "node").alias("component")))

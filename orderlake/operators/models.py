@@ -126,8 +126,22 @@ def _assign(points: DataFrame, centres: list[tuple[float, float, float]]) -> Dat
     return points.withColumn("segment", F.least(*dists)["i"])
 
 
-def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 11,
-                      max_rounds: int = 100) -> DataFrame:
+def _without_empty(points: DataFrame, centres: list, means: dict) -> list:
+    """The new centres; a segment without points moves to the point furthest from its centre."""
+    updated = [means.get(i) for i in range(len(centres))]
+    empty = [i for i, centre in enumerate(updated) if centre is None]
+    if empty:
+        used = [c for c in updated if c is not None]
+        gap = F.least(*[(F.col("r") - F.lit(c[0])) ** 2 + (F.col("f") - F.lit(c[1])) ** 2
+                        + (F.col("m") - F.lit(c[2])) ** 2 for c in used], F.lit(float("inf")))
+        far = (points.select("r", "f", "m", gap.alias("gap")).where("gap > 0").distinct()
+               .orderBy(F.desc("gap"), "r", "f", "m").limit(len(empty)).collect())
+        for i, point in zip(empty, far):
+            updated[i] = (point["r"], point["f"], point["m"])
+    return [new or old for new, old in zip(updated, centres)]
+
+
+def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Five RFM segments at a fixed point of Lloyd's iteration.
 
     Spark's k-means (k-means|| start) gives the first centres; exact Lloyd rounds
@@ -138,15 +152,15 @@ def customer_segments(rfm: DataFrame, k: int = 5, seed: int = 11,
     vectors = VectorAssembler(inputCols=["r", "f", "m"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0).fit(vectors)
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    previous = None
-    for _ in range(max_rounds):
+    moved = True
+    while moved:
         assigned = _assign(points, centres)
         means = {row["segment"]: (row["r"], row["f"], row["m"]) for row in
                  assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in "rfm"]).collect()}
-        updated = [means.get(i, centres[i]) for i in range(len(centres))]
-        if previous is not None and updated == previous:
-            break
-        previous, centres = updated, updated
+        updated = _without_empty(points, centres, means)
+        before = assigned.withColumnRenamed("segment", "before")
+        moved = not _assign(before, updated).where("segment <> before").isEmpty()
+        centres = updated
     assigned = _assign(points, centres)
     centre_rows = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c[0]).alias("cr"),
                                      F.lit(c[1]).alias("cf"), F.lit(c[2]).alias("cm"))

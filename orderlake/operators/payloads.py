@@ -1,10 +1,10 @@
 """Operators over the message log: payload parsing and log diagnostics.
 
 A message value is one UTF-8 JSON object.  Parsing is strict about what counts
-as JSON (it uses Spark's variant parser once per message) and permissive about
-content: fields are looked up case-sensitively by name, missing ones are NULL,
-unknown ones are ignored.  A member sent as a JSON number keeps its literal as
-written ('12.50' stays '12.50'), so it casts exactly like the same text would.
+as JSON (one parse per message) and permissive about content: fields are looked
+up case-sensitively by name, the last of a repeated name counts, missing ones are
+NULL, unknown ones are ignored.  A member sent as a JSON number keeps its literal
+as written ('12.50' stays '12.50'), so it casts exactly like the same text would.
 """
 
 from __future__ import annotations
@@ -12,11 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from orderlake.contracts import ALL_CONTRACTS, BY_TOPIC, ORDERS, TopicContract
 from orderlake.functions.casts import lenient_timestamp
+from orderlake.sources.storage import stored
 
-NUMBER_LITERAL = r"\s*:\s*(-?[0-9][0-9.eE+-]*)"
+# A whole JSON string, or a number that stands outside of strings.
+STRING_OR_NUMBER = (r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![0-9A-Za-z.+-])'
+                    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])")
+# A control character, which JSON texts cannot hold, marks numbers that are kept as strings.
+LITERAL = "\u0002"
+END = "|end"
+ALL_FIELDS = tuple(dict.fromkeys(f for c in ALL_CONTRACTS for f in c.columns))
 
 
 def payload_text(value: Column) -> Column:
@@ -24,40 +32,53 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parsed_variant(payload: Column) -> Column:
-    """Strict JSON parse; NULL for empty, truncated or malformed text."""
-    return F.try_parse_json(payload)
+def with_literals(payload: Column) -> Column:
+    """JSON text with its numbers as marked strings, so that parsing keeps them as written."""
+    cut = F.regexp_replace(payload, STRING_OR_NUMBER, "$1\u0001$2\u0001")
+    numbers = F.replace(cut, F.lit("\u0001\u0001"), F.lit(""))
+    return F.regexp_replace(numbers, "\u0001([^\u0001]*)\u0001", r'"\\u0002$1"')
 
 
-def is_object(payload: Column, variant: Column) -> Column:
-    """True when the text is one JSON object (not an array, scalar or junk)."""
-    return variant.isNotNull() & F.ltrim(payload).startswith("{")
+def parsed_payload(payload: Column, fields: tuple[str, ...]) -> Column:
+    """The payload and an end mark as elements of one parsed array.
+
+    Text behind the object, or a second value, moves or hides the end mark.
+    """
+    schema = StructType([StructField(f, StringType()) for f in (*fields, END)])
+    text = F.concat(F.lit("["), with_literals(payload), F.lit(f',{{"{END}":true}}]'))
+    return F.from_json(text, ArrayType(schema),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def member_text(payload: Column, variant: Column, name: str) -> Column:
+def member_text(name: str) -> Column:
     """Text of a top-level member: strings decoded, numbers as written,
     objects and arrays as JSON text, NULL when absent or JSON null."""
-    text = F.try_variant_get(variant, f"$.{name}", "string")
-    literal = F.regexp_extract(payload, '"' + name + '"' + NUMBER_LITERAL, 1)
-    same_number = (literal != "") & (literal.try_cast("double") == text.try_cast("double"))
-    return F.when(text.rlike(r"^-?[0-9]") & same_number, literal).otherwise(text)
+    text = F.get("_parsed", F.lit(0))[name]
+    member = (F.when(text.startswith(LITERAL), F.substring(text, 2, 2 ** 31 - 1))
+              .when(text.rlike(r"^[\[{]"), F.regexp_replace(text, r'"\\u0002([^"]*)"', "$1"))
+              .otherwise(text))
+    return F.when(F.col("_is_object"), member)
 
 
 def with_parsed(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset",
-                                                                "timestamp")) -> DataFrame:
-    """Messages with their decoded payload, its variant and an object flag."""
-    payload = payload_text(F.col("value"))
-    return (messages.select(*keep, "value", payload.alias("payload"))
-            .withColumn("_variant", parsed_variant(F.col("payload")))
-            .withColumn("_is_object", is_object(F.col("payload"), F.col("_variant"))))
+                                                                "timestamp"),
+                fields: tuple[str, ...] = ALL_FIELDS) -> DataFrame:
+    """Messages with their decoded payload, its parsed fields and an object flag.
+
+    The parse stands in a generator, so filters on its fields do not repeat it.
+    """
+    parsed = (messages.select(*keep, "value", payload_text(F.col("value")).alias("payload"))
+              .select("*", F.explode(F.array(parsed_payload(F.col("payload"), fields)))
+                      .alias("_parsed")))
+    whole = ((F.size("_parsed") == 2) & F.get("_parsed", F.lit(0)).isNotNull()
+             & F.get("_parsed", F.lit(1))[END].isNotNull())
+    return parsed.withColumn("_is_object", F.coalesce(whole, F.lit(False)))
 
 
 def topic_fields(parsed: DataFrame, contract: TopicContract) -> DataFrame:
     """Rows of one topic with its schema fields as text columns."""
-    fields = {c: F.when(F.col("_is_object"),
-                        member_text(F.col("payload"), F.col("_variant"), c))
-              for c in contract.columns}
-    return parsed.where(F.col("topic") == contract.topic).withColumns(fields)
+    return (parsed.where(F.col("topic") == contract.topic)
+            .withColumns({c: member_text(c) for c in contract.columns}))
 
 
 def parse_topic_payloads(messages: DataFrame) -> DataFrame:
@@ -65,10 +86,7 @@ def parse_topic_payloads(messages: DataFrame) -> DataFrame:
     parsed = with_parsed(messages, ("topic", "partition", "offset"))
     branches = []
     for contract in ALL_CONTRACTS:
-        pairs = F.array(*[F.struct(F.lit(c).alias("field"),
-                                   F.when(F.col("_is_object"),
-                                          member_text(F.col("payload"), F.col("_variant"), c))
-                                   .alias("text"))
+        pairs = F.array(*[F.struct(F.lit(c).alias("field"), member_text(c).alias("text"))
                           for c in contract.columns])
         branches.append(F.when(F.col("topic") == contract.topic, pairs))
     exploded = F.coalesce(*branches)
@@ -80,7 +98,8 @@ def topic_rows(messages: DataFrame, contract: TopicContract,
                keep: tuple[str, ...] = ()) -> DataFrame:
     """Text rows of one topic, parsed as :func:`parse_topic_payloads` defines."""
     base = ("topic",) + tuple(k for k in keep if k != "topic")
-    parsed = with_parsed(messages.where(F.col("topic") == contract.topic), base)
+    parsed = with_parsed(messages.where(F.col("topic") == contract.topic), base,
+                         tuple(contract.columns))
     return topic_fields(parsed, contract).select(*keep, *contract.columns)
 
 
@@ -91,7 +110,7 @@ def rejection_reason(parsed: DataFrame) -> Column:
     for contract in ALL_CONTRACTS:
         cond = F.lit(False)
         for req in contract.required:
-            cond = cond | member_text(F.col("payload"), F.col("_variant"), req).isNull()
+            cond = cond | member_text(req).isNull()
         missing[contract.topic] = cond
     topic = F.col("topic")
     missing_required = F.lit(False)
@@ -159,23 +178,24 @@ def orders_behind_watermark(messages: DataFrame, delay_seconds: int = 3600) -> D
     """Order messages more than ``delay_seconds`` behind the newest purchase time seen.
 
     The running maximum is a window over message order (broker time, partition,
-    offset).  It is computed in two passes so no single task holds the log: a
-    per-hour maximum first, carried forward by a small window over the hours,
-    then a running maximum within each hour of broker time.
+    offset).  The log is stored in slices of that order, as many as there are
+    shuffle partitions, however its times are spread.  Each slice's maximum is
+    carried forward to the next ones, then runs on within the slice.
     """
     cand = (order_candidates(messages)
             .where(F.col("order_purchase_timestamp").isNotNull())
             .select("partition", "offset", "timestamp", "order_id",
-                    F.col("order_purchase_timestamp").alias("purchase_time"))
-            .withColumn("_day", F.date_trunc("hour", "timestamp")))
-    order_in_day = Window.partitionBy("_day").orderBy("timestamp", "partition", "offset")
-    before_in_day = order_in_day.rowsBetween(Window.unboundedPreceding, -1)
-    day_max = cand.groupBy("_day").agg(F.max("purchase_time").alias("_day_max"))
-    days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = day_max.select("_day", F.max("_day_max").over(days).alias("_carried"))
-    with_max = (cand.withColumn("_in_day", F.max("purchase_time").over(before_in_day))
-                .join(carried, "_day", "left")
-                .withColumn("max_seen_before", F.greatest("_in_day", "_carried")))
+                    F.col("order_purchase_timestamp").alias("purchase_time")))
+    order = ("timestamp", "partition", "offset")
+    cand = stored(cand.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()),
+                  "orders-in-log-order")
+    earlier = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    slice_max = cand.groupBy("_slice").agg(F.max("purchase_time").alias("_slice_max"))
+    slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slice_max.select("_slice", F.max("_slice_max").over(slices).alias("_carried"))
+    with_max = (cand.withColumn("_in_slice", F.max("purchase_time").over(earlier))
+                .join(carried, "_slice", "left")
+                .withColumn("max_seen_before", F.greatest("_in_slice", "_carried")))
     lateness = (F.unix_timestamp("max_seen_before") - F.unix_timestamp("purchase_time"))
     return (with_max.withColumn("lateness_seconds", lateness.cast("long"))
             .where(F.col("lateness_seconds") > delay_seconds)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.exact import (any_special, decimal_ratio_half_up,
-                                       exact_sum, mean_half_up, round_half_up,
-                                       special_rank_key, sum_half_up)
+from orderlake.functions.exact import (any_special, decimal_ratio_half_up, double_sum,
+                                       exact_sum, mean_half_up, plain_exact_sum, round_half_up,
+                                       sum_half_up)
 from orderlake.operators.enrich import exclude_canceled
 
 QUARTERS = tuple(f"q{y}_{q}" for y in (2017, 2018) for q in (1, 2, 3, 4))
@@ -36,9 +36,9 @@ def _top_per_group(lines: DataFrame, group: str, item: str, k: int,
                    extra: dict) -> DataFrame:
     """Top ``k`` items per group by exact price revenue (NaN first, NULL last)."""
     agg = (lines.groupBy(group, item)
-           .agg(special_rank_key("price").alias("_nan"), exact_sum("price").alias("_exact"),
+           .agg(double_sum("price").alias("_sum"), plain_exact_sum("price").alias("_exact"),
                 sum_half_up("price", 2).alias("revenue"), *extra.values()))
-    order = Window.partitionBy(group).orderBy(F.col("_nan").desc(),
+    order = Window.partitionBy(group).orderBy(F.col("_sum").desc_nulls_last(),
                                               F.col("_exact").desc_nulls_last(),
                                               F.col(item).asc())
     return (agg.withColumn("rank", F.row_number().over(order))
@@ -77,18 +77,18 @@ def rolling_7day_revenue_by_state(lines: DataFrame) -> DataFrame:
     """Per (customer_state, date): the day's item revenue and the trailing 7 days'."""
     daily = (lines.where(F.col("order_purchase_timestamp").isNotNull())
              .groupBy("customer_state", F.to_date("order_purchase_timestamp").alias("date"))
-             .agg(exact_sum("price").alias("_sum"),
+             .agg(exact_sum("price").alias("_sum"), double_sum("price").alias("_double"),
                   F.coalesce(any_special("price"), F.lit(0)).alias("_nan")))
     week = (Window.partitionBy("customer_state")
             .orderBy(F.unix_date("date")).rangeBetween(-6, 0))
-    nan = F.lit(float("nan"))
     return (daily
             .withColumn("_sum7", F.sum("_sum").over(week))
             .withColumn("_nan7", F.max("_nan").over(week))
+            .withColumn("_double7", F.sum("_double").over(week))
             .select("customer_state", "date",
-                    F.when(F.col("_nan") == 1, nan)
+                    F.when(F.col("_nan") == 1, F.col("_double"))
                     .otherwise(round_half_up(F.col("_sum"), 2)).alias("day_revenue"),
-                    F.when(F.col("_nan7") == 1, nan)
+                    F.when(F.col("_nan7") == 1, F.col("_double7"))
                     .otherwise(round_half_up(F.col("_sum7"), 2)).alias("revenue_7d")))
 
 
@@ -101,8 +101,9 @@ def freight_share_by_category(lines: DataFrame) -> DataFrame:
                 sum_half_up("freight_value", 2).alias("freight_total"),
                 sum_half_up(gross, 2).alias("gross_total"),
                 exact_sum("freight_value").alias("_f"), exact_sum(gross).alias("_g"),
+                double_sum("freight_value").alias("_f_double"), double_sum(gross).alias("_g_double"),
                 F.coalesce(any_special(gross), F.lit(0)).alias("_nan")))
-    share = (F.when(F.col("_nan") == 1, F.lit(float("nan")))
+    share = (F.when(F.col("_nan") == 1, F.try_divide("_f_double", "_g_double") * 100)
              .otherwise(decimal_ratio_half_up(F.col("_f"), F.col("_g"), 2, 100)))
     return agg.select("category", "lines", "freight_total", "gross_total",
                       share.alias("freight_share_percentage"))
@@ -124,15 +125,17 @@ def state_revenue_share(lines: DataFrame) -> DataFrame:
     """Each state's gross revenue, its share of the total and its rank."""
     gross = F.col("price") + F.col("freight_value")
     per_state = (lines.groupBy("customer_state")
-                 .agg(exact_sum(gross).alias("_g"),
+                 .agg(exact_sum(gross).alias("_g"), double_sum(gross).alias("_double"),
+                      plain_exact_sum(gross).alias("_exact"),
                       F.coalesce(any_special(gross), F.lit(0)).alias("_nan"),
                       sum_half_up(gross, 2).alias("gross")))
     everything = Window.partitionBy()
-    ranked = Window.orderBy(F.col("_nan").desc(), F.col("_g").desc_nulls_last())
+    ranked = Window.orderBy(F.col("_double").desc_nulls_last(), F.col("_exact").desc_nulls_last())
     with_total = (per_state
                   .withColumn("_total", F.sum("_g").over(everything))
+                  .withColumn("_double_total", F.sum("_double").over(everything))
                   .withColumn("_any_nan", F.max("_nan").over(everything)))
-    share = (F.when(F.col("_any_nan") == 1, F.lit(float("nan")))
+    share = (F.when(F.col("_any_nan") == 1, F.try_divide("_double", "_double_total") * 100)
              .otherwise(decimal_ratio_half_up(F.col("_g"), F.col("_total"), 2, 100)))
     return with_total.select("customer_state", "gross", share.alias("share_percentage"),
                              F.rank().over(ranked).cast("int").alias("rank"))
@@ -163,7 +166,7 @@ def order_value_quantiles_by_state(lines: DataFrame, accuracy: int = 10000) -> D
 
 # Reference SQL (DuckDB) over the order-line fact.
 def _reference_sql():
-    from orderlake.functions.exact import sql_decimal, sql_mean_half_up, sql_sum_half_up
+    from orderlake.functions.exact import sql_mean_half_up, sql_sum_half_up, sql_sum_order
     from orderlake.operators.enrich import ORDER_LINES_SQL
     from orderlake.operators.cleaning import CLEAN_TABLES_SQL
     body = ORDER_LINES_SQL[len(CLEAN_TABLES_SQL):]
@@ -177,14 +180,11 @@ FROM lines l LEFT JOIN clean_sellers s ON l.seller_id = s.seller_id
 GROUP BY 1, 2"""
     top = f"""{lines_cte},
 agg AS (SELECT category, product_id, count(*) AS lines,
-               max(CASE WHEN isnan(price) OR isinf(price) THEN 1 ELSE 0 END) AS nan_flag,
-               sum({sql_decimal('price')}) AS exact,
-               {sql_sum_half_up('price', 2)} AS revenue
-        FROM lines GROUP BY 1, 2),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY category
-                     ORDER BY coalesce(nan_flag, 0) DESC, exact DESC NULLS LAST, product_id) AS rank
-           FROM agg)
-SELECT category, rank::INTEGER AS rank, product_id, revenue, lines FROM ranked WHERE rank <= 10"""
+               {sql_sum_half_up('price', 2)} AS revenue,
+               row_number() OVER (PARTITION BY category
+                                  ORDER BY {sql_sum_order('price')}, product_id) AS rank
+        FROM lines GROUP BY 1, 2)
+SELECT category, rank::INTEGER AS rank, product_id, revenue, lines FROM agg WHERE rank <= 10"""
     daily = f"""{lines_cte},
 o AS (SELECT order_purchase_timestamp::DATE AS purchase_date, count(DISTINCT order_id) AS orders
       FROM clean_orders WHERE order_status <> 'canceled' AND order_purchase_timestamp IS NOT NULL
@@ -203,7 +203,7 @@ SELLER_SALES_SUMMARY_SQL, TOP_PRODUCTS_PER_CATEGORY_SQL, DAILY_ORDERS_AND_REVENU
 
 def _more_reference_sql():
     from orderlake.functions.exact import (sql_decimal, sql_decimal_ratio_half_up, sql_nan_flag,
-                                           sql_sum_half_up)
+                                           sql_sum_half_up, sql_sum_order)
     from orderlake.operators.cleaning import CLEAN_TABLES_SQL
     from orderlake.operators.enrich import ORDER_LINES_SQL
     lines_cte = f"{CLEAN_TABLES_SQL},\nlines AS ({ORDER_LINES_SQL[len(CLEAN_TABLES_SQL):]})"
@@ -231,23 +231,22 @@ SELECT category,
 FROM d GROUP BY 1"""
     share = f"""{lines_cte},
 s AS (SELECT customer_state, sum({sql_decimal(gross)}) AS g, {sql_nan_flag(gross)} AS nan,
-             {sql_sum_half_up(gross, 2)} AS gross
+             {sql_sum_half_up(gross, 2)} AS gross,
+             rank() OVER (ORDER BY {sql_sum_order(gross)}) AS rank
       FROM lines GROUP BY 1),
 t AS (SELECT *, sum(g) OVER () AS total, max(nan) OVER () AS any_nan FROM s)
 SELECT customer_state, gross,
        CASE WHEN any_nan = 1 THEN 'NaN'::DOUBLE
             ELSE {sql_decimal_ratio_half_up('g', 'total', 2, 100)} END AS share_percentage,
-       (rank() OVER (ORDER BY nan DESC, g DESC NULLS LAST))::INTEGER AS rank
+       rank::INTEGER AS rank
 FROM t"""
     sellers = f"""{lines_cte},
 agg AS (SELECT customer_state, seller_id, count(DISTINCT order_id) AS orders,
-               {sql_nan_flag('price')} AS nan_flag, sum({sql_decimal('price')}) AS exact,
-               {sql_sum_half_up('price', 2)} AS revenue
-        FROM lines GROUP BY 1, 2),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_state
-                     ORDER BY coalesce(nan_flag, 0) DESC, exact DESC NULLS LAST, seller_id) AS rank
-           FROM agg)
-SELECT customer_state, rank::INTEGER AS rank, seller_id, revenue, orders FROM ranked
+               {sql_sum_half_up('price', 2)} AS revenue,
+               row_number() OVER (PARTITION BY customer_state
+                                  ORDER BY {sql_sum_order('price')}, seller_id) AS rank
+        FROM lines GROUP BY 1, 2)
+SELECT customer_state, rank::INTEGER AS rank, seller_id, revenue, orders FROM agg
 WHERE rank <= 5"""
     rolling = f"""{lines_cte},
 d AS (SELECT customer_state, order_purchase_timestamp::DATE AS date,

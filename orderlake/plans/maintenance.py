@@ -20,11 +20,12 @@ def write_orders_by_purchase_month(orders: DataFrame, path: str) -> None:
     """Replace ``path`` with the orders partitioned by purchase month ('yyyy-MM', UTC).
 
     Orders without a purchase time go to the default (NULL) partition.  Jobs
-    that filter on purchase_month then read only the months they need.
+    that filter on purchase_month then read only the months they need.  Large months
+    are written by several tasks.
     """
     month = F.date_format("order_purchase_timestamp", "yyyy-MM")
     (orders.withColumn("purchase_month", month)
-     .repartition("purchase_month")
+     .hint("rebalance", F.col("purchase_month"))
      .write.mode("overwrite").partitionBy("purchase_month").parquet(path))
 
 

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.session import new_run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written under the checkpoint folder once and read back."""
+    path = f"{new_run_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -17,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def has_children(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0

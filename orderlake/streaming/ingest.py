@@ -119,12 +119,21 @@ def run_together(spark: SparkSession, queries: list[StreamingQuery],
 def ingest_topics(spark: SparkSession, messages: DataFrame, contracts: Iterable[TopicContract],
                   silver_root: str, checkpoint_root: str, available_now: bool = True,
                   name_suffix: str = "") -> list[StreamingQuery]:
-    """Run one cleaning query per topic at once until the source is drained."""
-    queries = [start_topic_ingest(messages, c, silver_root, checkpoint_root, available_now,
-                                  name_suffix)
-               for c in contracts]
-    if available_now:
-        run_together(spark, queries)
+    """Run one cleaning query per topic, all at once, as a group.
+
+    Returns when the source is drained, or with ``available_now=False`` when all queries
+    have been stopped.  When one fails, or cannot start, the others are stopped.
+    """
+    queries: list[StreamingQuery] = []
+    try:
+        for contract in contracts:
+            queries.append(start_topic_ingest(messages, contract, silver_root, checkpoint_root,
+                                              available_now, name_suffix))
+    except Exception:
+        for query in queries:
+            query.stop()
+        raise
+    run_together(spark, queries)
     return queries
 
 

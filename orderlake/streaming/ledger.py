@@ -102,8 +102,9 @@ class BucketedTable:
 
     A merge rewrites only the buckets that hold the keys it changes: the merged
     buckets are staged under ``_staging/batch_id=<n>`` and then swapped in with a
-    dynamic partition overwrite.  Merges that keep the latest row per key are
-    idempotent, so a batch replayed after a failure gives the same table.
+    dynamic partition overwrite.  A batch that failed during the swap has left some
+    buckets half replaced; its replay calls ``finish_swap``, which takes all of them
+    from the complete staged copy instead of merging again.
     """
 
     BUCKET = "bucket"
@@ -133,13 +134,25 @@ class BucketedTable:
         staged = os.path.join(self.root, "_staging", f"{BATCH}={batch_id}")
         (rows.select(*self.schema.fieldNames()).withColumn(self.BUCKET, self.bucket_of(self.key))
          .write.mode("overwrite").parquet(staged))
-        swap = self.spark.read.parquet(staged)
-        present = {r[0] for r in swap.select(self.BUCKET).distinct().collect()}
+        present = {r[0] for r in self.spark.read.parquet(staged).select(self.BUCKET).distinct().collect()}
         emptied = [b for b in buckets if b not in present]
         if emptied and self.exists():
             raise RuntimeError(f"merge would empty buckets {emptied[:5]}")
-        (swap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.BUCKET).parquet(self.table))
+        self._swap_in(staged)
+
+    def _swap_in(self, staged: str) -> None:
+        (self.spark.read.parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.BUCKET).parquet(self.table))
+        storage.mark(self.spark, os.path.join(staged, "_swapped"))
+
+    def finish_swap(self, batch_id: int) -> bool:
+        """Complete the swap of a batch that was staged whole but not swapped in; False if none."""
+        staged = os.path.join(self.root, "_staging", f"{BATCH}={batch_id}")
+        if (not storage.exists(self.spark, os.path.join(staged, "_SUCCESS"))
+                or storage.exists(self.spark, os.path.join(staged, "_swapped"))):
+            return False
+        self._swap_in(staged)
+        return True
 
 
 def position_struct() -> F.Column:

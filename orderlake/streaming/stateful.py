@@ -95,12 +95,14 @@ def upsert_stream(messages: DataFrame, contract: TopicContract, key: str, table_
     schema = positioned_schema(spark, contract)
     table_schema = StructType([schema[c] for c in columns + list(POSITION)])
     table = BucketedTable(spark, table_root, table_schema, key, buckets)
-    if base is not None and not table.exists():
+    if base is not None and not table.finish_swap(-1) and not table.exists():
         initial = base.select(*columns, *[F.lit(None).cast(table_schema[c].dataType).alias(c)
                                           for c in POSITION])
         table.replace_buckets(initial, list(range(buckets)), -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.finish_swap(batch_id):
+            return
         latest = last_per_key(batch, key, columns)
         touched = sorted(r[0] for r in latest.select(table.bucket_of(key)).distinct().collect())
         if not touched:

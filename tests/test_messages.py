@@ -27,6 +27,27 @@ def test_parse_keeps_number_literals_and_case(spark):
     assert len(rows) == 4 * 7
 
 
+def test_one_whole_object_is_a_payload(spark):
+    # made-up and deliberately corrupted payloads for the test
+    log = _log(spark, ['\n {"order_id": "a"} \n', '{"order_id": "a"} junk', '{"order_id": "a"}] junk',
+                       '{"order_id": "a"}, {"order_id": "b"}', '{"order_id": "a", "order_id": "b"}',
+                       '{"freight_value": {"price": 1, "b": 1.50, "a": "2"}, "price": 2.0}',
+                       '{"order_id": 01}', "{'order_id': 'a'}", '{"order_id": "a: 5, \\"6\\"", "price": -1e5}', "null", "7",
+                       '{"order_id": "a', '{1: 2}', None])
+    rows = {(r.offset, r.field): r.text for r in payloads.parse_topic_payloads(log).collect()}
+    ids = [rows[(i, "order_id")] for i in range(14)]
+    assert ids == ["a", None, None, None, "b", None, None, None, 'a: 5, "6"', None, None, None, None, None]
+    assert (rows[(5, "price")], rows[(8, "price")]) == ("2.0", "-1e5")
+    assert rows[(5, "freight_value")] == '{"price":1,"b":1.50,"a":"2"}'
+    reasons = {r.offset: r.reason for r in payloads.quarantine(log).collect()}
+    assert {i for i, r in reasons.items() if r == "unparseable"} == {1, 2, 3, 6, 7, 9, 10, 11, 12}
+
+
+def test_payloads_are_parsed_once_behind_the_key_filter(spark):
+    plan = clean_messages(_log(spark, ["{}"]), ALL_CONTRACTS[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_quarantine_and_cleaning_account_for_every_message(spark, sf01):
     log = read_messages(spark, sf01)
     cleaned = sum(clean_messages(log, c).count() for c in ALL_CONTRACTS)
