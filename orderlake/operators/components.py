@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, functions as F
 from orderlake.sources.storage import stored
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Equal for equal sets of edges; a change goes unseen with a chance below 2**-60."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either hangs on one smaller node or has nodes hung on it, never both."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    mixed = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0")
+    return mixed.agg(F.count(F.lit(1))).first()[0] == 0
 
 
 def _hung_on_least(pairs: DataFrame, keep) -> DataFrame:
@@ -30,15 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one orderable type, in any direction.  Edges with a null
     end are ignored; a node whose only edge is to itself is its own component.  Runs until
-    nothing changes.
+    each component is one star around its least node.
     """
     first, second = edges.columns
     whole = stored(edges.select(F.col(first).alias("a"), F.col(second).alias("b")).dropna().distinct(), "graph")
     current = stored(whole.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                       .distinct(), "stars")
-    before = None
-    while (now := _fingerprint(current)) != before:
-        before = now
+    while not _are_stars(current):
         both = (current.select(F.col("a").alias("u"), F.col("b").alias("v"))
                 .unionByName(current.select(F.col("b").alias("u"), F.col("a").alias("v"))))
         large = _hung_on_least(both, F.col("v") > F.col("u"))
