@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from orderlake.llm.word_hashes import HashedWords, mixed, slices
 from orderlake.llm.working import written
@@ -24,7 +24,8 @@ SHINGLE_WORDS = 5
 SKETCHES, SAMPLED = 16, 3
 # Documents alike at 0.8 agree on 8 of 16 sketches on average, and on fewer than 2 once in 4,000 times.
 LEAST_AGREEING = 2
-PIVOTS = 4
+# Most documents of a bucket find their class in the first round; the rest meet more pivots.
+FIRST_PIVOTS, LATER_PIVOTS = 4, 16
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -114,17 +115,18 @@ def _coded(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(code, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, codes binary")
 
 
-def _verified(pairs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
+def _aligned(pairs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
+    """The pairs with ``alike``: whether the alignment keeps the share that makes a link."""
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = [aligned_share(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= similarity
                      for x, y in zip(batch["codes_a"], batch["codes_b"])]
-            yield batch.loc[np.array(alike, bool), ["a", "b"]]
+            yield batch[["a", "b"]].assign(alike=np.array(alike, bool))
 
     both = (pairs.join(coded.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a")), "a")
             .join(coded.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b")), "b"))
     kind = pairs.schema["a"].dataType.simpleString()
-    return both.select("a", "b", "codes_a", "codes_b").mapInPandas(align, f"a {kind}, b {kind}")
+    return both.select("a", "b", "codes_a", "codes_b").mapInPandas(align, f"a {kind}, b {kind}, alike boolean")
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -132,9 +134,10 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     """Classes of near-duplicate documents: doc_id, class_id (the class's smallest id).
 
     Documents with the same words in the same order share a class from the start; one of
-    them stands for all.  Then rounds link different texts.  A bucket's pivots are its
-    smallest id and some documents that change with every round; a document is aligned with
-    those that are not yet in its class.  Rounds end with the first that adds no link.
+    them stands for all.  Then rounds link different texts.  Every round takes the next few
+    documents of each bucket as its pivots and aligns them with all others of the bucket that
+    are not yet in their class.  Two rounds compare all of a bucket of up to 21 documents.
+    For larger buckets rounds go on until one adds no link.
 
     Texts of fewer than five words are alike only when their words are equal, and texts
     without words (null, empty) are one class.  One row per input row; rows with a null id
@@ -149,37 +152,39 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     shared = rows.groupBy("key").count().where("count > 1").select("key")
     buckets = written(rows.join(shared, "key"), "buckets")
 
-    links = tested = labels = coded = None
+    wanted = buckets.select("doc_id").distinct()
+    coded = written(_coded(texts.join(wanted, "doc_id", "left_semi")), "shingle-codes")
+
+    labels = None
     turn = 0
     while True:
         classed = (buckets.withColumn("class_id", F.col("doc_id")) if labels is None else
                    buckets.join(labels, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")))
-        orders = [F.col("doc_id")] + [F.xxhash64("doc_id", F.lit(turn * PIVOTS + i)) for i in range(1, PIVOTS)]
-        least = [F.min(F.struct(order.alias("order"), "doc_id", "class_id")) for order in orders]
-        pivots = classed.groupBy("key").agg(*[F.struct(one["doc_id"].alias("doc_id"), one["class_id"].alias("class_id"))
-                                              .alias(f"pivot_{i}") for i, one in enumerate(least)])
-        pivots = pivots.select("key", F.array_distinct(F.array(*[f"pivot_{i}" for i in range(PIVOTS)])).alias("pivots"))
-        pairs = (classed.join(pivots, "key").select("doc_id", "class_id", F.explode("pivots").alias("pivot"))
-                 .where("class_id <> pivot.class_id")
+        upto = FIRST_PIVOTS + turn * LATER_PIVOTS
+        dealt = Window.partitionBy("key").orderBy(F.xxhash64("doc_id"), "doc_id")
+        pivots = (classed.withColumn("place", F.row_number().over(dealt))
+                  .where((F.col("place") <= upto) & (F.col("place") > (upto - LATER_PIVOTS if turn else 0)))
+                  .groupBy("key").agg(F.collect_list(F.struct("doc_id", "class_id")).alias("pivots")))
+        others = F.filter("pivots", lambda pivot: pivot["class_id"] != F.col("class_id"))
+        pairs = (classed.join(pivots, "key").select("doc_id", F.explode(others).alias("pivot"))
                  .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b"))
                  .distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
         agreeing = F.aggregate(F.zip_with("keys_a", "keys_b", lambda x, y: (x == y).cast("int")), F.lit(0),
                                lambda total, x: total + F.coalesce(x, F.lit(0)))
-        pairs = written(pairs.join(distinct.select(F.col("doc_id").alias("a"), F.col("keys").alias("keys_a")), "a")
-                        .join(distinct.select(F.col("doc_id").alias("b"), F.col("keys").alias("keys_b")), "b")
-                        .where(agreeing >= LEAST_AGREEING).select("a", "b"), "pairs")
-        if coded is None:
-            wanted = buckets.select("doc_id").distinct()
-            coded = written(_coded(texts.join(wanted, "doc_id", "left_semi")), "shingle-codes")
-        found = written(_verified(pairs, coded, similarity), "links")
-        if found.isEmpty():
-            break
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links).withColumnRenamed("node", "doc_id")
+        pairs = (pairs.join(distinct.select(F.col("doc_id").alias("a"), F.col("keys").alias("keys_a")), "a")
+                 .join(distinct.select(F.col("doc_id").alias("b"), F.col("keys").alias("keys_b")), "b")
+                 .where(agreeing >= LEAST_AGREEING).select("a", "b"))
+        pairs = written(_aligned(pairs, coded, similarity), "aligned-pairs")
+        found = pairs.where("alike").select("a", "b")
         turn += 1
+        if found.isEmpty():
+            if turn > 1:
+                break
+            continue
+        # Earlier classes come as stars, so only the new links take steps to settle.
+        links = found if labels is None else found.unionByName(
+            labels.select(F.col("doc_id").alias("a"), F.col("component").alias("b")))
+        labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "classes")
     members = sketched.join(stands, "words").select(sketched["doc_id"], "first_id")
     if labels is None:
         return members.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("first_id")).alias("class_id"))
