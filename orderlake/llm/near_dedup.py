@@ -115,18 +115,18 @@ def _coded(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(code, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, codes binary")
 
 
-def _aligned(pairs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
-    """The pairs with ``alike``: whether the alignment keeps the share that makes a link."""
+def _linked_classes(pairs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
+    """The classes (class_a, class_b) of the pairs whose alignment keeps enough for a link."""
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = [aligned_share(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= similarity
                      for x, y in zip(batch["codes_a"], batch["codes_b"])]
-            yield batch[["a", "b"]].assign(alike=np.array(alike, bool))
+            yield batch.loc[np.array(alike, bool), ["class_a", "class_b"]]
 
     both = (pairs.join(coded.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a")), "a")
             .join(coded.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b")), "b"))
     kind = pairs.schema["a"].dataType.simpleString()
-    return both.select("a", "b", "codes_a", "codes_b").mapInPandas(align, f"a {kind}, b {kind}, alike boolean")
+    return both.select("class_a", "class_b", "codes_a", "codes_b").mapInPandas(align, f"class_a {kind}, class_b {kind}")
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -137,7 +137,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     them stands for all.  Then rounds link different texts.  Every round takes the next few
     documents of each bucket as its pivots and aligns them with all others of the bucket that
     are not yet in their class.  Two rounds compare all of a bucket of up to 21 documents.
-    For larger buckets rounds go on until one adds no link.
+    For larger buckets rounds go on, with twice as many pivots each, until one adds no link.
 
     Texts of fewer than five words are alike only when their words are equal, and texts
     without words (null, empty) are one class.  One row per input row; rows with a null id
@@ -156,34 +156,34 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     coded = written(_coded(texts.join(wanted, "doc_id", "left_semi")), "shingle-codes")
 
     labels = None
-    turn = 0
+    turn, done, more = 0, 0, FIRST_PIVOTS
     while True:
         classed = (buckets.withColumn("class_id", F.col("doc_id")) if labels is None else
                    buckets.join(labels, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")))
-        upto = FIRST_PIVOTS + turn * LATER_PIVOTS
         dealt = Window.partitionBy("key").orderBy(F.xxhash64("doc_id"), "doc_id")
         pivots = (classed.withColumn("place", F.row_number().over(dealt))
-                  .where((F.col("place") <= upto) & (F.col("place") > (upto - LATER_PIVOTS if turn else 0)))
+                  .where((F.col("place") > done) & (F.col("place") <= done + more))
                   .groupBy("key").agg(F.collect_list(F.struct("doc_id", "class_id")).alias("pivots")))
         others = F.filter("pivots", lambda pivot: pivot["class_id"] != F.col("class_id"))
-        pairs = (classed.join(pivots, "key").select("doc_id", F.explode(others).alias("pivot"))
-                 .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b"))
+        pairs = (classed.join(pivots, "key").select(F.struct("doc_id", "class_id").alias("doc"), F.explode(others).alias("pivot"))
+                 .select(F.least("doc", "pivot").alias("x"), F.greatest("doc", "pivot").alias("y"))
+                 .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
+                         F.col("x.class_id").alias("class_a"), F.col("y.class_id").alias("class_b"))
                  .distinct())
         agreeing = F.aggregate(F.zip_with("keys_a", "keys_b", lambda x, y: (x == y).cast("int")), F.lit(0),
                                lambda total, x: total + F.coalesce(x, F.lit(0)))
         pairs = (pairs.join(distinct.select(F.col("doc_id").alias("a"), F.col("keys").alias("keys_a")), "a")
                  .join(distinct.select(F.col("doc_id").alias("b"), F.col("keys").alias("keys_b")), "b")
-                 .where(agreeing >= LEAST_AGREEING).select("a", "b"))
-        pairs = written(_aligned(pairs, coded, similarity), "aligned-pairs")
-        found = pairs.where("alike").select("a", "b")
-        turn += 1
+                 .where(agreeing >= LEAST_AGREEING).select("a", "b", "class_a", "class_b"))
+        found = written(_linked_classes(pairs, coded, similarity), "links")
+        turn, done, more = turn + 1, done + more, max(LATER_PIVOTS, 2 * more)
         if found.isEmpty():
             if turn > 1:
                 break
             continue
         # Earlier classes come as stars, so only the new links take steps to settle.
         links = found if labels is None else found.unionByName(
-            labels.select(F.col("doc_id").alias("a"), F.col("component").alias("b")))
+            labels.select(F.col("doc_id").alias("class_a"), F.col("component").alias("class_b")))
         labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "classes")
     members = sketched.join(stands, "words").select(sketched["doc_id"], "first_id")
     if labels is None:
