@@ -13,10 +13,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 ROUNDS = 8
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d)"
-CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)"
 PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w]|[.-]\d)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w]|[./-]\d)"
-PERSONAL = "|".join((EMAIL, ADDRESS, CARD, PHONE, DATE))
+# Groups of four run on through a year or another card that follows; the Luhn sum tells which are cards.
+FOURS = r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![\w@+]|[.-]\w|[ ]\d{3}[ .-]\d{4})|(?:[ -]\d{4})*)"
+# A card number stands unbroken or in the groups that issuers print.
+CARD = (r"(?<![\w.+-])(?:" + FOURS + r"|\d{4}[ -](?:\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{4}[ -]\d{5})|\d{6}[ -]\d{13}|\d{13,19})"
+        r"(?![\w]|[.-]\d)")
+# Dates and phone numbers come first: their digits could begin a card number.
+PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
 # Dates are permuted among these 73,000 days, from 1900-01-01 on.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 
@@ -70,6 +75,26 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
+def _cards_among_fours(value: Column) -> Column:
+    """Where card numbers begin in a row of groups of four, counted in groups; empty for other values."""
+    four = lambda i: F.regexp_replace(F.substring(value, i * 5 + 1, F.lit(19)), "[^0-9]", "")
+    begins = F.when(value.rlike("^" + FOURS + "$"), F.sequence(F.lit(0), F.floor((F.length(value) + 1) / 5).cast("int") - 4))
+    # Cards do not overlap: the next one begins four groups later at the earliest.
+    return F.aggregate(F.coalesce(begins, F.array().cast("array<int>")), F.array().cast("array<int>"), lambda found, i: F.when(
+        (F.coalesce(F.try_element_at(found, F.lit(-1)), F.lit(-4)) + 4 <= i) & (_luhn(four(i)) % 10 == 0),
+        F.concat(found, F.array(i))).otherwise(found))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Replaces the card numbers of a match of ``CARD``; other numbers beside them stay."""
+    places = F.transform(_cards_among_fours(value), lambda i: F.struct((i * 5).alias("begin"), F.lit(19).alias("size")))
+    whole = F.array(F.struct(F.lit(0).alias("begin"), F.length(value).alias("size")))
+    chosen = F.transform(F.array(places), lambda some: F.when(F.size(some) > 0, some).otherwise(whole))[0]
+    return F.aggregate(chosen, value, lambda text, at: F.concat(
+        F.substring(text, F.lit(1), at["begin"]), _card(F.substring(text, at["begin"] + 1, at["size"]), key),
+        F.substring(text, at["begin"] + at["size"] + 1, F.length(text))))
+
+
 def _card(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
 
@@ -78,7 +103,7 @@ def _card(value: Column, key: str) -> Column:
 
     body = _permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), 10, "card", key)
     number = F.transform(F.array(body), renewed)[0]
-    return F.when(_luhn(digits) % 10 == 0, _refilled(value, number, "[^0-9]")).otherwise(value)
+    return F.when((F.length(digits) <= 19) & (_luhn(digits) % 10 == 0), _refilled(value, number, "[^0-9]")).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -129,7 +154,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike("^" + ADDRESS + "$"), _address(value, key))
             .when(value.rlike("^" + DATE + "$"), _date(value, key))
             .when(value.rlike("^" + PHONE + "$"), _phone(value, key))
-            .otherwise(_card(value, key)))
+            .otherwise(_cards(value, key)))
 
 
 def pseudonymised(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,6 +170,7 @@ def pseudonymised(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: s
     renamed = found.withColumn("pseudonyms", F.when(some, F.transform("values", lambda v: pseudonym(v, key))))
     between = F.split("text", PERSONAL, -1)
     pieces = F.zip_with(between, "pseudonyms", lambda kept, new: F.concat(kept, F.coalesce(new, F.lit(""))))
-    changed = F.filter(F.zip_with("values", "pseudonyms", lambda old, new: old != new), lambda x: x)
+    changed = F.zip_with("values", "pseudonyms", lambda old, new: F.when(
+        old != new, F.greatest(F.lit(1), F.size(_cards_among_fours(old)))).otherwise(0))
     return renamed.select("doc_id", F.when(some, F.array_join(pieces, "")).otherwise(text).alias("text"),
-                          F.when(some, F.size(changed)).otherwise(0).alias("n_replaced"))
+                          F.when(some, F.aggregate(changed, F.lit(0), lambda total, n: total + n)).otherwise(0).alias("n_replaced"))

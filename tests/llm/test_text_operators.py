@@ -174,6 +174,20 @@ def test_pseudonyms_keep_formats_and_links(documents):
     assert got[4].text is None and got[5].text == "" and "jo.81" not in got[6].text
 
 
+def test_pseudonyms_of_values_side_by_side(documents):
+    # Made-up personal data: test card numbers and fictional phone numbers.
+    card, other, amex = "4111 1111 1111 1111", "5500 0000 0000 0004", "3782 822463 10005"
+    texts = ["4111111111111111 12/27", f"{card} 2027", f"{card} 123", f"2024 {card}", f"{card} {other}", f"{amex} {card}", f"{card} 555 123 4567",
+             "2024-01-15 2024-02-16", "555 123 4567 555 987 6543", f"2024-01-15 {card}", f"{card} 2024-01-15", "4111-1111-1111-1112 123"]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymised(documents(list(enumerate(texts + [card, other, amex]))), "k").collect()}
+    one = {card: got[12].text, other: got[13].text, amex: got[14].text}
+    assert [got[i].n_replaced for i in range(12)] == [1, 1, 1, 1, 2, 2, 2, 2, 2, 2, 2, 0]
+    assert got[0].text == one[card].replace(" ", "") + " 12/27" and got[1].text == f"{one[card]} 2027" and got[2].text == f"{one[card]} 123"
+    assert got[3].text == f"2024 {one[card]}" and got[4].text == f"{one[card]} {one[other]}" and got[5].text == f"{one[amex]} {one[card]}"
+    for i in (6, 7, 8, 9, 10):
+        assert not set(re.findall(r"\d{3,}", texts[i])) & set(re.findall(r"\d{3,}", got[i].text))
+
+
 def test_pseudonyms_are_a_permutation(spark, documents):
     docs = documents([(i, f"203.0.{i // 256}.{i % 256}") for i in range(2000)])
     got = [r.text for r in pseudonyms.pseudonymised(docs, "k").collect()]
