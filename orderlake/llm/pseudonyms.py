@@ -165,7 +165,7 @@ def pseudonymised(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: s
     """
     text = F.col("text")
     found = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-             .withColumn("values", F.when(text.rlike(r"[0-9]{2}|@"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))))
+             .withColumn("values", F.when(text.rlike(r"[0-9]\.?[0-9]|@"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))))
     some = F.size("values") > 0
     renamed = found.withColumn("pseudonyms", F.when(some, F.transform("values", lambda v: pseudonym(v, key))))
     between = F.split("text", PERSONAL, -1)

@@ -188,6 +188,11 @@ def test_pseudonyms_of_values_side_by_side(documents):
         assert not set(re.findall(r"\d{3,}", texts[i])) & set(re.findall(r"\d{3,}", got[i].text))
 
 
+def test_pseudonyms_of_short_addresses_need_no_other_number(documents):
+    got = [r.text for r in pseudonyms.pseudonymised(documents([(1, "at 8.8.8.8"), (2, "at 8.8.8.8 since 1999")]), "k").sort("doc_id").collect()]
+    assert "8.8.8.8" not in got[0] and got[1] == got[0] + " since 1999"
+
+
 def test_pseudonyms_are_a_permutation(spark, documents):
     docs = documents([(i, f"203.0.{i // 256}.{i % 256}") for i in range(2000)])
     got = [r.text for r in pseudonyms.pseudonymised(docs, "k").collect()]
