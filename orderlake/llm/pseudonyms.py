@@ -123,17 +123,22 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A real date of these years becomes another one; the order of its parts is kept."""
+    """A real date of these years becomes another one; the order of its parts is kept.
+
+    Dates with slashes or full stops are read day first, and month first where that is no date.
+    """
     iso = value.rlike("^[0-9]{4}-")
     pieces = F.split(value, "[./-]")
-    text = F.when(iso, value).otherwise(F.concat_ws("-", pieces[2], pieces[1], pieces[0]))
+    month_first = ~iso & (pieces[1].cast("int") > 12)
+    text = F.when(iso, value).when(month_first, F.concat_ws("-", pieces[2], pieces[0], pieces[1])).otherwise(
+        F.concat_ws("-", pieces[2], pieces[1], pieces[0]))
     day = F.datediff(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
     many, few = (F.lit(n).cast("long") for n in DAYS)
     pair = _feistel(F.floor(day / few), F.pmod(day, few), many, few, "date", key)
     new = F.transform(F.array(pair), lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * few + p["b"]).cast("int")))[0]
     mark = F.substring(value, 3, 1)
-    shown = F.when(iso, F.date_format(new, "yyyy-MM-dd")).otherwise(
-        F.concat(F.date_format(new, "dd"), mark, F.date_format(new, "MM"), mark, F.date_format(new, "yyyy")))
+    first, second = (F.when(month_first, F.date_format(new, a)).otherwise(F.date_format(new, b)) for a, b in (("MM", "dd"), ("dd", "MM")))
+    shown = F.when(iso, F.date_format(new, "yyyy-MM-dd")).otherwise(F.concat(first, mark, second, mark, F.date_format(new, "yyyy")))
     return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), shown).otherwise(value)
 
 

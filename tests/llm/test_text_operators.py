@@ -193,6 +193,13 @@ def test_pseudonyms_of_short_addresses_need_no_other_number(documents):
     assert "8.8.8.8" not in got[0] and got[1] == got[0] + " since 1999"
 
 
+def test_pseudonyms_of_dates_keep_the_order_of_day_and_month(documents):
+    docs = documents([(1, "2024-12-25"), (2, "25/12/2024"), (3, "12/25/2024"), (4, "13/25/2024"), (5, "02.30.2024")])
+    got = [r.text for r in pseudonyms.pseudonymised(docs, "k").sort("doc_id").collect()]
+    year, month, day = got[0].split("-")
+    assert got == [got[0], f"{day}/{month}/{year}", f"{month}/{day}/{year}", "13/25/2024", "02.30.2024"] and got[0] != "2024-12-25"
+
+
 def test_pseudonyms_are_a_permutation(spark, documents):
     docs = documents([(i, f"203.0.{i // 256}.{i % 256}") for i in range(2000)])
     got = [r.text for r in pseudonyms.pseudonymised(docs, "k").collect()]
