@@ -10,10 +10,16 @@ every piece in the place that its rank has won.
 
 from __future__ import annotations
 
+import base64
+import json
+import os
+import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
@@ -25,17 +31,33 @@ END_OF_TEXT = 2
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_level_tokenizer(path: str):
-    """The tokenizer of a file of ranks: a line for each token, in base 64, and its id.
+# The split of white space goes back step by step and has memory for about a million of them.
+LONG_SPACE = re.compile(r"(?<!\s)\s{500000}")
 
-    It has no special tokens: their names in a text are plain text.
-    """
-    import base64
 
+def byte_level_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Encodes texts by a file of ranks: a line for each token, in base 64, and its id.
+
+    The JSON file of the same name describes the same vocabulary for the tokenizers library,
+    whose ids these are.  Its added tokens, such as an end mark, are one id each where a text
+    holds their names.  That library is slower; it only takes texts with very long white space.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    described = os.path.splitext(path)[0] + ".json"
+    with open(described, encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    steady = cache(lambda: Tokenizer.from_file(described))
+
+    def encode(text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(steady().encode(text, add_special_tokens=False).ids, "<u4")
+        return fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int,
@@ -47,13 +69,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int,
     task's pieces of that length.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, task = byte_level_tokenizer(tokenizer_path), TaskContext.get().partitionId()
+        encode, task = byte_level_encoder(tokenizer_path), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         end_mark = END_OF_TEXT.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokenizer.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes() + end_mark
+                ids = encode(text).tobytes() + end_mark
                 n = len(ids) // 4
                 begin, end = 0, (n - 1) % capacity + 1
                 for piece in range(-(-n // capacity)):

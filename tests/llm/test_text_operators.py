@@ -121,8 +121,8 @@ def test_packed_pieces_are_the_documents(documents):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     plain = Tokenizer.from_file(f"{path}.json")
-    plain.encode_special_tokens = True
-    texts = {1: "two  spaces\n \n and\t tabs ", 2: None, 3: "", 4: LONG, 5: "a b <|endoftext|> c\x00d", 6: " x", 7: "x   y"}
+    texts = {1: "two  spaces\n \n and\t tabs ", 2: None, 3: "", 4: LONG, 5: "a b <|endoftext|> c\x00d", 6: " x", 7: "x   y",
+             8: "<|endoftext|>", 9: "long" + " " * 1_100_000 + "space <|endoftext|>  "}
     texts |= {i: " ".join(words(i, i * 7)) for i in range(10, 40)}
     pieces = packing.pack_documents(documents(list(texts.items())), f"{path}.tiktoken", capacity=256).collect()
     placed = {}
