@@ -3,8 +3,9 @@
 A document's five-word shingles are labelled with their occurrence, so a repeated shingle
 counts as often as it stands there.  Each sketch samples the three shingles with the least
 hashes and keeps them in text order: documents agree on it when they share the shingles and
-their order.  Documents that agree on a sketch meet in a bucket; each is aligned with the
-bucket's pivots, and linked where the alignment keeps 0.8 of all shingles.
+their order.  Documents that agree on a sketch meet in a bucket, and two are linked where
+their alignment keeps 0.8 of all shingles.  One pivot for each bucket finds most classes;
+then all that is left between different classes of a bucket is aligned too.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from orderlake.llm.word_hashes import HashedWords, mixed, slices
 from orderlake.llm.working import written
@@ -22,10 +23,8 @@ from orderlake.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SKETCHES, SAMPLED = 16, 3
-# Documents alike at 0.8 agree on 8 of 16 sketches on average, and on fewer than 2 once in 4,000 times.
-LEAST_AGREEING = 2
-# Most documents of a bucket find their class in the first round; the rest meet more pivots.
-FIRST_PIVOTS, LATER_PIVOTS = 4, 16
+# Larger buckets are dealt into parts of about so many documents.
+PART_SIZE = 250
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
 _FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -93,13 +92,14 @@ def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
 def text_sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(hashlib.sha256(words.tobytes()).digest(), order_sketches(own))
+            rows = [(hashlib.sha256(words.tobytes()).digest(), order_sketches(own), len(own))
                     for words, own in shingles([t or b"" for t in batch["text"]])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "words": [r[0] for r in rows], "keys": [r[1] for r in rows]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "words": [r[0] for r in rows], "keys": [r[1] for r in rows],
+                                "size": [r[2] for r in rows]})
 
     texts = _texts(docs, id_col, text_col)
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(sketch, f"doc_id {kind}, words binary, keys array<long>")
+    return texts.mapInPandas(sketch, f"doc_id {kind}, words binary, keys array<long>, size long")
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -129,15 +129,48 @@ def _linked_classes(pairs: DataFrame, coded: DataFrame, similarity: float) -> Da
     return both.select("class_a", "class_b", "codes_a", "codes_b").mapInPandas(align, f"class_a {kind}, class_b {kind}")
 
 
+def _pairs(left: DataFrame, right: DataFrame, on: list[str], similarity: float) -> DataFrame:
+    """Pairs of documents of different classes that meet, unless their sizes alone rule out a link."""
+    row = F.struct("doc_id", "class_id", "size")
+    x, y = F.col("x"), F.col("y")
+    met = (left.select(*on, row.alias("x")).join(right.select(*on, row.alias("y")), on)
+           .where((x["class_id"] != y["class_id"]) & (F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"]))))
+    return (met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+            .select(x["doc_id"].alias("a"), y["doc_id"].alias("b"), x["class_id"].alias("class_a"), y["class_id"].alias("class_b"))
+            .distinct())
+
+
+def _pivot_pairs(buckets: DataFrame, similarity: float) -> DataFrame:
+    """Every document with the pivot of each of its buckets, the document of the least hash."""
+    classed = buckets.withColumn("class_id", F.col("doc_id"))
+    pivots = (buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id", "size")).alias("pivot"))
+              .select("key", "pivot.doc_id", "pivot.size", F.col("pivot.doc_id").alias("class_id")))
+    return _pairs(pivots, classed, ["key"], similarity)
+
+
+def _remaining_pairs(buckets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes in buckets of more than two.
+
+    One of each such pair is outside the bucket's largest class, so only those documents meet
+    all others.  A large bucket's documents are dealt into parts, and those go to each part.
+    """
+    classed = (buckets.where(F.col("n") > 2).join(labels, "doc_id", "left")
+               .select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("class_id"),
+                       F.ceil(F.col("n") / PART_SIZE).alias("parts")))
+    largest = (classed.groupBy("key", "class_id").count()
+               .groupBy("key").agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest")))
+    outside = classed.join(largest, "key").where("class_id <> largest")
+    return _pairs(outside.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))),
+                  classed.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")), ["key", "part"], similarity)
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Classes of near-duplicate documents: doc_id, class_id (the class's smallest id).
 
     Documents with the same words in the same order share a class from the start; one of
-    them stands for all.  Then rounds link different texts.  Every round takes the next few
-    documents of each bucket as its pivots and aligns them with all others of the bucket that
-    are not yet in their class.  Two rounds compare all of a bucket of up to 21 documents.
-    For larger buckets rounds go on, with twice as many pivots each, until one adds no link.
+    them stands for all.  Then different texts are linked: first every document with the
+    pivot of each of its buckets, then, in buckets of any size, all that are not in one class yet.
 
     Texts of fewer than five words are alike only when their words are equal, and texts
     without words (null, empty) are one class.  One row per input row; rows with a null id
@@ -147,47 +180,22 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     sketched = written(text_sketches(docs, id_col, text_col), "order-sketches")
     stands = sketched.groupBy("words").agg(F.min("doc_id").alias("first_id"))
     distinct = written(stands.join(sketched, (stands["words"] == sketched["words"]) & (F.col("first_id") == F.col("doc_id")))
-                       .select("doc_id", "keys").dropDuplicates(["doc_id"]), "distinct-texts")
-    rows = distinct.select("doc_id", F.explode("keys").alias("key"))
-    shared = rows.groupBy("key").count().where("count > 1").select("key")
+                       .select("doc_id", "keys", "size").dropDuplicates(["doc_id"]), "distinct-texts")
+    rows = distinct.select("doc_id", "size", F.explode("keys").alias("key"))
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = written(rows.join(shared, "key"), "buckets")
 
     wanted = buckets.select("doc_id").distinct()
     coded = written(_coded(texts.join(wanted, "doc_id", "left_semi")), "shingle-codes")
 
-    labels = None
-    turn, done, more = 0, 0, FIRST_PIVOTS
-    while True:
-        classed = (buckets.withColumn("class_id", F.col("doc_id")) if labels is None else
-                   buckets.join(labels, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")))
-        dealt = Window.partitionBy("key").orderBy(F.xxhash64("doc_id"), "doc_id")
-        pivots = (classed.withColumn("place", F.row_number().over(dealt))
-                  .where((F.col("place") > done) & (F.col("place") <= done + more))
-                  .groupBy("key").agg(F.collect_list(F.struct("doc_id", "class_id")).alias("pivots")))
-        others = F.filter("pivots", lambda pivot: pivot["class_id"] != F.col("class_id"))
-        pairs = (classed.join(pivots, "key").select(F.struct("doc_id", "class_id").alias("doc"), F.explode(others).alias("pivot"))
-                 .select(F.least("doc", "pivot").alias("x"), F.greatest("doc", "pivot").alias("y"))
-                 .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
-                         F.col("x.class_id").alias("class_a"), F.col("y.class_id").alias("class_b"))
-                 .distinct())
-        agreeing = F.aggregate(F.zip_with("keys_a", "keys_b", lambda x, y: (x == y).cast("int")), F.lit(0),
-                               lambda total, x: total + F.coalesce(x, F.lit(0)))
-        pairs = (pairs.join(distinct.select(F.col("doc_id").alias("a"), F.col("keys").alias("keys_a")), "a")
-                 .join(distinct.select(F.col("doc_id").alias("b"), F.col("keys").alias("keys_b")), "b")
-                 .where(agreeing >= LEAST_AGREEING).select("a", "b", "class_a", "class_b"))
-        found = written(_linked_classes(pairs, coded, similarity), "links")
-        turn, done, more = turn + 1, done + more, max(LATER_PIVOTS, 2 * more)
-        if found.isEmpty():
-            if turn > 1:
-                break
-            continue
+    links = written(_linked_classes(_pivot_pairs(buckets, similarity), coded, similarity), "links")
+    labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "classes")
+    more = written(_linked_classes(_remaining_pairs(buckets, labels, similarity), coded, similarity).distinct(), "links")
+    if not more.isEmpty():
         # Earlier classes come as stars, so only the new links take steps to settle.
-        links = found if labels is None else found.unionByName(
-            labels.select(F.col("doc_id").alias("class_a"), F.col("component").alias("class_b")))
-        labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "classes")
+        stars = labels.select(F.col("doc_id").alias("class_a"), F.col("component").alias("class_b"))
+        labels = written(connected_components(more.unionByName(stars)).withColumnRenamed("node", "doc_id"), "classes")
     members = sketched.join(stands, "words").select(sketched["doc_id"], "first_id")
-    if labels is None:
-        return members.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("first_id")).alias("class_id"))
     named = labels.select(F.col("doc_id").alias("first_id"), "component")
     return (members.join(named, "first_id", "left")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id")).alias("class_id")))

@@ -60,6 +60,20 @@ def test_near_copies(documents):
     assert rows(near_dedup.near_copies(documents([]))) == []
 
 
+def test_near_copies_in_large_buckets_match_brute_force(documents):
+    base, rng = words(2, 200), random.Random(3)
+    texts = [near_text(base, set(rng.sample(range(200), 4))) for _ in range(400)]
+    own = [s.astype(np.uint32) for _, s in near_dedup.shingles([t.encode() for t in texts])]
+    want = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if want[a] != want[b] and near_dedup.aligned_share(own[a], own[b]) >= 0.8:
+                low, high = sorted((want[a], want[b]))
+                want = [low if c == high else c for c in want]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_copies(documents(list(enumerate(texts)))).collect()}
+    assert 2 < len(set(want)) < 400 and [got[i] for i in range(len(texts))] == want
+
+
 def test_alignment_follows_the_order_of_shingles():
     a = np.arange(100, dtype=np.uint32)
     assert near_dedup.aligned_share(a, a) == 1
