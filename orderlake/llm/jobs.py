@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from orderlake.llm import decontaminate, exact_dedup, near_dedup, packing, passage_dedup, pseudonyms, quality, toxicity, url_filter
+from orderlake.llm import (collocations, decontaminate, exact_dedup, mixing, near_dedup, packing, passage_dedup, pseudonyms,
+                           quality, toxicity, url_filter, vector_codes)
+from orderlake.llm.numbering import numbered
 from orderlake.sources.tables import read_table
 
 URL_RULES = [
@@ -89,3 +92,30 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("spark.orderlake.pseudonymKey", "orderlake")
     return pseudonyms.pseudonymised(read_table(spark, folder, "documents"), key)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes of each document; sources weigh 1, 2, 3 in turn."""
+    docs = read_table(spark, folder, "documents")
+    sources = numbered(docs.select("source").distinct(), F.asc_nulls_last("source"))
+    weights = sources.select("source", (F.col("place") % 3 + 1).alias("weight"))
+    return mixing.source_mix(docs, weights).select("doc_id", "size", "source_size", "target",
+                                                   (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases."""
+    phrases = collocations.collocations(read_table(spark, folder, "documents"))
+    return collocations.ranked(phrases, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four one-byte codes, with its error and that of all vectors of its label."""
+    coded, books = vector_codes.compressed(read_table(spark, folder, "embeddings"), keep=("label",))
+    error = F.aggregate("distances", F.lit(0).cast("long"), lambda total, d: total + d)
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    rows = coded.select("row.vec_id", "row.label", code.alias("code"), error.alias("error"))
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.flat())).encode()).hexdigest()
+    return (rows.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
