@@ -27,14 +27,17 @@ from orderlake.llm.word_hashes import mixed
 from orderlake.llm.working import written
 
 BITS = 1 << 26
-# A prefix's stripe is cut by next word into so many segments at most, by words in the prefix.
-SEGMENTS = np.array([1024, 64, 8, 8, 8], np.uint64)
+# Stripes of hot prefixes are cut by next word into so many segments, by words in the prefix.
+# A prefix is hot when each of its words makes up HOT_SHARE of its language.
+SEGMENTS = np.array([1024, 256, 16, 4, 4], np.uint64)
+HOT_SHARE = 0.001
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # What ends a word, and what ends a piece of text too.
 _BETWEEN = np.isin(np.arange(256), list(b" \t.,;:!?\n\x0b\x0c\r"))
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _END = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
-_STRIPES = "lang string, prefix string, segment int, next array<string>, counts array<long>"
+# ``next`` holds words joined by a space.
+_STRIPES = "lang string, prefix string, segment int, next string, counts array<int>"
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
@@ -76,25 +79,27 @@ def _words(block: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary, np.append(piece[1:] == piece[:-1], False)[:len(begin)]
 
 
-def _stripes(lang: str, order: int, prefixes: pa.Array, prefix: np.ndarray, words: pa.Array, word: np.ndarray,
-             counts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _stripes(lang: str, order: int, prefixes: pa.Array, hot: np.ndarray, prefix: np.ndarray, words: pa.Array,
+             word: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     """One row for each prefix and segment, from phrases of ``order`` words and their counts."""
-    segment = (hashes[word] % SEGMENTS[order - 1]).astype(np.int32)
+    segment = np.where(hot[prefix], hashes[word] % SEGMENTS[order - 1], 0).astype(np.int32)
     by = np.lexsort((segment, prefix))
     prefix, segment, word, counts = prefix[by], segment[by], word[by], counts[by]
     new = np.flatnonzero(np.concatenate(([True], (prefix[1:] != prefix[:-1]) | (segment[1:] != segment[:-1]))))
     ends = pa.array(np.append(new, len(prefix)).astype(np.int32))
     return pa.RecordBatch.from_arrays(
         [pa.array([lang] * len(new), pa.string()), prefixes.take(pa.array(prefix[new])), pa.array(segment[new]),
-         pa.ListArray.from_arrays(ends, words.take(pa.array(word))), pa.ListArray.from_arrays(ends, pa.array(counts))],
+         pc.binary_join(pa.ListArray.from_arrays(ends, words.take(pa.array(word))), " "),
+         pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int32)))],
         ["lang", "prefix", "segment", "next", "counts"])
 
 
-def block_stripes(lang: str, block: bytes, orders: range, frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def block_stripes(lang: str, block: bytes, orders: range, frequent: np.ndarray | None,
+                  hot: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """The stripes of one block for phrases of the given numbers of words.
 
-    ``frequent`` is the bit table that all parts of one word less have to be in; for phrases
-    of more than three words, all pairs.
+    ``frequent`` is the bit table of frequent words, for phrases of two, or of frequent pairs,
+    for longer ones; ``hot`` is that of hot words.
     """
     number, words, joined = _words(block)
     if not len(number):
@@ -102,7 +107,7 @@ def block_stripes(lang: str, block: bytes, orders: range, frequent: np.ndarray |
     hashes = word_hashes(words)
     if orders.start == 1:
         none = pa.array([""])
-        yield _stripes(lang, 1, none, np.zeros(len(words), np.int64), words, np.arange(len(words)), np.bincount(number), hashes)
+        yield _stripes(lang, 1, none, np.array([True]), np.zeros(len(words), np.int64), words, np.arange(len(words)), np.bincount(number), hashes)
         return
     starts = np.flatnonzero(joined)
     if orders.start == 2:
@@ -112,6 +117,7 @@ def block_stripes(lang: str, block: bytes, orders: range, frequent: np.ndarray |
         starts = starts[_in(frequent, bit_places(lang, hashes[number[starts]], hashes[number[starts + 1]]))]
     # Phrases of n words begin at ``starts`` and have the numbers ``phrase`` there.
     phrase, texts = number[starts], words
+    all_hot = word_hot = _in(hot, bit_places(lang, hashes))
     for order in range(2, orders.stop):
         if order > 2:
             goes_on = np.flatnonzero(np.append(starts[1:] == starts[:-1] + 1, False)[:len(starts)])
@@ -123,22 +129,24 @@ def block_stripes(lang: str, block: bytes, orders: range, frequent: np.ndarray |
         prefix, word = pair // len(words), pair % len(words)
         phrase = coded.indices.to_numpy().astype(np.int64)
         if order in orders:
-            yield _stripes(lang, order, texts, prefix, words, word, np.bincount(phrase), hashes)
+            yield _stripes(lang, order, texts, all_hot, prefix, words, word, np.bincount(phrase), hashes)
+        all_hot = all_hot[prefix] & word_hot[word]
         texts = pc.binary_join_element_wise(texts.take(pa.array(prefix)), words.take(pa.array(word)), " ")
 
 
-def phrase_counts(texts: DataFrame, orders: range, block_bytes: int, frequent: np.ndarray | None = None) -> DataFrame:
+def phrase_counts(texts: DataFrame, orders: range, block_bytes: int, frequent: np.ndarray | None = None,
+                  hot: np.ndarray | None = None) -> DataFrame:
     """lang, prefix, next, count of all phrases of ``orders`` words that can be frequent."""
-    table = texts.sparkSession.sparkContext.broadcast(frequent)
+    table = texts.sparkSession.sparkContext.broadcast((frequent, hot))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
                 for block in text_blocks(batch["text"].filter(pc.equal(batch["lang"], lang)), block_bytes):
-                    yield from block_stripes(lang, block, orders, table.value)
+                    yield from block_stripes(lang, block, orders, *table.value)
 
     stripes = texts.mapInArrow(count, _STRIPES).repartition("lang", "prefix", "segment")
-    return (stripes.select("lang", "prefix", "segment", F.explode(F.arrays_zip("next", "counts")).alias("entry"))
+    return (stripes.select("lang", "prefix", "segment", F.explode(F.arrays_zip(F.split("next", " ").alias("next"), "counts")).alias("entry"))
             .groupBy("lang", "prefix", "segment", F.col("entry.next").alias("next"))
             .agg(F.sum("entry.counts").alias("count")).drop("segment"))
 
@@ -170,12 +178,13 @@ def frequent_phrases(docs: DataFrame, min_count: int, block_bytes: int, text_col
                         F.encode(F.col(text_col).cast("string"), "UTF-8").alias("text"))
     often = F.col("count") >= min_count
     every_word = written(phrase_counts(texts, range(1, 2), block_bytes), "words")
+    totals = every_word.groupBy("lang").agg(F.sum("count").alias("n"))
     words = every_word.where(often)
-    pairs = written(phrase_counts(texts, range(2, 3), block_bytes, frequency_bits(words)).where(often), "pairs")
-    longer = written(phrase_counts(texts, range(3, 6), block_bytes, frequency_bits(pairs)).where(often), "phrases")
+    hot = frequency_bits(words.join(totals, "lang").where(F.col("count") >= HOT_SHARE * F.col("n")))
+    pairs = written(phrase_counts(texts, range(2, 3), block_bytes, frequency_bits(words), hot).where(often), "pairs")
+    longer = written(phrase_counts(texts, range(3, 6), block_bytes, frequency_bits(pairs), hot).where(often), "phrases")
     phrases = words.unionByName(pairs).unionByName(longer).withColumn("phrase", F.ltrim(F.concat_ws(" ", "prefix", "next")))
-    return (phrases.withColumn("size", F.size(F.split("phrase", " "))),
-            every_word.groupBy("lang").agg(F.sum("count").alias("n")))
+    return phrases.withColumn("size", F.size(F.split("phrase", " "))), totals
 
 
 def scored_phrases(phrases: DataFrame, totals: DataFrame) -> DataFrame:
