@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlake.contracts import (BY_TOPIC, CUSTOMERS, EVENT_CONTRACTS, ORDER_ITEMS, ORDERS,
-                                 PRODUCTS, REFERENCE_CONTRACTS, SELLERS)
+from orderlake.contracts import (ALL_CONTRACTS, BY_TOPIC, CUSTOMERS, EVENT_CONTRACTS, ORDER_ITEMS,
+                                 ORDERS, PRODUCTS, REFERENCE_CONTRACTS, SELLERS, TopicContract)
 from orderlake.operators import payloads
 from orderlake.operators.cleaning import clean_messages
 from orderlake.plans.silver import silver_table
@@ -38,13 +38,18 @@ def message_source(spark: SparkSession, folder: str, **options) -> DataFrame:
     return ingest.message_stream(spark, path, **options)
 
 
+def ingest_message_log(spark: SparkSession, folder: str, run: str,
+                       contracts: tuple[TopicContract, ...] = ALL_CONTRACTS) -> str:
+    """Stream the folder's whole log into silver tables under ``run``; their folder."""
+    silver = os.path.join(run, "silver")
+    ingest.ingest_topics(spark, lambda _: message_source(spark, folder), contracts, silver,
+                         os.path.join(run, "checkpoints"), name_suffix=f"_{os.path.basename(run)}")
+    return silver
+
+
 def _ingest(spark: SparkSession, folder: str, topics: tuple[str, ...], name: str):
-    run = new_run_dir(spark, name)
-    silver, checkpoints = os.path.join(run, "silver"), os.path.join(run, "checkpoints")
-    contracts = [BY_TOPIC[t] for t in topics]
-    ingest.ingest_topics(spark, message_source(spark, folder), contracts, silver, checkpoints,
-                         name_suffix=f"_{os.path.basename(run)}")
-    return silver, contracts
+    contracts = tuple(BY_TOPIC[t] for t in topics)
+    return ingest_message_log(spark, folder, new_run_dir(spark, name), contracts), contracts
 
 
 def _clean_topic_messages(spark: SparkSession, folder: str, topic: str) -> DataFrame:

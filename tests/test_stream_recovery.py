@@ -11,10 +11,12 @@ def test_a_topic_that_cannot_start_stops_the_others(spark, tmp_path):
     log = str(tmp_path / "log")
     spark.createDataFrame([(None, b"{}", ORDERS.topic, 0, 0, None)], MESSAGE_SCHEMA).write.parquet(log)
     # An output that another checkpoint has written, which the second topic refuses.
-    (tmp_path / "silver" / ORDER_ITEMS.topic / "_spark_metadata").mkdir(parents=True)
+    sink_log = tmp_path / "silver" / ORDER_ITEMS.topic / "_spark_metadata"
+    sink_log.mkdir(parents=True)
+    (sink_log / "0").write_text("v1")
     before = {q.id for q in spark.streams.active}
     with pytest.raises(RuntimeError, match="another checkpoint"):
-        ingest_topics(spark, message_stream(spark, log), [ORDERS, ORDER_ITEMS], str(tmp_path / "silver"),
+        ingest_topics(spark, lambda _: message_stream(spark, log), [ORDERS, ORDER_ITEMS], str(tmp_path / "silver"),
                       str(tmp_path / "checkpoints"), available_now=False, name_suffix="_refused")
     assert {q.id for q in spark.streams.active} <= before
 
