@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import (catalog, components, customers, delivery, enrich, kpis, models, quality,
-                                 sales)
+from orderlake.operators import (catalog, components, customers, delivery, enrich, fulfilment, kpis,
+                                 models, quality, sales)
 from orderlake.plans.silver import silver_table, silver_tables
 from orderlake.sources.tables import read_raw_tables
 
@@ -242,3 +242,17 @@ def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_tables(spark, folder, ("order_payments", "orders"))
     return catalog.monthly_payment_mix(s["order_payments"], s["orders"])
+
+
+def daily_open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.daily_open_order_backlog(silver_table(spark, folder, "orders"))
+
+
+def category_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ("orders", "order_items", "products"))
+    return fulfilment.category_delivery_delay(s["orders"], s["order_items"], s["products"])
+
+
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ("orders", "order_items", "customers"))
+    return fulfilment.late_delivery_causes(s["orders"], s["order_items"], s["customers"])

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.contracts import (ALL_CONTRACTS, BY_TOPIC, CUSTOMERS, EVENT_CONTRACTS, ORDER_ITEMS,
                                  ORDERS, PRODUCTS, REFERENCE_CONTRACTS, SELLERS, TopicContract)
-from orderlake.operators import payloads
+from orderlake.operators import payloads, recounts
 from orderlake.operators.cleaning import clean_messages
 from orderlake.plans.silver import silver_table
 from orderlake.session import new_run_dir, use_utc
@@ -126,6 +126,10 @@ def orders_behind_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.orders_behind_watermark(read_messages(spark, folder))
 
 
+def revenue_double_counting_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return recounts.revenue_double_counting_by_state(read_messages(spark, folder))
+
+
 def message_rows_of_topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """Batch view of one topic's cleaned messages (for checks against streams)."""
     return clean_messages(read_messages(spark, folder), BY_TOPIC[topic])

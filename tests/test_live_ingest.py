@@ -12,6 +12,7 @@ from orderlake.plans import gold, submitted
 from orderlake.sources import sinks
 from orderlake.sources.tables import read_messages
 from orderlake.streaming import ingest
+from tests.compare import rows_of_spark
 
 
 def _same(a, b):
@@ -74,12 +75,12 @@ def test_gold_from_stored_silver_is_replaced_in_both_stores(spark, sf001, tmp_pa
     spark.read.parquet(f"{silver}/orders").limit(5).coalesce(1).write.parquet(str(tmp_path / "uncommitted"))
     os.replace(next((tmp_path / "uncommitted").glob("part-*.parquet")), f"{silver}/orders/part-left-over.parquet")
     db = sinks.embedded_database(spark, str(tmp_path))
-    cleaned = {c.topic: clean_messages(messages, c) for c in ALL_CONTRACTS}
+    cleaned = {c.topic: clean_messages(messages, c).persist() for c in ALL_CONTRACTS}
+    want = {name: rows_of_spark(kpi(cleaned)) for name, kpi in kpis.GOLD_KPIS.items()}
     for _ in range(2):
         gold.refresh_from_stored_silver(spark, silver, root, db)
         for stored in (gold.read_gold(spark, root), gold.read_gold(spark, root, db)):
-            for name, kpi in kpis.GOLD_KPIS.items():
-                _same(stored[name], kpi(cleaned))
+            assert {name: rows_of_spark(table) for name, table in stored.items()} == want
     measures = gold.gold_measures(gold.read_gold(spark, root, db))
     assert measures.count() == sum(t.count() * (len(t.columns) - 2 + (gold.SUBGROUPS[n] is None))
                                    for n, t in gold.read_gold(spark, root).items())
