@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from orderlake.contracts import (ALL_CONTRACTS, BY_TOPIC, CUSTOMERS, EVENT_CONTRACTS, ORDER_ITEMS,
                                  ORDERS, PRODUCTS, REFERENCE_CONTRACTS, SELLERS, TopicContract)
@@ -144,15 +143,17 @@ def _run(spark: SparkSession, name: str) -> tuple[str, str]:
 def deduplicate_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each order id once in silver: its first message in log order."""
     run, name = _run(spark, "dedup_orders")
-    silver = os.path.join(run, "silver", "orders")
-    stateful.deduplicate_stream(message_source(spark, folder), ORDERS, "order_id", silver,
-                                os.path.join(run, "checkpoints", "orders"), name)
-    return stateful.Ledger(spark, silver, _orders_schema(spark)).read()
+    return stateful.deduplicate_stream(message_source(spark, folder), ORDERS, "order_id",
+                                       os.path.join(run, "silver", "orders"),
+                                       os.path.join(run, "checkpoints", "orders"), name)
 
 
-def _orders_schema(spark: SparkSession) -> StructType:
-    schema = stateful.positioned_schema(spark, ORDERS)
-    return StructType([schema[c] for c in ORDERS.columns])
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's record with the time span it was valid."""
+    run, name = _run(spark, "customer_history")
+    return stateful.history_stream(message_source(spark, folder), CUSTOMERS, "customer_id",
+                                   os.path.join(run, "history"),
+                                   os.path.join(run, "checkpoints", "customers"), name)
 
 
 def _upsert(spark: SparkSession, folder: str, contract, key: str,

@@ -32,6 +32,12 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for working folders that the caller itself has made in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def has_children(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0

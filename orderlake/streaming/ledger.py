@@ -72,11 +72,16 @@ class DayLedger:
 
 
 class VersionedTable:
-    """State replaced as a whole at each micro-batch, one version per batch."""
+    """State replaced as a whole at each micro-batch, one version per batch.
+
+    A batch needs the version before it, and its replay does too.  Older versions that this
+    object has written are deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
                  initial: DataFrame | None = None):
         self.spark, self.root, self.schema, self.initial = spark, root, schema, initial
+        self._written: list[str] = []
 
     def _versions(self) -> list[int]:
         names = storage.list_names(self.spark, self.root)
@@ -93,8 +98,12 @@ class VersionedTable:
             os.path.join(self.root, f"{VERSION}={versions[-1]}"))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self.root, f"{VERSION}={batch_id}"))
+        path = os.path.join(self.root, f"{VERSION}={batch_id}")
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        if path not in self._written:
+            self._written.append(path)
+        while len(self._written) > 2:
+            storage.remove_own(self.spark, self._written.pop(0))
 
 
 class BucketedTable:
@@ -102,9 +111,10 @@ class BucketedTable:
 
     A merge rewrites only the buckets that hold the keys it changes: the merged
     buckets are staged under ``_staging/batch_id=<n>`` and then swapped in with a
-    dynamic partition overwrite.  A batch that failed during the swap has left some
-    buckets half replaced; its replay calls ``finish_swap``, which takes all of them
-    from the complete staged copy instead of merging again.
+    dynamic partition overwrite.  After that the staged copy is deleted.  A
+    batch that failed during the swap has left some buckets half replaced; its replay
+    calls ``finish_swap``, which takes all of them from the complete staged copy instead
+    of merging again.
     """
 
     BUCKET = "bucket"
@@ -139,11 +149,11 @@ class BucketedTable:
         if emptied and self.exists():
             raise RuntimeError(f"merge would empty buckets {emptied[:5]}")
         self._swap_in(staged)
+        storage.remove_own(self.spark, staged)
 
     def _swap_in(self, staged: str) -> None:
         (self.spark.read.parquet(staged).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.BUCKET).parquet(self.table))
-        storage.mark(self.spark, os.path.join(staged, "_swapped"))
 
     def finish_swap(self, batch_id: int) -> bool:
         """Complete the swap of a batch that was staged whole but not swapped in; False if none."""
@@ -152,6 +162,8 @@ class BucketedTable:
                 or storage.exists(self.spark, os.path.join(staged, "_swapped"))):
             return False
         self._swap_in(staged)
+        # An earlier run may have staged it, so it is marked and not deleted.
+        storage.mark(self.spark, os.path.join(staged, "_swapped"))
         return True
 
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 
 from orderlake.contracts import CANCELED, TopicContract
 from orderlake.operators.cleaning import clean_messages
@@ -35,9 +35,19 @@ def positioned_rows(messages: DataFrame, contract: TopicContract) -> DataFrame:
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str, name: str,
-                available_now: bool = True):
-    """Run ``handler(batch_df, batch_id)`` for each micro-batch of ``stream``."""
-    writer = (stream.writeStream.foreachBatch(handler)
+                available_now: bool = True, output_mode: str = "append"):
+    """Run ``handler(batch_df, batch_id)`` for each micro-batch of ``stream``.
+
+    The batch is kept while the handler runs, so several actions parse it once.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).queryName(name))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -60,21 +70,36 @@ def last_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def deduplicate_stream(messages: DataFrame, contract: TopicContract, key: str,
-                       silver: str, checkpoint: str, name: str) -> None:
-    """Append each key's first message (in message order) to ``silver`` once.
+                       silver: str, checkpoint: str, name: str) -> DataFrame:
+    """Append each key's first message (in message order) to ``silver``; read it back.
 
-    The silver ledger doubles as the state: a batch keeps only candidates whose
-    key no earlier batch wrote.
+    The state store keeps the first row so far of each key and nothing else.  A micro-batch
+    appends the keys it has touched.  When an earlier message arrives late, its row is
+    appended as a correction, and the reader takes the first of a key's rows.
     """
     spark = messages.sparkSession
     columns = list(contract.columns)
-    schema = positioned_schema(spark, contract)
-    out = Ledger(spark, silver, StructType([schema[c] for c in columns]))
+    out = Ledger(spark, silver, positioned_schema(spark, contract))
+    row = F.struct(*columns, *POSITION)
+    firsts = (positioned_rows(messages, contract).groupBy(F.col(key).alias("_key"))
+              .agg(F.min_by(row, position_struct()).alias("_row")).select("_row.*"))
+    run_batches(firsts, out.write, checkpoint, name, output_mode="update")
+    return first_per_key(out.read(), key, columns)
+
+
+def merge_stream(messages: DataFrame, contract: TopicContract, table: BucketedTable, merge,
+                 checkpoint: str, name: str) -> None:
+    """Merge each micro-batch into the buckets of ``table`` that hold its keys.
 
+    ``merge(stored, new)`` gives the whole new content of those buckets.  A batch can be
+    merged twice when a run ends between the merge and the checkpoint.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(batch, key, columns)
-        seen = out.read(before=batch_id).select(key)
-        out.write(firsts.join(seen, key, "left_anti"), batch_id)
+        if table.finish_swap(batch_id):
+            return
+        touched = sorted(r[0] for r in batch.select(table.bucket_of(table.key)).distinct().collect())
+        if touched:
+            table.replace_buckets(merge(table.read(touched), batch), touched, batch_id)
 
     run_batches(positioned_rows(messages, contract), handle, checkpoint, name)
 
@@ -100,24 +125,63 @@ def upsert_stream(messages: DataFrame, contract: TopicContract, key: str, table_
                                           for c in POSITION])
         table.replace_buckets(initial, list(range(buckets)), -1)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.finish_swap(batch_id):
-            return
-        latest = last_per_key(batch, key, columns)
-        touched = sorted(r[0] for r in latest.select(table.bucket_of(key)).distinct().collect())
-        if not touched:
-            return
-        previous = table.read(touched)
-        untouched = previous.join(latest.select(key), key, "left_anti")
-        contested = previous.join(latest.select(key), key, "left_semi").where(
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        latest = last_per_key(new, key, columns)
+        untouched = stored.join(latest.select(key), key, "left_anti")
+        contested = stored.join(latest.select(key), key, "left_semi").where(
             F.col("offset").isNotNull())
-        merged = last_per_key(contested.unionByName(latest), key, columns)
-        table.replace_buckets(untouched.unionByName(merged), touched, batch_id)
+        return untouched.unionByName(last_per_key(contested.unionByName(latest), key, columns))
 
-    run_batches(positioned_rows(messages, contract), handle, checkpoint, name)
+    merge_stream(messages, contract, table, merge, checkpoint, name)
     return table
 
 
+HISTORY_FIELDS = (StructField("version", IntegerType()), StructField("opens", BooleanType()),
+                  StructField("valid_to", TimestampType()))
+
+
+def with_versions(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Positioned rows with the version they belong to.
+
+    Consecutive equal rows of a key are one version; ``opens`` marks its first row and
+    ``valid_to`` is when the next version opens.
+    """
+    in_order = Window.partitionBy(key).orderBy(*POSITION)
+    backwards = (Window.partitionBy(key).orderBy(*[F.desc(c) for c in POSITION])
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    record = F.struct(*columns)
+    return (rows.withColumn("opens", ~record.eqNullSafe(F.lag(record).over(in_order)))
+            .withColumn("version", F.count_if("opens").over(in_order).cast("int"))
+            .withColumn("valid_to", F.last(F.when(F.col("opens"), F.col("timestamp")), True).over(backwards)))
+
+
+def history_stream(messages: DataFrame, contract: TopicContract, key: str, table_root: str,
+                   checkpoint: str, name: str, buckets: int = 64) -> DataFrame:
+    """Keep every version of a topic's records with the time it was valid; read it back.
+
+    The table holds each message's row, because a late message can split a version or join
+    two.  A micro-batch derives the versions of its own keys anew and rewrites only their
+    buckets.
+    """
+    spark = messages.sparkSession
+    columns = list(contract.columns)
+    schema = positioned_schema(spark, contract)
+    stored_schema = StructType([schema[c] for c in columns + list(POSITION)] + list(HISTORY_FIELDS))
+    table = BucketedTable(spark, table_root, stored_schema, key, buckets)
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        keys = new.select(key).distinct()
+        known = stored.join(keys, key, "left_semi").select(*columns, *POSITION)
+        rows = known.unionByName(new.select(*columns, *POSITION)).dropDuplicates(["partition", "offset"])
+        return (stored.join(keys, key, "left_anti")
+                .unionByName(with_versions(rows, key, columns)))
+
+    merge_stream(messages, contract, table, merge, checkpoint, name)
+    return (table.read().where("opens")
+            .select(*columns, "version", F.col("timestamp").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
+
+
 HOUR_STATE = StructType([
     StructField("window_start", TimestampType()),
     StructField("order_id", StringType()),
@@ -201,13 +265,13 @@ def heavy_hitters(messages: DataFrame, contract: TopicContract, key: str, state_
     """
     spark = messages.sparkSession
     summary = VersionedTable(spark, os.path.join(state_root, "summary"), HEAVY_STATE)
-    total = Ledger(spark, os.path.join(state_root, "lines"), TOTAL_STATE)
+    total = VersionedTable(spark, os.path.join(state_root, "lines"), TOTAL_STATE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(F.col(key).alias("seller_id")).agg(
             F.count(F.lit(1)).alias("count"))
-        total.write(counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long")
-                               .alias("lines")), batch_id)
+        lines = total.read(before=batch_id).unionByName(counts.select(F.col("count").alias("lines")))
+        total.write(lines.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("lines")), batch_id)
         merged = (summary.read(before=batch_id).unionByName(counts)
                   .groupBy("seller_id").agg(F.sum("count").cast("long").alias("count")))
         cut = (merged.orderBy(F.col("count").desc()).limit(counters + 1)
