@@ -1,9 +1,10 @@
 """Near-duplicate documents by order MinHash and banded alignment.
 
 A document's five-word shingles are labelled with their occurrence, so a repeated shingle
-counts as often as it stands there.  Each sketch samples the three shingles with the least
-hashes and keeps them in text order: documents agree on it when they share the shingles and
-their order.  Documents that agree on a sketch meet in a bucket, and two are linked where
+counts as often as it stands there.  Each sketch samples the shingles with the least hashes
+and keeps them in text order: documents agree on it when they share the shingles and their
+order.  Longer texts have more and larger samples, so that a passage which many texts share
+does not bring them together.  Documents that agree on a sketch meet in a bucket, and two are linked where
 their alignment keeps 0.8 of all shingles.  One pivot for each bucket finds most classes;
 then all that is left between different classes of a bucket is aligned too.
 """
@@ -22,12 +23,14 @@ from orderlake.llm.working import written
 from orderlake.operators.components import connected_components
 
 SHINGLE_WORDS = 5
-SKETCHES, SAMPLED = 16, 3
+# Texts of so many shingles, up to so many, have so many sketches of so many shingles.  Texts
+# alike at 0.8 differ in length by a quarter at most, so they have a family in common.
+FAMILIES = ((1, 64, 16, 3), (48, 1 << 62, 32, 8))
 # Larger buckets are dealt into parts of about so many documents.
 PART_SIZE = 250
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
-_FACTORS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mixed(np.arange(1, max(f[2] for f in FAMILIES) + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingles(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -52,19 +55,22 @@ def shingles(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def order_sketches(own: np.ndarray) -> np.ndarray:
     """A key per sketch from its least shingles in text order; none without shingles."""
-    n = min(SAMPLED, len(own))
-    if not n:
-        return np.zeros(0, np.int64)
-    sampled = np.empty((n, SKETCHES), np.uint64)
-    for i, factor in enumerate(_FACTORS):
+    keys = [_sketches(own, sketches, sampled) for least, below, sketches, sampled in FAMILIES if least <= len(own) < below]
+    return np.concatenate([np.zeros(0, np.int64), *keys])
+
+
+def _sketches(own: np.ndarray, sketches: int, most: int) -> np.ndarray:
+    n = min(most, len(own))
+    sampled = np.empty((n, sketches), np.uint64)
+    for i, factor in enumerate(_FACTORS[:sketches]):
         values = own * factor
         values ^= values >> np.uint64(29)
         values *= np.uint64(0xBF58476D1CE4E5B9)
         least = np.argpartition(values, n - 1)[:n] if len(own) > n else np.arange(n)
         sampled[:, i] = own[np.sort(least)]
-    keys = np.arange(SKETCHES, dtype=np.uint64)
+    keys = np.arange(sketches, dtype=np.uint64) + np.uint64(most << 32)
     for row in sampled:
-        keys = mixed(keys * _FACTORS ^ row)
+        keys = mixed(keys * _FACTORS[:sketches] ^ row)
     return keys.view(np.int64)
 
 

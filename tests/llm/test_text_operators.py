@@ -218,3 +218,17 @@ def test_pseudonyms_are_a_permutation(spark, documents):
     docs = documents([(i, f"203.0.{i // 256}.{i % 256}") for i in range(2000)])
     got = [r.text for r in pseudonyms.pseudonymised(docs, "k").collect()]
     assert len(set(got)) == 2000
+
+
+def test_texts_alike_agree_on_a_sketch_at_any_length():
+    rng, pairs = random.Random(9), []
+    while len(pairs) < 1500:
+        base = words(rng.random(), rng.randrange(8, 400))
+        changed = set(rng.sample(range(len(base)), rng.randrange(0, len(base) // 25 + 2)))
+        other = near_text(base, changed).split()[:rng.randrange(len(base) * 4 // 5, len(base) + 1)]
+        (_, a), (_, b) = near_dedup.shingles([" ".join(base).encode(), " ".join(other).encode()])
+        share = near_dedup.aligned_share(a.astype(np.uint32), b.astype(np.uint32))
+        if 0.8 <= share <= 0.9:
+            pairs.append((share, len(np.intersect1d(near_dedup.order_sketches(a), near_dedup.order_sketches(b))) > 0))
+    found = sum(met for _, met in pairs) / len(pairs)
+    assert found >= 0.99, found
