@@ -26,11 +26,13 @@ SHINGLE_WORDS = 5
 # Texts of so many shingles, up to so many, have so many sketches of so many shingles.  Texts
 # alike at 0.8 differ in length by a quarter at most, so they have a family in common.
 FAMILIES = ((1, 64, 16, 3), (48, 1 << 62, 32, 8))
+# Buckets of more than LARGE longer texts are split by so many sketches of so many shingles.
+LARGE, SPLIT = 50, (96, 16)
 # Larger buckets are dealt into parts of about so many documents.
 PART_SIZE = 250
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
-_FACTORS = mixed(np.arange(1, max(f[2] for f in FAMILIES) + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mixed(np.arange(1, SPLIT[0] + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingles(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,8 +56,12 @@ def shingles(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def order_sketches(own: np.ndarray) -> np.ndarray:
-    """A key per sketch from its least shingles in text order; none without shingles."""
-    keys = [_sketches(own, sketches, sampled) for least, below, sketches, sampled in FAMILIES if least <= len(own) < below]
+    """A key per sketch from its least shingles in text order; none without shingles.
+
+    The last bit is the number of the family.
+    """
+    keys = [_sketches(own, sketches, sampled) & ~1 | family
+            for family, (least, below, sketches, sampled) in enumerate(FAMILIES) if least <= len(own) < below]
     return np.concatenate([np.zeros(0, np.int64), *keys])
 
 
@@ -154,13 +160,33 @@ def _pivot_pairs(buckets: DataFrame, similarity: float) -> DataFrame:
     return _pairs(pivots, classed, ["key"], similarity)
 
 
+def _split_buckets(buckets: DataFrame, coded: DataFrame) -> DataFrame:
+    """The buckets whose pivots have not settled them, large ones of longer texts in smaller parts.
+
+    A long passage brings texts into one bucket that are not alike.  They seldom agree on a
+    larger sample, while texts that are alike still agree on one of many.
+    """
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["doc_id", "size"]].assign(
+                keys=[_sketches(mixed(np.frombuffer(c, np.uint32).astype(np.uint64)), *SPLIT) for c in batch["codes"]])
+
+    large = (F.col("n") > LARGE) & (F.col("key").bitwiseAND(1) == 1)
+    texts = coded.join(buckets.where(large).select("doc_id", "size").distinct(), "doc_id")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = written(texts.select("doc_id", "size", "codes").mapInPandas(sketch, f"doc_id {kind}, size long, keys array<long>")
+                   .select("doc_id", "size", F.explode("keys").alias("key")), "split-buckets")
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return buckets.where(~large & (F.col("n") > 2)).unionByName(rows.join(shared, "key"))
+
+
 def _remaining_pairs(buckets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of different classes in buckets of more than two.
+    """All pairs of different classes in the buckets.
 
     One of each such pair is outside the bucket's largest class, so only those documents meet
     all others.  A large bucket's documents are dealt into parts, and those go to each part.
     """
-    classed = (buckets.where(F.col("n") > 2).join(labels, "doc_id", "left")
+    classed = (buckets.join(labels, "doc_id", "left")
                .select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("class_id"),
                        F.ceil(F.col("n") / PART_SIZE).alias("parts")))
     largest = (classed.groupBy("key", "class_id").count()
@@ -176,7 +202,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
 
     Documents with the same words in the same order share a class from the start; one of
     them stands for all.  Then different texts are linked: first every document with the
-    pivot of each of its buckets, then, in buckets of any size, all that are not in one class yet.
+    pivot of each of its buckets, then all that are not in one class yet, in buckets of any size;
+    large buckets are split by further sketches first.
 
     Texts of fewer than five words are alike only when their words are equal, and texts
     without words (null, empty) are one class.  One row per input row; rows with a null id
@@ -196,7 +223,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
 
     links = written(_linked_classes(_pivot_pairs(buckets, similarity), coded, similarity), "links")
     labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "classes")
-    more = written(_linked_classes(_remaining_pairs(buckets, labels, similarity), coded, similarity).distinct(), "links")
+    open_buckets = written(_split_buckets(buckets, coded), "buckets")
+    more = written(_linked_classes(_remaining_pairs(open_buckets, labels, similarity), coded, similarity).distinct(), "links")
     if not more.isEmpty():
         # Earlier classes come as stars, so only the new links take steps to settle.
         stars = labels.select(F.col("doc_id").alias("class_a"), F.col("component").alias("class_b"))
