@@ -5,8 +5,9 @@ counts as often as it stands there.  Each sketch samples the shingles with the l
 and keeps them in text order: documents agree on it when they share the shingles and their
 order.  Longer texts have more and larger samples, so that a passage which many texts share
 does not bring them together.  Documents that agree on a sketch meet in a bucket, and two are linked where
-their alignment keeps 0.8 of all shingles.  One pivot for each bucket finds most classes;
-then all that is left between different classes of a bucket is aligned too.
+their alignment keeps 0.8 of all shingles.  One pivot for each bucket finds most classes.
+Documents of buckets that still hold several classes then meet again by their rarest
+shingles, which misses no link between them and splits the texts of a common passage.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from orderlake.llm.word_hashes import HashedWords, mixed, slices
 from orderlake.llm.working import written
@@ -26,7 +27,7 @@ SHINGLE_WORDS = 5
 # Texts of so many shingles, up to so many, have so many sketches of so many shingles.  Texts
 # alike at 0.8 differ in length by a quarter at most, so they have a family in common.
 FAMILIES = ((1, 64, 16, 3), (48, 1 << 62, 32, 8))
-# Larger buckets are dealt into parts of about so many documents.
+# The documents of a frequent shingle are dealt into parts of about so many.
 PART_SIZE = 250
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
@@ -136,11 +137,16 @@ def _linked_classes(pairs: DataFrame, coded: DataFrame, similarity: float) -> Da
 
 
 def _pairs(left: DataFrame, right: DataFrame, on: list[str], similarity: float) -> DataFrame:
-    """Pairs of documents of different classes that meet, unless their sizes alone rule out a link."""
-    row = F.struct("doc_id", "class_id", "size")
+    """Pairs of documents of different classes that meet and may be alike.
+
+    ``most`` is the most shingles that a document can share with one it meets here.
+    """
+    row = F.struct("doc_id", "class_id", "size", "most")
     x, y = F.col("x"), F.col("y")
+    # Texts alike share at least similarity / (1 + similarity) of all their shingles together.
+    enough = (1 + similarity) * F.least(x["most"], y["most"]) >= similarity * (x["size"] + y["size"]) - 1e-6
     met = (left.select(*on, row.alias("x")).join(right.select(*on, row.alias("y")), on)
-           .where((x["class_id"] != y["class_id"]) & (F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"]))))
+           .where((x["class_id"] != y["class_id"]) & enough))
     return (met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
             .select(x["doc_id"].alias("a"), y["doc_id"].alias("b"), x["class_id"].alias("class_a"), y["class_id"].alias("class_b"))
             .distinct())
@@ -148,26 +154,57 @@ def _pairs(left: DataFrame, right: DataFrame, on: list[str], similarity: float)
 
 def _pivot_pairs(buckets: DataFrame, similarity: float) -> DataFrame:
     """Every document with the pivot of each of its buckets, the document of the least hash."""
-    classed = buckets.withColumn("class_id", F.col("doc_id"))
+    classed = buckets.select("key", "doc_id", F.col("doc_id").alias("class_id"), "size", F.col("size").alias("most"))
     pivots = (buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id", "size")).alias("pivot"))
-              .select("key", "pivot.doc_id", "pivot.size", F.col("pivot.doc_id").alias("class_id")))
+              .select("key", "pivot.doc_id", F.col("pivot.doc_id").alias("class_id"), "pivot.size", F.col("pivot.size").alias("most")))
     return _pairs(pivots, classed, ["key"], similarity)
 
 
-def _remaining_pairs(buckets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of different classes in buckets of more than two.
+def _unsettled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, class_id and size of the documents in buckets that hold more than one class.
+
+    Buckets of two are settled: one of the two was the pivot.
+    """
+    classed = (buckets.where("n > 2").join(labels, "doc_id", "left")
+               .select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("class_id")))
+    several = classed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
+    return classed.join(several, "key", "left_semi").select("doc_id", "class_id", "size").distinct()
+
+
+def _rare_shingles(docs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
+    """Each document's rarest shingles, as many as it needs to meet all that are alike.
+
+    With all shingles in one order, rare ones first, two texts share none before the first
+    that both have.  So that one has enough shingles after it in both texts, or they are not
+    alike.  A passage that many texts share counts as frequent and comes last: it brings texts
+    together only where they consist of little else.
+    """
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(codes=[np.unique(np.frombuffer(c, np.int32)) for c in batch["codes"]])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    arrays = (docs.join(coded, "doc_id").select("doc_id", "class_id", "size", "codes")
+              .mapInPandas(listed, f"doc_id {kind}, class_id {kind}, size long, codes array<int>"))
+    rows = written(arrays.select("doc_id", "class_id", "size", F.explode("codes").alias("code")), "shingles")
+    known = rows.join(rows.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "code")
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("code"))
+    return known.withColumn("most", F.row_number().over(frequent_first)).where(F.col("most") >= similarity * F.col("size") - 1e-6)
+
+
+def _remaining_pairs(rare: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that share a rare shingle and may be alike.
 
-    One of each such pair is outside the bucket's largest class, so only those documents meet
-    all others.  A large bucket's documents are dealt into parts, and those go to each part.
+    One of each such pair is outside the shingle's largest class, so only those documents meet
+    all others.  Many documents of one shingle are dealt into parts, and those go to each part.
     """
-    classed = (buckets.where(F.col("n") > 2).join(labels, "doc_id", "left")
-               .select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("class_id"),
-                       F.ceil(F.col("n") / PART_SIZE).alias("parts")))
-    largest = (classed.groupBy("key", "class_id").count()
-               .groupBy("key").agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest")))
-    outside = classed.join(largest, "key").where("class_id <> largest")
-    return _pairs(outside.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))),
-                  classed.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")), ["key", "part"], similarity)
+    by_class = rare.groupBy("code", "class_id").count()
+    largest = (by_class.groupBy("code").agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
+                                            F.ceil(F.sum("count") / PART_SIZE).alias("parts"), F.count(F.lit(1)).alias("classes"))
+               .where("classes > 1"))
+    met = written(rare.join(largest, "code"), "rare-shingles")
+    outside = met.where("class_id <> largest").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return _pairs(outside, met.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")), ["code", "part"], similarity)
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -176,7 +213,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
 
     Documents with the same words in the same order share a class from the start; one of
     them stands for all.  Then different texts are linked: first every document with the
-    pivot of each of its buckets, then, in buckets of any size, all that are not in one class yet.
+    pivot of each of its buckets, then, in buckets of any size, all that are not in one class yet
+    and share a shingle rare enough.
 
     Texts of fewer than five words are alike only when their words are equal, and texts
     without words (null, empty) are one class.  One row per input row; rows with a null id
@@ -196,7 +234,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
 
     links = written(_linked_classes(_pivot_pairs(buckets, similarity), coded, similarity), "links")
     labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "classes")
-    more = written(_linked_classes(_remaining_pairs(buckets, labels, similarity), coded, similarity).distinct(), "links")
+    rare = written(_rare_shingles(_unsettled(buckets, labels), coded, similarity), "rare-shingles")
+    more = written(_linked_classes(_remaining_pairs(rare, similarity), coded, similarity).distinct(), "links")
     if not more.isEmpty():
         # Earlier classes come as stars, so only the new links take steps to settle.
         stars = labels.select(F.col("doc_id").alias("class_a"), F.col("component").alias("class_b"))
