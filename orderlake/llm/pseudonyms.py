@@ -11,17 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 ROUNDS = 8
-EMAIL = r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+EMAIL = r"(?<![\p{L}\w.+-])[\p{L}\w][\p{L}\w.+-]*+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)++"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d)"
 PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w]|[.-]\d)"
-DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w]|[./-]\d)"
+# Numbers of other countries are grouped in many ways, so only the plus sign tells them.
+ABROAD = r"(?<![\w.+])\+(?:\d[ .()-]{0,2}){7,14}\d(?![\w]|[.-]\d)"
+# A time of day may follow a date after a T.
+DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?!(?!T\d)\w|[./-]\d)"
 # Groups of four run on through a year or another card that follows; the Luhn sum tells which are cards.
 FOURS = r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?![\w@+]|[.-]\w|[ ]\d{3}[ .-]\d{4})|(?:[ -]\d{4})*)"
 # A card number stands unbroken or in the groups that issuers print.
 CARD = (r"(?<![\w.+-])(?:" + FOURS + r"|\d{4}[ -](?:\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{4}[ -]\d{5})|\d{6}[ -]\d{13}|\d{13,19})"
         r"(?![\w]|[.-]\d)")
 # Dates and phone numbers come first: their digits could begin a card number.
-PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
+PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, ABROAD, CARD))
 # Dates are permuted among these 73,000 days, from 1900-01-01 on.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 
@@ -77,22 +80,30 @@ def _luhn(digits: Column) -> Column:
 
 def _cards_among_fours(value: Column) -> Column:
     """Where card numbers begin in a row of groups of four, counted in groups; empty for other values."""
-    four = lambda i: F.regexp_replace(F.substring(value, i * 5 + 1, F.lit(19)), "[^0-9]", "")
-    begins = F.when(value.rlike("^" + FOURS + "$"), F.sequence(F.lit(0), F.floor((F.length(value) + 1) / 5).cast("int") - 4))
+    def valid(groups: Column) -> Column:
+        first = F.sequence(F.lit(0), F.floor((F.length(value) + 1) / 5).cast("int") - 4)
+        return F.filter(first, lambda i: F.exists(F.array(F.array_join(F.slice(groups, i + 1, 4), "")), lambda four: _luhn(four) % 10 == 0))
+
+    groups = F.filter(F.array(value), lambda v: v.rlike("^" + FOURS + "$"))
+    begins = F.flatten(F.transform(F.transform(groups, lambda v: F.split(v, "[ -]")), valid))
     # Cards do not overlap: the next one begins four groups later at the earliest.
-    return F.aggregate(F.coalesce(begins, F.array().cast("array<int>")), F.array().cast("array<int>"), lambda found, i: F.when(
-        (F.coalesce(F.try_element_at(found, F.lit(-1)), F.lit(-4)) + 4 <= i) & (_luhn(four(i)) % 10 == 0),
-        F.concat(found, F.array(i))).otherwise(found))
+    return F.aggregate(begins, F.array().cast("array<int>"), lambda found, i: F.when(
+        F.coalesce(F.try_element_at(found, F.lit(-1)), F.lit(-4)) + 4 <= i, F.concat(found, F.array(i))).otherwise(found))
 
 
 def _cards(value: Column, key: str) -> Column:
     """Replaces the card numbers of a match of ``CARD``; other numbers beside them stay."""
-    places = F.transform(_cards_among_fours(value), lambda i: F.struct((i * 5).alias("begin"), F.lit(19).alias("size")))
-    whole = F.array(F.struct(F.lit(0).alias("begin"), F.length(value).alias("size")))
-    chosen = F.transform(F.array(places), lambda some: F.when(F.size(some) > 0, some).otherwise(whole))[0]
-    return F.aggregate(chosen, value, lambda text, at: F.concat(
-        F.substring(text, F.lit(1), at["begin"]), _card(F.substring(text, at["begin"] + 1, at["size"]), key),
-        F.substring(text, at["begin"] + at["size"] + 1, F.length(text))))
+    places = F.transform(_cards_among_fours(value), lambda i: F.struct((i * 5).alias("begin"), (i * 5 + 19).alias("end")))
+    whole = F.array(F.struct(F.lit(0).alias("begin"), F.length(value).alias("end")))
+
+    def joined(at: Column) -> Column:
+        cards = F.transform(F.transform(at, lambda p: F.substring(value, p["begin"] + 1, p["end"] - p["begin"])), lambda n: _card(n, key))
+        ends = F.concat(F.array(F.lit(0)), at["end"])
+        begins = F.concat(at["begin"], F.array(F.length(value)))
+        between = F.zip_with(ends, begins, lambda end, begin: F.substring(value, end + 1, begin - end))
+        return F.array_join(F.zip_with(between, cards, lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
+
+    return F.transform(F.transform(F.array(places), lambda some: F.when(F.size(some) > 0, some).otherwise(whole)), joined)[0]
 
 
 def _card(value: Column, key: str) -> Column:
@@ -114,6 +125,13 @@ def _phone(value: Column, key: str) -> Column:
                     _refilled(tail, _permuted(digits, 10, "phone", key), "[^0-9]"))
 
 
+def _phone_abroad(value: Column, key: str) -> Column:
+    """The plus sign and the first digits stay: one after +1 and +7, two for other countries."""
+    kept = F.regexp_extract(value, r"^(\+(?:[17]|\d[ .()-]*\d))", 1)
+    tail = F.substring(value, F.length(kept) + 1, F.length(value))
+    return F.concat(kept, _refilled(tail, _permuted(F.regexp_replace(tail, "[^0-9]", ""), 10, "phone", key), "[^0-9]"))
+
+
 def _address(value: Column, key: str) -> Column:
     octet = lambda i: F.split(value, r"\.")[i].cast("long")
     side = F.lit(65536).cast("long")
@@ -132,11 +150,11 @@ def _date(value: Column, key: str) -> Column:
     month_first = ~iso & (pieces[1].cast("int") > 12)
     text = F.when(iso, value).when(month_first, F.concat_ws("-", pieces[2], pieces[0], pieces[1])).otherwise(
         F.concat_ws("-", pieces[2], pieces[1], pieces[0]))
-    day = F.datediff(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    day = F.datediff(F.try_to_timestamp(text, F.lit("yyyy-M-d")).cast("date"), F.lit(FIRST_DAY).cast("date"))
     many, few = (F.lit(n).cast("long") for n in DAYS)
     pair = _feistel(F.floor(day / few), F.pmod(day, few), many, few, "date", key)
     new = F.transform(F.array(pair), lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * few + p["b"]).cast("int")))[0]
-    mark = F.substring(value, 3, 1)
+    mark = F.regexp_extract(value, "([./])", 1)
     first, second = (F.when(month_first, F.date_format(new, a)).otherwise(F.date_format(new, b)) for a, b in (("MM", "dd"), ("dd", "MM")))
     shown = F.when(iso, F.date_format(new, "yyyy-MM-dd")).otherwise(F.concat(first, mark, second, mark, F.date_format(new, "yyyy")))
     return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), shown).otherwise(value)
@@ -159,12 +177,17 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike("^" + ADDRESS + "$"), _address(value, key))
             .when(value.rlike("^" + DATE + "$"), _date(value, key))
             .when(value.rlike("^" + PHONE + "$"), _phone(value, key))
+            .when(value.startswith("+"), _phone_abroad(value, key))
             .otherwise(_cards(value, key)))
 
 
 def pseudonymised(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replaces personal data in every whole text: doc_id, text, n_replaced.
 
+    Not covered: dates with the month's name or outside 1900 to 2099, phone numbers of ten digits
+    in a row without a plus sign, bank account and social security numbers, IPv6 addresses.
+    Letters outside a to z stay in e-mail names.
+
     Texts without personal data are unchanged, nulls stay null.  One row per input row;
     other columns are ignored.
     """

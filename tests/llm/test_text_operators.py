@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -214,6 +215,27 @@ def test_pseudonyms_of_dates_keep_the_order_of_day_and_month(documents):
     assert got == [got[0], f"{day}/{month}/{year}", f"{month}/{day}/{year}", "13/25/2024", "02.30.2024"] and got[0] != "2024-12-25"
 
 
+def test_pseudonyms_of_values_as_people_write_them(documents):
+    # Made-up personal data: fictional phone numbers and addresses of example domains.
+    texts = ["+33 1 23 45 67 89", "+49 30 1234567", "+34 912 345 678", "+15551234567", "_anna@example.com", "josé.perez@example.com",
+             "xy@bücher.example", "1/5/1980", "1980-01-05T10:00:00", "+1 555 123 4567"]
+    got = [r.text for r in pseudonyms.pseudonymised(documents(list(enumerate(texts))), "k").sort("doc_id").collect()]
+    assert all(new != old for new, old in zip(got, texts))
+    assert [re.sub(r"\d", "0", new) for new in got[:4]] == [re.sub(r"\d", "0", old) for old in texts[:4]]
+    assert got[0].startswith("+33 ") and got[5].endswith("@example.com") and got[8].endswith("T10:00:00")
+    assert got[3] == got[9].replace(" ", "")
+
+
+def test_pseudonyms_in_a_table_of_figures(documents):
+    # A made-up test card number between 10,000 numbers of four digits.
+    rng = random.Random(4)
+    figures = [str(rng.randrange(1000, 10_000)) for _ in range(10_000)]
+    begin = time.monotonic()
+    got = pseudonyms.pseudonymised(documents([(1, " ".join(figures)), (2, "4111 1111 1111 1111 " + " ".join(figures))]), "k").sort("doc_id").collect()
+    assert time.monotonic() - begin < 60
+    assert all(len(r.text.split()) == 10_000 + 4 * (r.doc_id == 2) for r in got) and "4111 1111" not in got[1].text
+
+
 def test_pseudonyms_are_a_permutation(spark, documents):
     docs = documents([(i, f"203.0.{i // 256}.{i % 256}") for i in range(2000)])
     got = [r.text for r in pseudonyms.pseudonymised(docs, "k").collect()]
