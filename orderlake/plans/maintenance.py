@@ -42,10 +42,11 @@ def compact(spark: SparkSession, source: str, target: str,
     """Rewrite a Parquet folder into files of about ``file_bytes`` in a new folder.
 
     The source folder (and a streaming sink's commit log in it) is only read;
-    reading through the log means uncommitted files are not copied.
+    reading through the log means uncommitted files are not copied.  Each task reads
+    whole neighbouring files as they are stored, so no row is shuffled.
     """
     files = max(1, math.ceil(storage.total_bytes(spark, source) / file_bytes))
-    spark.read.parquet(source).repartition(files).write.mode("errorifexists").parquet(target)
+    spark.read.parquet(source).coalesce(files).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
