@@ -131,11 +131,19 @@ def customers_by_normalized_city(customers: DataFrame) -> DataFrame:
 
 def approx_distinct_buyers_by_state(orders: DataFrame, customers: DataFrame,
                                     relative_sd: float = 0.01) -> DataFrame:
-    """Per state: exact distinct orders and a HyperLogLog++ estimate of persons."""
-    return (buying_pairs(orders, customers).groupBy("customer_state")
-            .agg(F.count_distinct("order_id").alias("orders"),
-                 F.approx_count_distinct("customer_unique_id", relative_sd)
-                 .cast("double").alias("estimated_buyers")))
+    """Per state: exact distinct orders and a HyperLogLog++ estimate of persons.
+
+    The two are counted apart: beside a distinct count Spark would keep a sketch of
+    several kilobytes for every order instead of one for every state.
+    """
+    pairs = buying_pairs(orders, customers)
+    counted = (pairs.select("customer_state", "order_id").distinct()
+               .groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders")))
+    estimated = (pairs.groupBy(F.col("customer_state").alias("_state"))
+                 .agg(F.approx_count_distinct("customer_unique_id", relative_sd)
+                      .cast("double").alias("estimated_buyers")))
+    return (counted.join(estimated, F.col("customer_state").eqNullSafe(F.col("_state")))
+            .select("customer_state", "orders", "estimated_buyers"))
 
 
 def fulfilment_lead_times_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:

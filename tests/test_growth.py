@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from orderlake.operators import customers
 from orderlake.plans import maintenance
 
 
@@ -14,3 +15,16 @@ def test_compaction_keeps_stored_files_together(spark, tmp_path):
     files = rows.select("file", F.input_file_name().alias("into")).distinct().groupBy("file").count()
     assert files.where("count > 1").count() == 0
     assert rows.select(F.input_file_name()).distinct().count() == 2
+
+
+def test_buyer_sketches_are_kept_per_state_not_per_order(spark):
+    orders = spark.createDataFrame([("o1", "c1", "new", None), ("o1", "c1", "new", None), ("o2", "c2", "new", None)],
+                                   "order_id string, customer_id string, order_status string, "
+                                   "order_purchase_timestamp timestamp")
+    people = spark.createDataFrame([("c1", "p1", None), ("c2", "p1", "SP"), ("c2", "p1", "SP")],
+                                   "customer_id string, customer_unique_id string, customer_state string")
+    result = customers.approx_distinct_buyers_by_state(orders, people)
+    assert {tuple(r) for r in result.collect()} == {(None, 1, 1.0), ("SP", 1, 1.0)}
+    steps = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    sketches = [s for s in steps if "approx_count_distinct" in s]
+    assert sketches and not any("order_id" in s.split("functions=")[0] for s in sketches)
