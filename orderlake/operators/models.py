@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.enrich import delivered_order_durations, exclude_canceled
+from orderlake.sources.storage import stored
 
 TRAIN_YEAR, TEST_YEAR = 2017, 2018
 NUMERIC_FEATURES = ("estimated_delivery_days", "purchase_month", "purchase_dow",
@@ -81,7 +82,7 @@ def _stages(label: str, estimator):
 def delivery_days_regression(labelled: DataFrame, features: DataFrame,
                              seed: int = 7) -> DataFrame:
     """Predicted actual delivery days for each 2018 order, from a model of 2017."""
-    data = _model_input(labelled, features)
+    data = stored(_model_input(labelled, features), "model_input")
     train = data.where(F.col("purchase_year") == TRAIN_YEAR)
     test = data.where(F.col("purchase_year") == TEST_YEAR)
     gbt = GBTRegressor(labelCol="actual_delivery_days", featuresCol="features", maxIter=30,
@@ -94,7 +95,8 @@ def delivery_days_regression(labelled: DataFrame, features: DataFrame,
 def late_delivery_classifier(labelled: DataFrame, features: DataFrame,
                              seed: int = 7) -> DataFrame:
     """Probability that each 2018 order arrives after its estimate."""
-    data = _model_input(labelled, features).withColumn("label", F.col("is_delayed").cast("double"))
+    data = stored(_model_input(labelled, features).withColumn("label", F.col("is_delayed").cast("double")),
+                  "model_input")
     train = data.where(F.col("purchase_year") == TRAIN_YEAR)
     test = data.where(F.col("purchase_year") == TEST_YEAR)
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=3,

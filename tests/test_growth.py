@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from orderlake.operators import customers
-from orderlake.plans import maintenance
+from orderlake.plans import jobs, maintenance
 
 
 def test_compaction_keeps_stored_files_together(spark, tmp_path):
@@ -28,3 +28,8 @@ def test_buyer_sketches_are_kept_per_state_not_per_order(spark):
     steps = result._jdf.queryExecution().executedPlan().toString().splitlines()
     sketches = [s for s in steps if "approx_count_distinct" in s]
     assert sketches and not any("order_id" in s.split("functions=")[0] for s in sketches)
+
+
+def test_models_read_their_features_from_one_stored_table(spark, sf01):
+    files = jobs.delivery_days_regression(spark, sf01).inputFiles()
+    assert files and all("model_input" in f for f in files)
