@@ -7,16 +7,19 @@ freight and product measures.  Orders of 2017 train, orders of 2018 test.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.numbering import numbered
 from orderlake.operators.enrich import delivered_order_durations, exclude_canceled
 from orderlake.sources.storage import stored
 
@@ -217,44 +220,57 @@ def category_demand_forecast(lines: DataFrame, horizon: int = 8) -> DataFrame:
 
 
 def product_recommendations(lines: DataFrame, customers: DataFrame, k: int = 10,
-                            rank: int = 16, seed: int = 5,
-                            light_buyer_products: int = 50) -> DataFrame:
-    """Ten products per person that the person has not bought, by implicit ALS."""
+                            rank: int = 16, seed: int = 5) -> DataFrame:
+    """Ten products per person that the person has not bought, by implicit ALS.
+
+    Persons who bought the same products equally often have the same factors, so each such
+    history is scored against all products once, and all its persons get the result.
+    """
     persons = customers.select("customer_id", "customer_unique_id").dropDuplicates()
-    bought = (lines.join(persons, "customer_id")
-              .where(F.col("customer_unique_id").isNotNull())
-              .groupBy("customer_unique_id", "product_id")
-              .agg(F.count(F.lit(1)).cast("float").alias("purchases")))
-    person_ix = StringIndexer(inputCol="customer_unique_id", outputCol="u").fit(bought)
-    product_ix = StringIndexer(inputCol="product_id", outputCol="p").fit(bought)
-    ratings = product_ix.transform(person_ix.transform(bought))
-    ratings = ratings.withColumns({"u": F.col("u").cast("int"), "p": F.col("p").cast("int")})
+    bought = stored(lines.join(persons, "customer_id")
+                    .where(F.col("customer_unique_id").isNotNull())
+                    .groupBy("customer_unique_id", "product_id")
+                    .agg(F.count(F.lit(1)).cast("float").alias("purchases")), "bought")
+    users, products = (
+        numbered(bought.select(name).distinct(), name).select(name, F.col("place").cast("int").alias(number))
+        for name, number in (("customer_unique_id", "u"), ("product_id", "p")))
+    ratings = stored(bought.join(users, "customer_unique_id").join(products, "product_id")
+                     .select("u", "p", "purchases"), "ratings")
+    # Large blocks of products leave few partial rankings to merge.
     als = ALS(userCol="u", itemCol="p", ratingCol="purchases", implicitPrefs=True, rank=rank,
-              maxIter=10, regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop")
+              maxIter=10, regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop",
+              blockSize=32_768)
     model = als.fit(ratings)
-    # Enough candidates per person to leave k unbought ones: light buyers share
-    # one request size; the few heavy buyers get a size covering the heaviest.
-    per_user = ratings.groupBy("u").agg(F.count(F.lit(1)).alias("bought"))
-    light = per_user.where(F.col("bought") <= light_buyer_products)
-    heavy = per_user.where(F.col("bought") > light_buyer_products)
-    most_bought = heavy.agg(F.max("bought")).first()[0]
-    candidates = model.recommendForUserSubset(light, k + light_buyer_products)
-    if most_bought is not None:
-        candidates = candidates.unionByName(
-            model.recommendForUserSubset(heavy, k + int(most_bought)))
-    recs = (candidates
+    histories = ratings.groupBy("u").agg(
+        F.sort_array(F.collect_list(F.struct("p", "purchases"))).alias("history"))
+    scored = stored(histories.groupBy("history").agg(F.min("u").alias("scored_as")), "histories")
+    alike = histories.join(scored, "history").select("u", "scored_as")
+    recs = (_candidates(model, scored.select(F.col("scored_as").alias("u"), F.size("history").alias("bought")), k)
             .select("u", F.explode("recommendations").alias("r"))
             .select("u", F.col("r.p").alias("p"), F.col("r.rating").alias("score"))
             .join(ratings.select("u", "p"), ["u", "p"], "left_anti"))
     top = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("p"))
-    ranked = recs.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k)
-    users = ratings.select("u", "customer_unique_id").dropDuplicates(["u"])
-    products = ratings.select("p", "product_id").dropDuplicates(["p"])
-    return (ranked.join(users, "u").join(products, "p")
+    ranked = (recs.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= k)
+              .withColumnRenamed("u", "scored_as"))
+    return (ranked.join(products, "p").join(alike, "scored_as").join(users, "u")
             .select("customer_unique_id", F.col("rank").cast("int").alias("rank"),
                     "product_id", F.col("score").cast("double").alias("score")))
 
 
+def _candidates(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
+    """The best products of each user (u, bought), enough to leave ``k`` unbought ones.
+
+    Users who bought about equally many products share one request size.
+    """
+    most = users.agg(F.max("bought")).first()[0] or 1
+    parts, above, size = [], 0, 1
+    while above < most:
+        some = users.where((F.col("bought") > above) & (F.col("bought") <= size))
+        parts.append(model.recommendForUserSubset(some, k + min(size, most)))
+        above, size = size, size * 4
+    return reduce(DataFrame.unionByName, parts)
+
+
 def buying_edges(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct person-seller links: a line of a non-canceled order of the person."""
     kept = exclude_canceled(orders).select("order_id", "customer_id")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from orderlake.operators import customers
+from orderlake.operators import customers, models
 from orderlake.plans import jobs, maintenance
 
 
@@ -33,3 +33,21 @@ def test_buyer_sketches_are_kept_per_state_not_per_order(spark):
 def test_models_read_their_features_from_one_stored_table(spark, sf01):
     files = jobs.delivery_days_regression(spark, sf01).inputFiles()
     assert files and all("model_input" in f for f in files)
+
+
+def test_ten_unbought_products_for_light_and_heavy_buyers(spark):
+    # Made-up purchases: person 0 buys 70 of 90 products, the others one or two.
+    bought = [(0, p) for p in range(70)] + [(c, (c * 7 + i) % 90) for c in range(1, 200) for i in range(1 + c % 2)]
+    lines = spark.createDataFrame([(f"c{c}", f"p{p}") for c, p in bought], "customer_id string, product_id string")
+    people = spark.createDataFrame([(f"c{c}", f"u{c}") for c in range(200)],
+                                   "customer_id string, customer_unique_id string")
+    found = {}
+    for r in models.product_recommendations(lines, people).collect():
+        found.setdefault(r.customer_unique_id, {})[r.rank] = (r.product_id, r.score)
+    assert len(found) == 200
+    for c in range(200):
+        mine = found[f"u{c}"]
+        assert sorted(mine) == list(range(1, 11)) and len({p for p, _ in mine.values()}) == 10
+        assert not {p for p, _ in mine.values()} & {f"p{p}" for b, p in bought if b == c}
+    # These three bought the same, so they share one scoring.
+    assert found["u2"] == found["u92"] == found["u182"]
