@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import chat_format, quality, toxicity
@@ -48,6 +50,22 @@ def test_classifiers_without_labels_or_documents(spark):
     assert quality.quality_scores(docs.limit(0), none).count() == 0
 
 
+def test_toxicity_thresholds_count_every_label_outside_the_training_sample(spark, monkeypatch):
+    docs, labels = made_up_corpus(spark, 1000)
+    seen = []
+    calibrate = toxicity.ConvolutionalClassifier.calibrate
+    monkeypatch.setattr(toxicity.ConvolutionalClassifier, "calibrate",
+                        lambda model, *steps: (seen.append(steps[-1]), calibrate(model, *steps)))
+    model = toxicity.fit_toxicity(docs, labels.union(labels), sample_rows=200)
+    assert seen[0].sum() == 800 and set(model.thresholds) == {None, "en", "fr"}
+
+
+def test_best_threshold_weighs_steps_by_their_texts():
+    scores, toxic = np.array([0.2, 0.4, 0.6, 0.8]), np.array([0, 1, 0, 1])
+    assert toxicity.best_threshold(scores, toxic, np.array([9, 1, 50, 60])) == pytest.approx(0.7)
+    assert toxicity.best_threshold(scores, toxic, np.array([9, 60, 1, 60])) == pytest.approx(0.3)
+
+
 def test_isotonic_pools_falling_neighbours():
     x, y = quality.isotonic([0, 1, 2, 3], [0, 1, 0, 1], [1, 1, 1, 1])
     assert list(x) == [0, 0, 1, 2, 3, 3] and list(y) == [0, 0, 0.5, 0.5, 1, 1]
