@@ -232,7 +232,7 @@ def product_recommendations(lines: DataFrame, customers: DataFrame, k: int = 10,
                     .groupBy("customer_unique_id", "product_id")
                     .agg(F.count(F.lit(1)).cast("float").alias("purchases")), "bought")
     users, products = (
-        numbered(bought.select(name).distinct(), name).select(name, F.col("place").cast("int").alias(number))
+        numbered(bought.groupBy(name).count(), F.desc("count"), name).select(name, F.col("place").cast("int").alias(number))
         for name, number in (("customer_unique_id", "u"), ("product_id", "p")))
     ratings = stored(bought.join(users, "customer_unique_id").join(products, "product_id")
                      .select("u", "p", "purchases"), "ratings")
