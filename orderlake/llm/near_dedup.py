@@ -5,9 +5,10 @@ counts as often as it stands there.  Each sketch samples the shingles with the l
 and keeps them in text order: documents agree on it when they share the shingles and their
 order.  Longer texts have more and larger samples, so that a passage which many texts share
 does not bring them together.  Documents that agree on a sketch meet in a bucket, and two are linked where
-their alignment keeps 0.8 of all shingles.  One pivot for each bucket finds most classes.
-Documents of buckets that still hold several classes then meet again by their rarest
-shingles, which misses no link between them and splits the texts of a common passage.
+their alignment keeps 0.8 of all shingles.  One pivot for each bucket finds most classes, and
+other pivots join the classes of buckets that still hold several.  Documents of buckets that
+hold several even then meet again by their rarest shingles, which misses no link between them
+and splits the texts of a common passage.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderlake.llm.word_hashes import HashedWords, mixed, slices
 from orderlake.llm.working import written
@@ -27,6 +28,11 @@ SHINGLE_WORDS = 5
 # Texts of so many shingles, up to so many, have so many sketches of so many shingles.  Texts
 # alike at 0.8 differ in length by a quarter at most, so they have a family in common.
 FAMILIES = ((1, 64, 16, 3), (48, 1 << 62, 32, 8))
+# Buckets with several classes get so many further pivots before all of their documents are
+# compared.  The classes do not depend on it: more pivots leave fewer pairs for the end.
+MORE_PIVOTS = 3
+# Documents are marked by a bit at one of so many places.
+PLACES = 1 << 25
 # The documents of a frequent shingle are dealt into parts of about so many.
 PART_SIZE = 250
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -113,6 +119,20 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.encode(F.col(text_col).cast("string"), "UTF-8").alias("text"))
 
 
+def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose id is among ``wanted``, and a few whose ids share a place with one of those.
+
+    The marks are small, 4 MB at most, and go to every task, so that no text has to be shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    marks = (wanted.select(F.bitmap_bucket_number(place).alias("range"), F.bitmap_bit_position(place).alias("bit"))
+             .repartition("range").groupBy("range").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.join(F.broadcast(marks), F.bitmap_bucket_number(place) == marks["range"])
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def _coded(texts: DataFrame) -> DataFrame:
     """doc_id and the document's shingles in order, as 32-bit codes."""
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,21 +174,38 @@ def _pairs(left: DataFrame, right: DataFrame, on: list[str], similarity: float)
 
 def _pivot_pairs(buckets: DataFrame, similarity: float) -> DataFrame:
     """Every document with the pivot of each of its buckets, the document of the least hash."""
-    classed = buckets.select("key", "doc_id", F.col("doc_id").alias("class_id"), "size", F.col("size").alias("most"))
-    pivots = (buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id").alias("hash"), "doc_id", "size")).alias("pivot"))
-              .select("key", "pivot.doc_id", F.col("pivot.doc_id").alias("class_id"), "pivot.size", F.col("pivot.size").alias("most")))
-    return _pairs(pivots, classed, ["key"], similarity)
+    rows = buckets.select("key", "doc_id", F.col("doc_id").alias("class_id"), "size", F.col("size").alias("most"))
+    return _pairs(_pivots(rows, F.xxhash64("doc_id"), "key"), rows, ["key"], similarity)
+
+
+def _more_pivot_pairs(unsettled: DataFrame, similarity: float) -> DataFrame:
+    """Every document with further pivots of its buckets, which differ from bucket to bucket."""
+    rows = unsettled.select("key", "doc_id", "class_id", "size", F.col("size").alias("most"))
+    dealt = rows.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(MORE_PIVOTS))))
+    return _pairs(_pivots(dealt, F.xxhash64("doc_id", "key", "turn"), "key", "turn"), rows, ["key"], similarity)
+
+
+def _pivots(rows: DataFrame, order: Column, *group: str) -> DataFrame:
+    row = F.struct("doc_id", "class_id", "size", "most")
+    return rows.groupBy(*group).agg(F.min_by(row, F.struct(order, "doc_id")).alias("pivot")).select("key", "pivot.*")
 
 
 def _unsettled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, class_id and size of the documents in buckets that hold more than one class.
+    """key, doc_id, class_id and size of the documents in buckets that hold more than one class.
 
     Buckets of two are settled: one of the two was the pivot.
     """
     classed = (buckets.where("n > 2").join(labels, "doc_id", "left")
                .select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("class_id")))
     several = classed.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
-    return classed.join(several, "key", "left_semi").select("doc_id", "class_id", "size").distinct()
+    return classed.join(several, "key", "left_semi")
+
+
+def _with_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes once ``links`` between them count too."""
+    # Earlier classes come as stars, so only the new links take steps to settle.
+    stars = labels.select(F.col("doc_id").alias("class_a"), F.col("component").alias("class_b"))
+    return written(connected_components(links.unionByName(stars)).withColumnRenamed("node", "doc_id"), "classes")
 
 
 def _rare_shingles(docs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
@@ -213,7 +250,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
 
     Documents with the same words in the same order share a class from the start; one of
     them stands for all.  Then different texts are linked: first every document with the
-    pivot of each of its buckets, then, in buckets of any size, all that are not in one class yet
+    pivots of each of its buckets, then, in buckets of any size, all that are not in one class yet
     and share a shingle rare enough.
 
     Texts of fewer than five words are alike only when their words are equal, and texts
@@ -229,17 +266,21 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = written(rows.join(shared, "key"), "buckets")
 
-    wanted = buckets.select("doc_id").distinct()
-    coded = written(_coded(texts.join(wanted, "doc_id", "left_semi")), "shingle-codes")
+    coded = written(_coded(_marked(texts, buckets)), "shingle-codes")
 
     links = written(_linked_classes(_pivot_pairs(buckets, similarity), coded, similarity), "links")
     labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "classes")
-    rare = written(_rare_shingles(_unsettled(buckets, labels), coded, similarity), "rare-shingles")
-    more = written(_linked_classes(_remaining_pairs(rare, similarity), coded, similarity).distinct(), "links")
-    if not more.isEmpty():
-        # Earlier classes come as stars, so only the new links take steps to settle.
-        stars = labels.select(F.col("doc_id").alias("class_a"), F.col("component").alias("class_b"))
-        labels = written(connected_components(more.unionByName(stars)).withColumnRenamed("node", "doc_id"), "classes")
+    unsettled = written(_unsettled(buckets, labels), "unsettled")
+    links = written(_linked_classes(_more_pivot_pairs(unsettled, similarity), coded, similarity).distinct(), "links")
+    if not links.isEmpty():
+        labels = _with_links(labels, links)
+        unsettled = _unsettled(buckets, labels)
+
+    last = unsettled.select("doc_id", "class_id", "size").distinct()
+    rare = written(_rare_shingles(last, coded, similarity), "rare-shingles")
+    links = written(_linked_classes(_remaining_pairs(rare, similarity), coded, similarity).distinct(), "links")
+    if not links.isEmpty():
+        labels = _with_links(labels, links)
     members = sketched.join(stands, "words").select(sketched["doc_id"], "first_id")
     named = labels.select(F.col("doc_id").alias("first_id"), "component")
     return (members.join(named, "first_id", "left")

@@ -75,6 +75,30 @@ def test_near_copies_in_large_buckets_match_brute_force(documents):
     assert 2 < len(set(want)) < 400 and [got[i] for i in range(len(texts))] == want
 
 
+def test_pivots_leave_few_pairs_of_a_large_group(documents, monkeypatch):
+    base, rng, left = words(2, 200), random.Random(3), []
+    texts = [near_text(base, set(rng.sample(range(200), 3))) for _ in range(400)]
+    remaining = near_dedup._remaining_pairs
+    monkeypatch.setattr(near_dedup, "_remaining_pairs", lambda *a: left.append(remaining(*a).count()) or remaining(*a))
+    assert near_dedup.near_copies(documents(list(enumerate(texts)))).count() == 400
+    assert left[0] < 10 * len(texts)
+
+
+def test_marked_texts_are_found_without_a_shuffle(spark, documents):
+    texts = near_dedup._texts(documents([(i, f"text {i}") for i in range(-500, 500)] + [(None, "x")]), "doc_id", "text")
+    wanted = spark.createDataFrame([(i,) for i in range(-500, 500, 7)] * 2, "doc_id long")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        marked = near_dedup._marked(texts, wanted)
+        found = [r.doc_id for r in marked.collect()]
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert set(range(-500, 500, 7)) <= set(found) and len(set(found)) == len(found) < 200
+
+
 def test_alignment_follows_the_order_of_shingles():
     a = np.arange(100, dtype=np.uint32)
     assert near_dedup.aligned_share(a, a) == 1
