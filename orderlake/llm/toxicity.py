@@ -8,6 +8,7 @@ calibrated, with a threshold for each language.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -183,6 +184,23 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -
     return float(best[np.argmin(np.abs(best - 0.5))])
 
 
+def _trained(rows: DataFrame) -> ConvolutionalClassifier:
+    """The network trained on all ``rows``, in one task: only the network comes to the driver."""
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if sample := list(batches):
+            ordered = pd.concat(sample).sort_values(["id", "text"])
+            model = ConvolutionalClassifier()
+            model.fit([bytes(t) for t in ordered["text"]], ordered["label"].to_numpy(dtype=float))
+            yield pd.DataFrame({"parameters": [pickle.dumps(vars(model))]})
+
+    model = ConvolutionalClassifier()
+    if found := rows.repartition(1).mapInPandas(train, "parameters binary").first():
+        vars(model).update(pickle.loads(found["parameters"]))
+    else:
+        model.fit([], np.zeros(0))
+    return model
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, longest: int = 20_000,
                  id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                  label_col: str = "toxic") -> ConvolutionalClassifier:
@@ -199,10 +217,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, lo
     texts = docs.select(F.col(id_col).alias("id"), F.encode(F.col(text_col).cast("string"), "UTF-8").alias("text"),
                         F.length(F.col(text_col).cast("string")).alias("length"),
                         F.col(lang_col).cast("string").alias("lang"))
-    rows = (texts.join(sample, "id").where(F.col("length") <= longest).select("id", "text", "label")
-            .toPandas().sort_values("id"))
-    model = ConvolutionalClassifier()
-    model.fit([bytes(t) for t in rows["text"]], rows["label"].to_numpy(dtype=float))
+    model = _trained(texts.join(sample, "id").where(F.col("length") <= longest).select("id", "text", "label"))
 
     def logits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,5 +1,6 @@
 """Held-out accuracy of the classifiers and exact round trips of chat transcripts."""
 
+import os
 import random
 
 import numpy as np
@@ -60,6 +61,20 @@ def test_toxicity_thresholds_count_every_label_outside_the_training_sample(spark
     assert seen[0].sum() == 800 and set(model.thresholds) == {None, "en", "fr"}
 
 
+def test_toxicity_network_trains_outside_the_driver(spark, monkeypatch):
+    docs, labels = made_up_corpus(spark, 300)
+    fit = toxicity.ConvolutionalClassifier.fit
+
+    def noting_process(model, texts, labels):
+        fit(model, texts, labels)
+        model.process = os.getpid()
+
+    monkeypatch.setattr(toxicity.ConvolutionalClassifier, "fit", noting_process)
+    assert toxicity.fit_toxicity(docs, labels).process != os.getpid()
+    unlabelled = toxicity.fit_toxicity(docs, labels.where("doc_id < 0"))
+    assert toxicity.toxicity_scores(docs, unlabelled).where("score between 0 and 1").count() == docs.count()
+
+
 def test_best_threshold_weighs_steps_by_their_texts():
     scores, toxic = np.array([0.2, 0.4, 0.6, 0.8]), np.array([0, 1, 0, 1])
     assert toxicity.best_threshold(scores, toxic, np.array([9, 1, 50, 60])) == pytest.approx(0.7)
