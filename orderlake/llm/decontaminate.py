@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from orderlake.llm.working import use_small_batches, written
+
 # Words are runs of digits, a-z and all non-ASCII characters, after lower-casing A-Z.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -156,6 +158,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10,
     A null text has no words.  Items with a repeated id count once; a null item id is
     reported as an empty string.  Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     automata = list(item_blocks(items, item_id_col, item_text_col, window, block_words))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,10 +204,12 @@ def decontaminated(docs: DataFrame, items: DataFrame, window: int = 10, max_cove
     share an id go together.
     """
     hits = benchmark_hits(docs, items, window, id_col, text_col).where("n_hit > 0")
+    if max_coverage <= 0:
+        # Spark knows the size of stored ids, so few of them go to the tasks and no text is shuffled.
+        hit = written(hits.select(F.col("doc_id").alias("_hit_id")), "benchmark-hits")
+        return docs.join(hit, docs[id_col].eqNullSafe(hit["_hit_id"]), "left_anti")
     hits = hits.groupBy("doc_id").agg(F.max(F.col("n_hit") / F.col("n_words")).alias("coverage"),
                                       F.max("hits").alias("hits"))
-    if max_coverage <= 0:
-        return docs.join(hits, docs[id_col].eqNullSafe(hits["doc_id"]), "left_anti")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderlake.llm.word_hashes import HashedWords, mixed, slices
-from orderlake.llm.working import written
+from orderlake.llm.working import use_small_batches, written
 from orderlake.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -257,6 +257,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     without words (null, empty) are one class.  One row per input row; rows with a null id
     get a null class.  Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     texts = _texts(docs, id_col, text_col)
     sketched = written(text_sketches(docs, id_col, text_col), "order-sketches")
     stands = sketched.groupBy("words").agg(F.min("doc_id").alias("first_id"))
@@ -290,5 +291,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
 def without_near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with one document of each class, the smallest id; columns unchanged."""
-    gone = near_copies(docs, similarity, id_col, text_col).where("doc_id <> class_id").select(F.col("doc_id").alias("_gone_id"))
+    copies = near_copies(docs, similarity, id_col, text_col).where("doc_id <> class_id")
+    # Spark knows the size of stored ids, so few of them go to the tasks and no text is shuffled.
+    gone = written(copies.select(F.col("doc_id").alias("_gone_id")), "near-copies")
     return docs.join(gone, docs[id_col] == gone["_gone_id"], "left_anti")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from orderlake.llm.word_hashes import HashedWords, slices
-from orderlake.llm.working import written
+from orderlake.llm.working import use_small_batches, written
 
 # Words are runs of letters, digits and non-ASCII characters; A-Z count as a-z.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -209,6 +209,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, lo
     All other labelled documents, a quarter at least, calibrate it and set the thresholds.
     Rows with a null id or label are left out; of repeated labels the largest counts.
     """
+    use_small_batches(docs.sparkSession)
     known = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
              .groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label")))
     # The sample of ids is bounded, so it may go to every task.

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from orderlake.llm import (decontaminate, exact_dedup, near_dedup, packing, passage_dedup, pseudonyms,
-                           url_filter)
+                           url_filter, working)
 
 
 def words(seed, n, vocabulary=4000):
@@ -156,6 +156,35 @@ def test_decontaminated_documents_go_or_lose_the_passage(spark, documents):
     assert {r.doc_id: r.text for r in cut.collect()} == {1: "clean text", 2: "before it. ! after it " + "and on " * 20, 4: None}
 
 
+def test_dropping_documents_shuffles_no_text(spark, tmp_path, documents):
+    item = " ".join(words(700, 12))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    path = str(tmp_path / "documents")
+    documents([(i, " ".join(words(i, 3000))) for i in range(40)] + [(50, item), (51, LONG), (52, LONG)]).write.parquet(path)
+    # Stands for a corpus too large to be sent to every task.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        docs = spark.read.parquet(path)
+        for kept, gone in ((decontaminate.decontaminated(docs, items), {50}), (near_dedup.without_near_copies(docs), {52})):
+            assert {r.doc_id for r in kept.select("doc_id").collect()} == {*range(40), 50, 51, 52} - gone
+            plan = kept._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_long_texts_reach_python_in_small_batches(spark, documents):
+    def sizes(batches):
+        for batch in batches:
+            yield batch[["text"]].assign(text=str(batch["text"].str.len().sum()))[:1]
+
+    working.use_small_batches(spark)
+    docs = documents([(1, LONG)]).select("text").crossJoin(spark.range(0, 200, 1, 1))
+    found = [int(r.text) for r in docs.select("text").mapInPandas(sizes, "text string").collect()]
+    assert sum(found) == 200 * len(LONG) and max(found) < 8_000_000
+
+
 def test_packed_pieces_are_the_documents(documents):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
